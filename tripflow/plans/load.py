@@ -65,6 +65,19 @@ class LoadResult:
     served: bool = False
 
 
+def observed_rows(obs: Observation) -> int:
+    """Row count an Observation collected during a write.
+
+    Adaptive execution replaces a branch it has proven empty with an empty
+    relation, and the observation node goes with it; no metrics then means no
+    rows.
+    """
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        return 0
+
+
 def _date_partitions(days: list[dt.date]) -> list[tuple]:
     return [(d.year, d.month, d.day) for d in days]
 
@@ -104,7 +117,7 @@ def recompute_summaries(spark: SparkSession, layout: LakeLayout, days: list[dt.d
     overwrite_partitions(zh, layout.zone_hour, SUMMARY_PARTITIONS)
     daily = daily_summary(trips, run_date, exact_zones).observe(daily_obs, F.count(F.lit(1)).alias("rows"))
     overwrite_partitions(daily, layout.daily, SUMMARY_PARTITIONS)
-    return int(zh_obs.get.get("rows", 0)), int(daily_obs.get.get("rows", 0))
+    return observed_rows(zh_obs), observed_rows(daily_obs)
 
 
 def load_batch(spark: SparkSession, raw: DataFrame, lake_root: str, run_date=None,
@@ -153,10 +166,10 @@ def load_batch(spark: SparkSession, raw: DataFrame, lake_root: str, run_date=Non
         remove_own_dir(spark, staging)
 
     result.counts = {
-        "raw_rows": int(obs_raw.get.get("rows", 0)),
-        "cleaned_rows": int(obs_clean.get.get("rows", 0)),
-        "fact_rows": int(obs_fact.get.get("rows", 0)),
-        "new_trip_rows": int(obs_new.get.get("rows", 0)),
+        "raw_rows": observed_rows(obs_raw),
+        "cleaned_rows": observed_rows(obs_clean),
+        "fact_rows": observed_rows(obs_fact),
+        "new_trip_rows": observed_rows(obs_new),
         "zone_hour_rows": zh_rows,
         "daily_rows": daily_rows,
     }
