@@ -78,22 +78,19 @@ def observed_rows(obs: Observation) -> int:
         return 0
 
 
-def _date_partitions(days: list[dt.date]) -> list[tuple]:
-    return [(d.year, d.month, d.day) for d in days]
-
-
 def _in_days(df: DataFrame, days: list[dt.date], by_parts: bool) -> DataFrame:
-    """Filter to the listed dates; on the trips table by its year/month/day
-    partition columns so the scan reads only those folders."""
+    """Filter to the listed dates.
+
+    On the trips table the test is written over its year/month/day partition
+    columns only, so file listing prunes every other partition folder before
+    any file is opened.
+    """
     if not days:
         return df.where(F.lit(False))
     if not by_parts:
         return df.where(F.col("pickup_date").isin(days))
-    cond = None
-    for y, m, d in _date_partitions(days):
-        t = (F.col("pickup_year") == y) & (F.col("pickup_month") == m) & (F.col("pickup_day") == d)
-        cond = t if cond is None else cond | t
-    return df.where(cond)
+    day_key = F.col("pickup_year") * 10000 + F.col("pickup_month") * 100 + F.col("pickup_day")
+    return df.where(day_key.isin([d.year * 10000 + d.month * 100 + d.day for d in days]))
 
 
 def read_trips(spark: SparkSession, layout: LakeLayout) -> DataFrame:
@@ -143,8 +140,9 @@ def load_batch(spark: SparkSession, raw: DataFrame, lake_root: str, run_date=Non
     try:
         # Staging cuts the lineage back to the raw files: later steps read a
         # written table instead of recomputing the cleaning after a lost executor.
-        fact.write.mode("overwrite").partitionBy("pickup_date").parquet(staging)
+        fact.write.mode("overwrite").parquet(staging)
         staged = spark.read.parquet(staging).select(*FACT_COLUMNS)
+        # The touched dates: one small list, read from a single staged column.
         days = sorted(r[0] for r in staged.select("pickup_date").distinct().collect() if r[0] is not None)
         result.touched_dates = days
 
