@@ -36,20 +36,27 @@ def upsert(target: DataFrame, source: DataFrame, keys, check_keys: bool = True)
     Target rows whose key is in the source are replaced by the source row (a key
     repeated in the target stays repeated), source rows with new keys are
     inserted and all other target rows stay unchanged. A source that repeats a
-    key is an error. One full outer join on the keys does all three, so each
-    side is shuffled once.
+    key is an error.
+
+    The target side goes through a left outer join, which adaptive execution can
+    split when one key holds many target rows; new source rows are found with an
+    anti-join against the target's distinct keys, which a partial aggregate has
+    already collapsed.
     """
     keys = list(keys)
     if check_keys:
         assert_unique_keys(source, keys)
     columns = target.columns
-    t = target.select(*columns, F.lit(True).alias("_in_t")).alias("t")
+    t = target.alias("t")
     s = source.select(*columns, F.lit(True).alias("_in_s")).alias("s")
-    joined = t.join(s, null_safe_key_match(t, s, keys), "full_outer")
-    from_source = F.col("s._in_s").isNotNull()
-    return joined.select(
-        *[F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
+    matched = F.col("s._in_s").isNotNull()
+    kept_or_replaced = t.join(s, null_safe_key_match(t, s, keys), "left_outer").select(
+        *[F.when(matched, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
     )
+    target_keys = target.select(*keys).distinct().alias("k")
+    src = source.select(*columns).alias("n")
+    inserted = src.join(target_keys, null_safe_key_match(src, target_keys, keys), "left_anti")
+    return kept_or_replaced.unionByName(inserted)
 
 
 def replicate_rows(df: DataFrame, count_col: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:

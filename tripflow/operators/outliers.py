@@ -16,43 +16,36 @@ def _fences(quartiles: DataFrame, k: float) -> DataFrame:
     )
 
 
-def _count_outliers(trips: DataFrame, fences: DataFrame, group: str, value: str) -> DataFrame:
-    # One row per group on the fence side; Spark's adaptive execution turns this
-    # into a broadcast join only when the measured fence table is small enough,
-    # and keeps a shuffle join otherwise.
-    v = F.col(value)
-    flagged = (
-        trips.select(group, value)
-        .where(F.col(group).isNotNull() & v.isNotNull())
-        .join(fences.select(group, "lower_fence", "upper_fence"), group, "inner")
-        .groupBy(group)
-        .agg(F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("outliers"))
-    )
-    return fences.join(flagged, group, "left").withColumn("outliers", F.coalesce("outliers", F.lit(0)).cast("bigint"))
-
-
 def fare_fences(trips: DataFrame, group: str = "pu_location_id", value: str = "fare_amount",
                 k: float = 1.5, approximate: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Quartiles, fences ``q1 - k*IQR`` and ``q3 + k*IQR`` and outlier counts per group.
 
-    Exact mode uses Spark's ``percentile`` (linear interpolation at p*(n-1)), whose
-    partial aggregate keeps one counter per distinct value, so a group's state
-    grows with its distinct values, not its rows. Approximate mode uses the
-    bounded-memory Greenwald-Khanna sketch of ``percentile_approx`` with rank error
-    at most n / accuracy.
+    Trips are first reduced to one row per (group, value) with its count, a
+    partial aggregate keyed on both, so a hot group is spread over many tasks by
+    its values. Exact quartiles (linear interpolation at p*(n-1)) are Spark's
+    ``percentile`` over those distinct values weighted by their counts; outliers
+    are summed from the same counts, so the trips are scanned once and never
+    joined back. Approximate mode uses the bounded-memory Greenwald-Khanna sketch
+    of ``percentile_approx`` (rank error at most n / accuracy) on the trips.
     """
     v = F.col(value)
-    base = trips.where(F.col(group).isNotNull() & v.isNotNull())
+    base = trips.where(F.col(group).isNotNull() & v.isNotNull()).select(group, value)
+    counts = base.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
     if approximate:
-        q = F.percentile_approx(v, [0.25, 0.75], accuracy)
+        q = base.groupBy(group).agg(F.percentile_approx(v, [0.25, 0.75], accuracy).alias("_q"))
     else:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)))
-    quartiles = base.groupBy(group).agg(q.alias("_q")).select(
+        q = counts.groupBy(group).agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias("_q"))
+    quartiles = q.select(
         group, F.get(F.col("_q"), 0).cast("double").alias("q1"), F.get(F.col("_q"), 1).cast("double").alias("q3")
     )
     fences = _fences(quartiles, k)
-    out = _count_outliers(trips, fences, group, value)
-    return out.select(group, "q1", "q3", "lower_fence", "upper_fence", "outliers")
+    # One row per group on the fence side: adaptive execution broadcasts it when
+    # the measured size is small and keeps a shuffle join otherwise.
+    outside = (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
+    outliers = counts.join(fences.select(group, "lower_fence", "upper_fence"), group).groupBy(group).agg(
+        F.coalesce(F.sum(F.when(outside, F.col("_n"))), F.lit(0)).cast("bigint").alias("outliers")
+    )
+    return fences.join(outliers, group).select(group, "q1", "q3", "lower_fence", "upper_fence", "outliers")
 
 
 def flag_outliers(trips: DataFrame, **kwargs) -> DataFrame:

@@ -25,13 +25,18 @@ def rejected_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     a large share of the rows never lands in a single task.
     """
     canonical = to_canonical(raw).select(*CANONICAL_COLUMNS)
-    reason = rejection_reason(rules)
-    failed = canonical.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    passing = canonical.where(reason.isNull())
-    groups = passing.groupBy(*CANONICAL_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
-    duplicates = replicate_rows(groups.withColumn("_n", F.col("_n") - 1), "_n").withColumn("reason", F.lit("duplicate"))
+    # The reason is a function of the canonical columns, so grouping by it adds
+    # no split; one grouped shuffle serves all three kinds of rejection.
+    groups = canonical.withColumn("reason", rejection_reason(rules)).groupBy(*CANONICAL_COLUMNS, "reason").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    failed = replicate_rows(groups.where(F.col("reason").isNotNull()), "_n")
+    passing = groups.where(F.col("reason").isNull())
+    duplicates = replicate_rows(
+        passing.withColumn("_n", F.col("_n") - 1).withColumn("reason", F.lit("duplicate")), "_n"
+    )
     too_fast = (
-        add_metrics(groups.drop("_n"))
+        add_metrics(passing.drop("_n", "reason"))
         .where(~speed_ok(rules))
         .select(*CANONICAL_COLUMNS)
         .withColumn("reason", F.lit("speed"))

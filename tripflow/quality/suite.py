@@ -129,10 +129,17 @@ def quality_report(spark: SparkSession, trips: DataFrame, zone_hour: DataFrame,
                    start, end=None, rules: QualityRules = DEFAULT) -> DataFrame:
     """All fourteen suite rules for each date from start to end; every rule is reported."""
     end = end or start
+    spine = date_spine(spark, start, end)
+    by_name = dict(trip_row_rules(rules))
+    # Required-column and row rules share one scoped scan and one aggregate.
+    checks = [Check(f"dq_required_columns.{c}", nulls(c)) for c in REQUIRED_COLUMNS if c != "pickup_datetime"]
+    checks += [Check(n, violations(by_name[n])) for n in SUITE_ROW_RULES]
+    row_rules = evaluate_checks(_scoped_trips(trips, start, end), F.to_date("pickup_datetime"), checks, spine)
+    whole = constant_check(spine, "dq_required_columns.pickup_datetime", null_count(trips, "pickup_datetime"))
     parts = [
         duplicate_report(spark, trips, start, end),
-        required_columns_report(spark, trips, start, end),
-        row_rule_report(spark, trips, SUITE_ROW_RULES, start, end, rules),
+        whole.select(*SUITE_COLUMNS),
+        row_rules.select(*SUITE_COLUMNS),
         zone_hour_report(spark, zone_hour, start, end, rules),
         daily_revenue_report(spark, daily, start, end),
     ]
