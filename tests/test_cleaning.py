@@ -161,3 +161,15 @@ def test_results_ignore_partitioning(spark):
     a = zone_hour_summary(enrich_trips(clean_trips(raw)), "2024-04-10").select("pickup_date", "pu_location_id", "pickup_hour", "trip_count", "unique_destinations")
     b = zone_hour_summary(enrich_trips(clean_trips(raw.repartition(7).orderBy(F.rand(1)))), "2024-04-10").select(*a.columns)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stamps(spark):
+    from tripflow.operators.enrich import stamp_processing, stamp_run_date
+
+    daily = spark.createDataFrame([(dt.date(2024, 1, 1), "2024-01-02")], "pickup_date date, metric_date string")
+    assert stamp_run_date(daily, "2024-04-10").first()["metric_date"] == dt.date(2024, 4, 10)
+    assert stamp_run_date(daily).first()["metric_date"] == dt.datetime.now(dt.timezone.utc).date()
+    with pytest.raises(ValueError):
+        stamp_run_date(daily, "2024-02-30")
+    row = stamp_processing(daily, "2024-04-10", "2024-04-10 06:00:00").first()
+    assert row["processing_date"] == dt.date(2024, 4, 10) and row["processed_at"] == dt.datetime(2024, 4, 10, 6)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.operators import cleaning as C
 from tripflow.operators.enrich import add_metrics, enrich_trips, serving_projection, stamp_processing

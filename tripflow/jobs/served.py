@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.config import QualityRules, parse_date
 from tripflow.functions.dates import day_scope
 from tripflow.operators import summaries as S
 from tripflow.operators.enrich import filter_speed as _filter_speed, stamp_run_date as _stamp_run_date
@@ -61,7 +62,7 @@ def scope_to_date(spark: SparkSession, data_dir: str, run_date=CHECK_DAY) -> Dat
 
 def read_serving(spark: SparkSession, data_dir: str, run_date=CHECK_DAY) -> DataFrame:
     """One date of the serving trips table, by its stored pickup date."""
-    return _t(spark, data_dir).where(F.col("pickup_date") == F.lit(G.parse_date(run_date)))
+    return _t(spark, data_dir).where(F.col("pickup_date") == F.lit(parse_date(run_date)))
 
 
 def stamp_run_date(spark: SparkSession, data_dir: str, run_date="2024-04-10") -> DataFrame:
@@ -95,7 +96,7 @@ _GATE_COLS = ["check", "run_date", "observed", "status", "threshold"]
 
 
 def check_row_count(spark: SparkSession, data_dir: str, run_date=CHECK_DAY, min_rows: int = 1000) -> DataFrame:
-    rules = G.QualityRules(min_rows=min_rows)
+    rules = QualityRules(min_rows=min_rows)
     return G.check_row_count(spark, _t(spark, data_dir), run_date, rules=rules).select(*_GATE_COLS)
 
 
@@ -160,7 +161,7 @@ def dq_group_counts(spark: SparkSession, data_dir: str, run_date=CHECK_DAY) -> D
 
 
 def dq_hour_coverage(spark: SparkSession, data_dir: str, run_date=CHECK_DAY, min_hours: int = 12) -> DataFrame:
-    rules = Q.QualityRules(min_hours=min_hours)
+    rules = QualityRules(min_hours=min_hours)
     return Q.zone_hour_report(spark, _t(spark, data_dir, ZONE_HOUR), run_date, rules=rules, names=("dq_hour_coverage",))
 
 

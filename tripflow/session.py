@@ -33,11 +33,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_work_dir(spark)}/tripflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so the path can be used by local tooling."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -55,4 +50,3 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(jpath, True)
 
 
-__all__ = ["shared_work_dir", "new_run_dir", "local_path", "path_exists", "remove_own_dir"]
