@@ -73,6 +73,8 @@ CASES = {
     "quality_report": (S.quality_report, S.QUALITY_REPORT_SQL),
     "quality_report_all_dates": (S.quality_report_all_dates, S.QUALITY_REPORT_ALL_DATES_SQL),
     "rule_violation_rows": (S.rule_violation_rows, S.RULE_VIOLATION_ROWS_SQL),
+    "served_duplicate_rows": (S.served_duplicate_rows, S.SERVED_DUPLICATE_ROWS_SQL),
+    "zone_hour_drift": (S.zone_hour_drift, S.ZONE_HOUR_DRIFT_SQL),
     "write_partitioned": (W.write_partitioned, W.WRITE_PARTITIONED_SQL),
     "write_processed": (W.write_processed, W.WRITE_PROCESSED_SQL),
     "upsert": (W.upsert, W.UPSERT_SQL),

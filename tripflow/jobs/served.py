@@ -13,6 +13,7 @@ from tripflow.operators.outliers import fare_outlier_fences_approx as _approx_fe
 from tripflow.quality import gate as G
 from tripflow.quality import suite as Q
 from tripflow.quality.tables import check_strict_positive as _strict, dq_reconcile_totals as _reconcile, dq_tables_present as _present
+from tripflow.quality.tables import served_duplicate_rows as _duplicate_rows, zone_hour_drift as _drift
 from tripflow.sources.raw import read_table
 
 TRIPS, ZONE_HOUR, DAILY = "served_trips", "served_zone_hour", "served_daily"
@@ -90,6 +91,16 @@ def dq_tables_present(spark: SparkSession, data_dir: str) -> DataFrame:
     return _present(spark, {n: f"{base}/{n}.parquet" for n in (TRIPS, ZONE_HOUR, DAILY)})
 
 
+def served_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the serving trips table stored more than once, per pickup date."""
+    return _duplicate_rows(_t(spark, data_dir))
+
+
+def zone_hour_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone-hour groups whose stored trip count disagrees with the stored trips, per date."""
+    return _drift(_t(spark, data_dir), _t(spark, data_dir, ZONE_HOUR))
+
+
 # Gate checks (scoped by the stored pickup date).
 
 _GATE_COLS = ["check", "run_date", "observed", "status", "threshold"]
@@ -450,3 +461,43 @@ SELECT * FROM (
   FROM served_trips WHERE {_day_sql(CHECK_DAY)}
 ) v WHERE len(violations) > 0
 """
+
+SERVED_DUPLICATE_ROWS_SQL = f"""
+WITH g AS (
+  SELECT pickup_date, count(*) AS n FROM served_trips
+  GROUP BY {", ".join(["pickup_datetime", "dropoff_datetime", "vendor_id", "passenger_count", "trip_distance",
+                       "pu_location_id", "do_location_id", "payment_type", "fare_amount", "tip_amount",
+                       "total_amount", "trip_duration_minutes", "speed_mph", "fare_per_mile", "tip_pct",
+                       "is_airport_trip", "pickup_hour", "pickup_date"])}
+)
+SELECT pickup_date, CAST(sum(n) AS BIGINT) AS trip_rows, count(*) AS distinct_trips,
+       CAST(sum(n - 1) AS BIGINT) AS surplus_rows, count_if(n > 1) AS repeated_groups
+FROM g GROUP BY pickup_date
+"""
+
+ZONE_HOUR_DRIFT_SQL = """
+WITH latest AS (
+  SELECT pickup_date, pu_location_id, pickup_hour, max(report_date) AS m
+  FROM served_zone_hour WHERE pickup_date IS NOT NULL GROUP BY ALL
+), stored AS (
+  SELECT z.pickup_date, z.pu_location_id, z.pickup_hour, max(z.trip_count) AS stored_count
+  FROM served_zone_hour z JOIN latest l
+    ON z.pickup_date = l.pickup_date AND z.pu_location_id IS NOT DISTINCT FROM l.pu_location_id
+   AND z.pickup_hour IS NOT DISTINCT FROM l.pickup_hour AND z.report_date = l.m
+  GROUP BY ALL
+), rec AS (
+  SELECT pickup_date, pu_location_id, pickup_hour, count(*) AS trip_rows
+  FROM served_trips WHERE pickup_date IS NOT NULL GROUP BY ALL
+), both_ AS (
+  SELECT coalesce(s.pickup_date, r.pickup_date) AS pickup_date, s.stored_count, r.trip_rows
+  FROM stored s FULL OUTER JOIN rec r
+    ON s.pickup_date = r.pickup_date AND s.pu_location_id IS NOT DISTINCT FROM r.pu_location_id
+   AND s.pickup_hour IS NOT DISTINCT FROM r.pickup_hour
+)
+SELECT pickup_date, count(stored_count) AS stored_groups, count(trip_rows) AS recomputed_groups,
+       count_if(stored_count IS NULL) AS missing_groups, count_if(trip_rows IS NULL) AS extra_groups,
+       count_if(coalesce(stored_count <> trip_rows, false)) AS changed_groups,
+       CASE WHEN count_if(stored_count IS NULL) + count_if(trip_rows IS NULL) + count_if(coalesce(stored_count <> trip_rows, false)) = 0
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM both_ GROUP BY pickup_date
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tripflow.functions.dates import month_range_of_file
 from tripflow.quality.rules import FAIL, PASS, violations
-from tripflow.schema import EXPECTED_RAW_TYPES
+from tripflow.schema import EXPECTED_RAW_TYPES, SERVING_TRIP_COLUMNS
 
 
 def _status(ok) -> F.Column:
@@ -134,3 +134,62 @@ def dq_tables_present(spark: SparkSession, tables: dict[str, str | None]) -> Dat
         ok = present and (name != "served_trips" or count > 0)
         rows.append((name, present, count, PASS if ok else FAIL))
     return spark.createDataFrame(rows, "table_name string, present boolean, row_count bigint, status string")
+
+
+def served_duplicate_rows(trips: DataFrame, columns=None) -> DataFrame:
+    """Per pickup date, serving-trip rows that repeat another row in every served column.
+
+    Rows are first counted per distinct row (NULL equals NULL) with a partial
+    aggregate, then per date: ``trip_rows``, ``distinct_trips``, ``surplus_rows``
+    (copies beyond the first) and ``repeated_groups`` (rows stored more than once).
+    """
+    cols = list(columns or SERVING_TRIP_COLUMNS)
+    groups = trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.groupBy("pickup_date").agg(
+        F.sum("_n").cast("bigint").alias("trip_rows"),
+        F.count(F.lit(1)).alias("distinct_trips"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("surplus_rows"),
+        F.count_if(F.col("_n") > 1).alias("repeated_groups"),
+    )
+
+
+def zone_hour_drift(trips: DataFrame, zone_hour: DataFrame) -> DataFrame:
+    """Per pickup date, zone-hour groups whose stored trip count disagrees with the trips.
+
+    The stored side takes, per (date, zone, hour), the rows of its latest run
+    stamp (largest ``report_date`` text) and their largest trip count; the
+    recomputed side counts stored trips per group. ``missing_groups`` have trips
+    but no stored row, ``extra_groups`` a stored row but no trips,
+    ``changed_groups`` both with different counts. Trips and stored rows without
+    a pickup date are left out.
+    """
+    keys = ["pickup_date", "pu_location_id", "pickup_hour"]
+    latest = zone_hour.where(F.col("pickup_date").isNotNull()).groupBy(*keys).agg(
+        F.max("report_date").alias("_latest")
+    )
+    z = zone_hour.alias("z")
+    l_ = latest.alias("l")
+    on_latest = [z[k].eqNullSafe(l_[k]) for k in keys] + [z["report_date"] == l_["_latest"]]
+    stored = (
+        z.join(l_, on_latest)
+        .groupBy(*[F.col(f"z.{k}").alias(k) for k in keys])
+        .agg(F.max("z.trip_count").alias("stored_count"))
+    )
+    recomputed = trips.where(F.col("pickup_date").isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("trip_rows")
+    )
+    s, r = stored.alias("s"), recomputed.alias("r")
+    both = s.join(r, [s[k].eqNullSafe(r[k]) for k in keys], "full_outer").select(
+        F.coalesce(F.col("s.pickup_date"), F.col("r.pickup_date")).alias("pickup_date"),
+        F.col("s.stored_count").alias("stored_count"),
+        F.col("r.trip_rows").alias("trip_rows"),
+    )
+    out = both.groupBy("pickup_date").agg(
+        F.count("stored_count").alias("stored_groups"),
+        F.count("trip_rows").alias("recomputed_groups"),
+        F.count_if(F.col("stored_count").isNull()).alias("missing_groups"),
+        F.count_if(F.col("trip_rows").isNull()).alias("extra_groups"),
+        F.count_if(F.col("stored_count") != F.col("trip_rows")).alias("changed_groups"),
+    )
+    ok = (F.col("missing_groups") + F.col("extra_groups") + F.col("changed_groups")) == 0
+    return out.withColumn("status", _status(ok))
