@@ -1,4 +1,7 @@
-"""Small trip tables built by the tests, with the boundary rows they exercise."""
+"""Small trip tables built by the tests, with the boundary rows they exercise.
+
+All values here are made up for the tests.
+"""
 
 from __future__ import annotations
 

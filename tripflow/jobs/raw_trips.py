@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripflow.operators import cleaning as C
 from tripflow.operators.enrich import add_metrics, enrich_trips, serving_projection, stamp_processing
 from tripflow.operators.rejects import rejected_trips
-from tripflow.operators.summaries import cleaning_retention, daily_summary, run_summary, zone_hour_summary
+from tripflow.operators.summaries import cleaning_retention, daily_summary, load_counts, zone_hour_summary
 from tripflow.quality.tables import check_date_range, check_schema
 from tripflow.schema import CANONICAL_COLUMNS
 from tripflow.sources.raw import read_table
@@ -137,10 +137,7 @@ def retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_counts(spark: SparkSession, data_dir: str, run_date="2024-04-10") -> DataFrame:
     """Row counts of a load: raw, cleaned, fact, zone-hour and daily rows."""
-    raw = _raw(spark, data_dir)
-    cleaned = C.clean_trips(raw)
-    fact = enrich_trips(cleaned)
-    return run_summary(raw, cleaned, fact, zone_hour_summary(fact, run_date), daily_summary(fact, run_date), run_date)
+    return load_counts(_raw(spark, data_dir), run_date)
 
 
 def processing_stamp(spark: SparkSession, data_dir: str, processing_date="2024-04-10",

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.config import parse_date
+from tripflow.config import CleaningRules, parse_date
+from tripflow.operators.cleaning import clean_trips
+from tripflow.operators.enrich import add_metrics, speed_ok
 from tripflow.schema import DAILY_COLUMNS, ZONE_HOUR_COLUMNS, ZONE_HOUR_KEYS
 
 # Relative standard error of the approximate distinct count of pickup zones.
@@ -138,6 +140,31 @@ def cleaning_retention(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
 
 
+def load_counts(raw: DataFrame, run_date=None, rules=None) -> DataFrame:
+    """Row counts of a load computed from the raw records with one deduplication.
+
+    Cleaned rows, fact rows (after the speed rule) and the number of zone-hour
+    and daily groups all come from one aggregate over the cleaned trips, so the
+    whole-row deduplication is shuffled once; the raw count is a separate scan
+    that reads no column data. Fact rows always carry a pickup date, zone and
+    hour, so distinct key tuples count the summary groups exactly.
+    """
+    rules = rules or CleaningRules()
+    trips = add_metrics(clean_trips(raw, rules)).withColumn("_fact", speed_ok(rules))
+    fact = F.col("_fact")
+    stats = trips.agg(
+        F.count(F.lit(1)).alias("cleaned_rows"),
+        F.count_if(fact).alias("fact_rows"),
+        F.count_distinct(F.when(fact, F.struct(*ZONE_HOUR_KEYS))).alias("zone_hour_rows"),
+        F.count_distinct(F.when(fact, F.col("pickup_date"))).alias("daily_rows"),
+    )
+    counts = combine_counts(_row_count(raw, "raw_rows"), stats)
+    return counts.select(
+        F.lit(parse_date(run_date)).alias("run_date"),
+        "raw_rows", "cleaned_rows", "fact_rows", "zone_hour_rows", "daily_rows",
+    )
+
+
 def run_summary(raw: DataFrame, cleaned: DataFrame, fact: DataFrame, zone_hour: DataFrame,
                 daily: DataFrame, run_date=None) -> DataFrame:
     """Row counts of one load run: raw, cleaned, fact, zone-hour and daily rows."""
