@@ -471,7 +471,7 @@ WITH g AS (
                        "is_airport_trip", "pickup_hour", "pickup_date"])}
 )
 SELECT pickup_date, CAST(sum(n) AS BIGINT) AS trip_rows, count(*) AS distinct_trips,
-       CAST(sum(n - 1) AS BIGINT) AS surplus_rows, count_if(n > 1) AS repeated_groups
+       CAST(sum(n - 1) AS BIGINT) AS surplus_rows, CAST(count_if(n > 1) AS BIGINT) AS repeated_groups
 FROM g GROUP BY pickup_date
 """
 
@@ -495,8 +495,9 @@ WITH latest AS (
    AND s.pickup_hour IS NOT DISTINCT FROM r.pickup_hour
 )
 SELECT pickup_date, count(stored_count) AS stored_groups, count(trip_rows) AS recomputed_groups,
-       count_if(stored_count IS NULL) AS missing_groups, count_if(trip_rows IS NULL) AS extra_groups,
-       count_if(coalesce(stored_count <> trip_rows, false)) AS changed_groups,
+       CAST(count_if(stored_count IS NULL) AS BIGINT) AS missing_groups,
+       CAST(count_if(trip_rows IS NULL) AS BIGINT) AS extra_groups,
+       CAST(count_if(coalesce(stored_count <> trip_rows, false)) AS BIGINT) AS changed_groups,
        CASE WHEN count_if(stored_count IS NULL) + count_if(trip_rows IS NULL) + count_if(coalesce(stored_count <> trip_rows, false)) = 0
             THEN 'PASS' ELSE 'FAIL' END AS status
 FROM both_ GROUP BY pickup_date
