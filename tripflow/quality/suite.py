@@ -117,11 +117,14 @@ def daily_revenue_report(spark: SparkSession, daily: DataFrame, start, end=None)
     end = end or start
     spine = date_spine(spark, start, end)
     s, e = parse_date(start).isoformat(), parse_date(end).isoformat()
-    scoped = daily.where(F.col("metric_date").between(F.lit(s), F.lit(e)))
+    # Serving tables keep the stamp as YYYY-MM-DD text, lake tables as a date.
+    stamp = F.col("metric_date")
+    if dict(daily.dtypes).get("metric_date") != "string":
+        stamp = F.date_format(stamp, "yyyy-MM-dd")
+    scoped = daily.where(stamp.between(F.lit(s), F.lit(e)))
     rev = F.col("total_revenue")
     check = Check("dq_daily_revenue", violations(rev.isNull() | (rev <= 0)), selected=F.count(F.lit(1)))
-    out = evaluate_checks(scoped, F.col("metric_date"), [check], spine,
-                          spine_key=F.date_format("run_date", "yyyy-MM-dd"))
+    out = evaluate_checks(scoped, stamp, [check], spine, spine_key=F.date_format("run_date", "yyyy-MM-dd"))
     return out.select(*SUITE_COLUMNS)
 
 
