@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest number of copies one generated row may expand into within one task.
@@ -15,7 +15,8 @@ class DuplicateKeyError(ValueError):
     """The source of an upsert holds a key more than once."""
 
 
-def null_safe_key_match(left: DataFrame, right: DataFrame, keys) -> "F.Column":
+def null_safe_key_match(left: DataFrame, right: DataFrame, keys) -> Column:
+    """Join condition equating each key of two aliased frames, NULL equal to NULL."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 

@@ -91,11 +91,10 @@ def evaluate_checks(scoped: DataFrame, day: Column, checks: list[Check], spine:
 def constant_check(spine: DataFrame, name: str, observed: int, threshold: int = 0, mode: str = "max",
                    table: str | None = None) -> DataFrame:
     """A check whose observed value was computed once for the whole table."""
-    c = Check(name, F.lit(observed), threshold, mode, table=table)
     ok = observed <= threshold if mode == "max" else observed >= threshold
     return spine.select(
         "run_date",
-        F.lit(c.name).alias("check"),
+        F.lit(name).alias("check"),
         F.lit(observed).cast("bigint").alias("observed"),
         F.lit(PASS if ok else FAIL).alias("status"),
         F.lit(threshold).cast("bigint").alias("threshold"),

@@ -8,6 +8,12 @@ resumes where it stopped. Each micro-batch is handled in ``foreachBatch``:
   landed again (same landing path, new physical files) from being taken in twice;
 * outputs are written per batch id with overwrite, so a batch replayed after a
   failure replaces its own earlier output instead of adding to it.
+
+The zone-hour summary is kept without a watermark or streaming state: late
+trips must update groups of any age and no row may be dropped, and the exact
+distinct counts and whole-row deduplication need all stored trips of a date.
+Each micro-batch therefore runs the batch load, whose anti-join and
+recomputation read only the touched date partitions of the lake.
 """
 
 from __future__ import annotations
