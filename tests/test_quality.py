@@ -183,3 +183,30 @@ def test_approximate_measures_within_tolerance(spark):
              .agg(__import__("pyspark.sql.functions", fromlist=["F"]).count_distinct("pu_location_id")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.15 * exact[k] for k in exact)
+
+
+def test_business_rules_fail(spark):
+    rows = [trip(), trip(trip_distance=-1.0), trip(fare_amount=-2.0), trip(passenger_count=0), trip(passenger_count=None)]
+    report = by_check(G.check_business_rules(spark, trips(spark, rows), DAY))
+    assert {k: (v["observed"], v["status"]) for k, v in report.items()} == {
+        "distance_negative": (1, "FAIL"), "fare_negative": (1, "FAIL"), "passengers_out_of_range": (1, "FAIL")}
+
+
+def test_derived_ranges_fail(spark):
+    rows = [trip(), trip(pickup_hour=24), trip(speed_mph=0.0), trip(fare_per_mile=-1.0), trip(speed_mph=None)]
+    report = by_check(Q.derived_ranges_report(spark, trips(spark, rows), DAY))
+    assert all(v["observed"] == 1 and v["status"] == "FAIL" for v in report.values()) and len(report) == 3
+
+
+def test_tables_present_fails_when_missing_or_empty(spark, scratch):
+    from tripflow.quality.tables import dq_tables_present
+
+    empty = f"{scratch}/empty_trips"
+    trips(spark, []).write.parquet(empty)
+    zh = f"{scratch}/zh"
+    spark.createDataFrame([(DAY,)], "pickup_date date").write.parquet(zh)
+    report = {r["table_name"]: r for r in dq_tables_present(
+        spark, {"served_trips": empty, "served_zone_hour": zh, "served_daily": f"{scratch}/absent"}).collect()}
+    assert report["served_trips"]["present"] and report["served_trips"]["status"] == "FAIL"
+    assert report["served_zone_hour"]["status"] == "PASS"
+    assert not report["served_daily"]["present"] and report["served_daily"]["row_count"] is None
