@@ -58,3 +58,13 @@ def test_write_partitioned_replaces(spark, scratch):
     write_partitioned(df, path, ["pickup_date"])
     back = spark.read.parquet(path)
     assert back.count() == 2 and back.where(F.col("pickup_date").isNull()).count() == 1
+
+
+def test_rows_not_in_is_null_safe_and_float_aware(spark):
+    from tripflow.operators.merge import rows_not_in
+
+    schema = "a double, b string"
+    left = spark.createDataFrame([(0.0, None), (float("nan"), "x"), (1.0, "y"), (2.0, "z")], schema)
+    right = spark.createDataFrame([(-0.0, None), (float("nan"), "x"), (1.0, "Y")], schema)
+    got = sorted((r["a"], r["b"]) for r in rows_not_in(left, right, ["a", "b"]).collect())
+    assert got == [(1.0, "y"), (2.0, "z")]

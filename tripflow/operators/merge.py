@@ -20,6 +20,37 @@ def null_safe_key_match(left: DataFrame, right: DataFrame, keys) -> Column:
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
+def _hashable(df: DataFrame, column: str) -> Column:
+    """A column value with the float forms that compare equal made identical."""
+    c = F.col(column)
+    if dict(df.dtypes)[column] in ("double", "float"):
+        return F.when(F.isnan(c), F.lit(float("nan"))).when(c == 0, F.lit(0.0)).otherwise(c)
+    return c
+
+
+def with_row_hash(df: DataFrame, columns, name: str = "_row_hash") -> DataFrame:
+    """Add a 64-bit hash of the given columns (rows equal on them hash equally)."""
+    return df.withColumn(name, F.xxhash64(*[_hashable(df, c) for c in columns]))
+
+
+def rows_not_in(left: DataFrame, right: DataFrame, columns) -> DataFrame:
+    """Rows of ``left`` that have no row of ``right`` equal on ``columns`` (NULL equals NULL).
+
+    Both sides are shuffled and sorted on one 64-bit row hash instead of all
+    compared columns; the full NULL-safe equality is still checked for every
+    pair with equal hashes, so a hash collision can never drop a row.
+    """
+    cols = list(columns)
+    lh = with_row_hash(left, cols).alias("l")
+    rh = with_row_hash(right.select(*cols), cols).alias("r")
+    # Kept out of the equi-join keys on purpose: the hash alone drives the join.
+    same = F.coalesce(
+        F.struct(*[F.col(f"l.{c}") for c in cols]).eqNullSafe(F.struct(*[F.col(f"r.{c}") for c in cols])),
+        F.lit(False),
+    )
+    return lh.join(rh, (F.col("l._row_hash") == F.col("r._row_hash")) & same, "left_anti").drop("_row_hash")
+
+
 def assert_unique_keys(df: DataFrame, keys) -> None:
     """Raise DuplicateKeyError when any key occurs more than once.
 

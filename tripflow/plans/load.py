@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tripflow.config import CleaningRules, ServingConfig, parse_date
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.enrich import enrich_trips, serving_projection
-from tripflow.operators.merge import multiset_difference, null_safe_key_match
+from tripflow.operators.merge import multiset_difference, rows_not_in
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
 from tripflow.schema import CANONICAL_COLUMNS, FACT_COLUMNS, SUMMARY_PARTITIONS, TRIP_PARTITIONS
 from tripflow.session import path_exists, remove_own_dir
@@ -147,11 +147,7 @@ def load_batch(spark: SparkSession, raw: DataFrame, lake_root: str, run_date=Non
         result.touched_dates = days
 
         stored = stored_trips_for(spark, layout, days)
-        if stored is None:
-            new = staged
-        else:
-            s, t = staged.alias("s"), stored.alias("t")
-            new = s.join(t, null_safe_key_match(s, t, CANONICAL_COLUMNS), "left_anti")
+        new = staged if stored is None else rows_not_in(staged, stored, CANONICAL_COLUMNS)
         new = new.observe(obs_new, F.count(F.lit(1)).alias("rows"))
         append_partitioned(new, layout.trips, TRIP_PARTITIONS)
 
