@@ -20,6 +20,7 @@ CASES = {
     "drop_duplicates": (R.drop_duplicates, R.DROP_DUPLICATES_SQL),
     "clean_trips": (R.clean_trips, R.CLEAN_TRIPS_SQL),
     "rejected_trips": (R.rejected, R.REJECTED_TRIPS_SQL),
+    "quarantine_summary": (R.quarantine_summary, R.QUARANTINE_SUMMARY_SQL),
     "trip_duration": (R.trip_duration, R.TRIP_DURATION_SQL),
     "trip_speed": (R.trip_speed, R.TRIP_SPEED_SQL),
     "fare_per_mile": (R.fare_per_mile, R.FARE_PER_MILE_SQL),
@@ -81,6 +82,7 @@ CASES = {
     "land_raw": (W.land_raw, W.LAND_RAW_SQL),
     "run_date_from_path": (W.run_date_from_path, W.RUN_DATE_FROM_PATH_SQL),
     "raw_manifest": (W.raw_manifest, W.RAW_MANIFEST_SQL),
+    "landing_lag": (W.landing_lag, W.LANDING_LAG_SQL),
     "serve_new_trips": (W.serve_new_trips, W.SERVE_NEW_TRIPS_SQL),
     "refresh_serving_summaries": (W.refresh_serving_summaries, W.REFRESH_SERVING_SUMMARIES_SQL),
     "monthly_trip_load": (W.monthly_trip_load, W.MONTHLY_TRIP_LOAD_SQL),

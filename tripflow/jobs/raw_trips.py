@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import cleaning as C
 from tripflow.operators.enrich import add_metrics, enrich_trips, serving_projection, stamp_processing
-from tripflow.operators.rejects import rejected_trips
+from tripflow.operators.rejects import rejected_trips, rejections_by_file
 from tripflow.operators.summaries import cleaning_retention, daily_summary, load_counts, zone_hour_summary
 from tripflow.quality.tables import check_date_range, check_schema
 from tripflow.schema import CANONICAL_COLUMNS
+from tripflow.session import new_run_dir
+from tripflow.sources.lake import write_quarantine
 from tripflow.sources.raw import read_table
 
 RAW = "trip_records"
@@ -73,8 +75,20 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row that cleaning or the speed rule removes, with the reason."""
-    return rejected_trips(_raw(spark, data_dir))
+    """Every raw row that cleaning or the speed rule removes, with the reason.
+
+    The rows are written to a fresh quarantine table, one folder per reason,
+    and read back from it.
+    """
+    rows = rejected_trips(_raw(spark, data_dir))
+    path = new_run_dir(spark, "quarantine")
+    write_quarantine(rows, path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw rows per delivered file and reason, and their share of the file."""
+    return rejections_by_file(_raw(spark, data_dir))
 
 
 def _metric_view(spark, data_dir, *cols) -> DataFrame:
@@ -291,10 +305,7 @@ STAMP_PROCESSING_SQL = """
 SELECT *, DATE '2024-04-10' AS processing_date, TIMESTAMP '2024-04-10 06:00:00' AS processed_at FROM trip_records
 """
 
-REJECTED_TRIPS_SQL = f"""
-WITH c AS ({CANONICAL_TRIPS_SQL}),
-r AS (
-  SELECT {CANONICAL_LIST},
+REASON_SQL = """
     CASE
       WHEN NOT coalesce(pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
                         AND pu_location_id IS NOT NULL AND do_location_id IS NOT NULL, false) THEN 'required'
@@ -302,7 +313,12 @@ r AS (
       WHEN NOT coalesce(trip_distance BETWEEN 0 AND 500, false) THEN 'distance'
       WHEN NOT coalesce(fare_amount BETWEEN 0 AND 1000 AND total_amount >= 0, false) THEN 'amounts'
       WHEN NOT coalesce(passenger_count BETWEEN 1 AND 6, false) THEN 'passengers'
-    END AS reason
+    END"""
+
+REJECTED_TRIPS_SQL = f"""
+WITH c AS ({CANONICAL_TRIPS_SQL}),
+r AS (
+  SELECT {CANONICAL_LIST}, {REASON_SQL} AS reason
   FROM c
 ),
 p AS (
@@ -333,3 +349,27 @@ SELECT source_file, range_start, range_start + INTERVAL 1 MONTH AS range_end,
        CASE WHEN count_if(t < range_start OR t >= range_start + INTERVAL 1 MONTH) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM h GROUP BY source_file, range_start
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT {CANONICAL_LIST}, {REASON_SQL} AS reason, source_file, count(*) AS n
+  FROM ({CANONICAL_TRIPS_SQL}) c
+  GROUP BY ALL
+), p AS (
+  SELECT *, row_number() OVER (PARTITION BY {CANONICAL_LIST} ORDER BY source_file NULLS FIRST) = 1 AS is_first
+  FROM g WHERE reason IS NULL
+), s AS (
+  SELECT source_file, CASE WHEN d > 0 THEN trip_distance / (d / 60.0::DOUBLE) END AS speed_mph
+  FROM (SELECT *, (epoch_us(dropoff_datetime) // 1000000 - epoch_us(pickup_datetime) // 1000000) / 60.0::DOUBLE AS d
+        FROM p WHERE is_first) x
+), r AS (
+  SELECT source_file, reason, n FROM g WHERE reason IS NOT NULL
+  UNION ALL SELECT source_file, 'duplicate', n - CASE WHEN is_first THEN 1 ELSE 0 END FROM p
+  UNION ALL SELECT source_file, 'speed', 1 FROM s WHERE speed_mph > 200
+), k AS (
+  SELECT source_file, reason, sum(n) AS rejected_rows FROM r GROUP BY ALL HAVING sum(n) > 0
+), t AS (SELECT source_file, sum(n) AS file_rows FROM g GROUP BY ALL)
+SELECT k.source_file, k.reason, CAST(k.rejected_rows AS BIGINT) AS rejected_rows,
+       CAST(t.file_rows AS BIGINT) AS file_rows, k.rejected_rows * 100.0::DOUBLE / t.file_rows AS pct_of_file
+FROM k JOIN t ON k.source_file IS NOT DISTINCT FROM t.source_file
+"""

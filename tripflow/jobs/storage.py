@@ -75,6 +75,11 @@ def raw_manifest(spark: SparkSession, data_dir: str, prefix: str = "taxi-landing
     return L.raw_manifest(read_table(spark, data_dir, "landed_objects"), read_table(spark, data_dir, "trip_records"), prefix)
 
 
+def landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file, how long after the end of its month it landed, with re-landings counted."""
+    return L.landing_lag(read_table(spark, data_dir, "landed_objects"), read_table(spark, data_dir, "trip_records"))
+
+
 def serve_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected trips the serving trips table lacks (multiset); appended when serving is configured."""
     fact = enrich_trips(clean_trips(read_table(spark, data_dir, "trip_records")))
@@ -208,3 +213,30 @@ SELECT s.* FROM served_zone_hour t JOIN src s ON {_KEY_MATCH}
 UNION ALL
 SELECT s.* FROM src s WHERE NOT EXISTS (SELECT 1 FROM served_zone_hour t WHERE {_KEY_MATCH})
 """
+
+LANDING_LAG_SQL = """
+WITH l AS (
+  SELECT file_name, count(*) AS landings, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at
+  FROM landed_objects GROUP BY file_name
+), m AS (
+  SELECT *, string_split(regexp_replace(file_name, '\\.parquet$', ''), '_') AS tok FROM l
+), c AS (
+  SELECT *, CASE WHEN len(tok) >= 3 AND len(string_split(tok[3], '-')) = 2
+                 THEN CAST(try_strptime(tok[3] || '-01', '%Y-%m-%d') AS DATE) END AS covered_month
+  FROM m
+), e AS (
+  SELECT *, (epoch_us(first_landed_at) - epoch_us(CAST(covered_month + INTERVAL 1 MONTH AS TIMESTAMP)))
+              / 86400000000.0::DOUBLE AS first_lag_days,
+            (epoch_us(last_landed_at) - epoch_us(CAST(covered_month + INTERVAL 1 MONTH AS TIMESTAMP)))
+              / 86400000000.0::DOUBLE AS last_lag_days
+  FROM c
+), r AS (
+  SELECT source_file, count(*) AS records, max(tpep_pickup_datetime) AS last_pickup
+  FROM trip_records GROUP BY source_file
+)
+SELECT e.file_name, e.covered_month, CAST(e.landings AS BIGINT) AS landings, e.first_landed_at, e.last_landed_at,
+       e.first_lag_days, e.last_lag_days, e.first_lag_days > 7 AS late,
+       CAST(coalesce(r.records, 0) AS BIGINT) AS records, r.last_pickup,
+       (epoch_us(e.first_landed_at) - epoch_us(r.last_pickup)) / 86400000000.0::DOUBLE AS pickup_to_landing_days
+FROM e LEFT JOIN r ON e.file_name IS NOT DISTINCT FROM r.source_file
+"""

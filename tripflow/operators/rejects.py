@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.config import CleaningRules
-from tripflow.operators.cleaning import rejection_reason, to_canonical
+from tripflow.operators.cleaning import cleaning_predicates, rejection_reason, to_canonical
 from tripflow.operators.enrich import add_metrics, speed_ok
 from tripflow.operators.merge import replicate_rows
 from tripflow.schema import CANONICAL_COLUMNS
@@ -14,31 +14,96 @@ from tripflow.schema import CANONICAL_COLUMNS
 DEFAULT_RULES = CleaningRules()
 
 
+def _too_fast(rules: CleaningRules) -> Column:
+    """True when a canonical row, once enriched, breaks the speed rule."""
+    return ~speed_ok(rules)
+
+
+def _with_speed(df: DataFrame) -> DataFrame:
+    """Add the enriched speed of each canonical row (other derived columns are pruned)."""
+    return add_metrics(df).drop("fare_per_mile", "fare_per_minute", "tip_pct", "is_airport_trip", "pickup_hour",
+                                "pickup_date", "pickup_year", "pickup_month", "pickup_day")
+
+
 def rejected_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every raw row removed by cleaning or the speed rule, with its reason.
 
     A row failing a row rule gets the first failing rule's name. Of the rows
     passing all rules, each group of identical canonical rows keeps one copy and
     the other copies are rejected as 'duplicate'; kept copies faster than the
-    limit are rejected as 'speed'. Groups are counted with a partial aggregate,
-    and surplus copies are regenerated by ``replicate_rows``, so one group holding
-    a large share of the rows never lands in a single task.
+    limit are rejected as 'speed'.
+
+    The plan reads the raw rows once and shuffles them once: identical rows are
+    counted per canonical row and reason with a partial aggregate, so a group of
+    copies holding a large share of the rows is combined inside each task before
+    it moves. Each counted group then names the copies it rejects, and
+    ``replicate_rows`` regenerates them, spreading a very large group over many
+    tasks. The branches inside ``replicate_rows`` filter on the counts, never on
+    the grouping keys, so both reuse the one aggregate.
     """
     canonical = to_canonical(raw).select(*CANONICAL_COLUMNS)
-    # The reason is a function of the canonical columns, so grouping by it adds
-    # no split; one grouped shuffle serves all three kinds of rejection.
     groups = canonical.withColumn("reason", rejection_reason(rules)).groupBy(*CANONICAL_COLUMNS, "reason").agg(
         F.count(F.lit(1)).alias("_n")
     )
-    failed = replicate_rows(groups.where(F.col("reason").isNotNull()), "_n")
-    passing = groups.where(F.col("reason").isNull())
-    duplicates = replicate_rows(
-        passing.withColumn("_n", F.col("_n") - 1).withColumn("reason", F.lit("duplicate")), "_n"
+    kept = F.col("reason").isNull()
+    rejected_copies = F.array(
+        F.struct(
+            F.coalesce(F.col("reason"), F.lit("duplicate")).alias("_reason"),
+            F.when(kept, F.col("_n") - 1).otherwise(F.col("_n")).alias("_copies"),
+        ),
+        F.struct(
+            F.lit("speed").alias("_reason"),
+            F.when(kept & _too_fast(rules), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("_copies"),
+        ),
+    )
+    emitted = (
+        _with_speed(groups)
+        .select(*CANONICAL_COLUMNS, F.inline(rejected_copies))
+        .withColumnRenamed("_reason", "reason")
+    )
+    return replicate_rows(emitted, "_copies").select(*CANONICAL_COLUMNS, "reason")
+
+
+def rejections_by_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
+                       file_col: str = "source_file") -> DataFrame:
+    """Rejected raw rows per delivered file and reason, with the file's raw rows.
+
+    Reasons are assigned as in ``rejected_trips``. When copies of one trip come
+    from several files, the copy kept by cleaning is the one from the first file
+    in name order, so every other copy counts as a 'duplicate' of the file it came
+    from, and a kept copy faster than the limit counts as 'speed' for that first
+    file. Summed over files, the counts per reason equal those of
+    ``rejected_trips``. Only reasons with at least one rejected row are listed.
+
+    The raw rows are read once. They are counted per canonical row, reason and
+    file with a partial aggregate, so a file or a group of copies holding a large
+    share of the rows is combined inside each task before it moves. A window over
+    those counts, where a group of copies is at most one row per file, marks the
+    first file of each group; a second partial aggregate then sums the counts per
+    file, one column per reason, and the columns are unpivoted into rows.
+    """
+    canonical = to_canonical(raw).select(*CANONICAL_COLUMNS, F.col(file_col).alias("_file"))
+    groups = (
+        canonical.withColumn("reason", rejection_reason(rules))
+        .groupBy(*CANONICAL_COLUMNS, "reason", "_file")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    first_file = Window.partitionBy(*CANONICAL_COLUMNS, "reason").orderBy(F.col("_file").asc_nulls_first())
+    ranked = _with_speed(groups.withColumn("_first", F.row_number().over(first_file) == 1))
+
+    n, reason, kept = F.col("_n"), F.col("reason"), F.col("reason").isNull()
+    failed = [name for name, _ in cleaning_predicates(rules)]
+    per_reason = {name: F.sum(F.when(reason == F.lit(name), n).otherwise(F.lit(0))) for name in failed}
+    per_reason["duplicate"] = F.sum(F.when(kept, n - F.when(F.col("_first"), 1).otherwise(0)).otherwise(F.lit(0)))
+    per_reason["speed"] = F.count_if(kept & F.col("_first") & _too_fast(rules))
+    per_file = ranked.groupBy("_file").agg(
+        F.sum(n).alias("file_rows"), *[c.cast("bigint").alias(name) for name, c in per_reason.items()]
     )
-    too_fast = (
-        add_metrics(passing.drop("_n", "reason"))
-        .where(~speed_ok(rules))
-        .select(*CANONICAL_COLUMNS)
-        .withColumn("reason", F.lit("speed"))
+    long = per_file.unpivot(["_file", "file_rows"], list(per_reason), "reason", "rejected_rows")
+    return long.where(F.col("rejected_rows") > 0).select(
+        F.col("_file").alias(file_col),
+        "reason",
+        F.col("rejected_rows").cast("bigint").alias("rejected_rows"),
+        F.col("file_rows").cast("bigint").alias("file_rows"),
+        (F.col("rejected_rows") * F.lit(100.0) / F.col("file_rows")).alias("pct_of_file"),
     )
-    return failed.unionByName(duplicates).unionByName(too_fast)

@@ -38,6 +38,15 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parq
     (_cluster(df, cols).write.format(fmt).mode("overwrite").partitionBy(*cols).save(path))
 
 
+def write_quarantine(rejected: DataFrame, path: str, partition_cols=("reason",)) -> None:
+    """Replace the quarantine table at ``path`` with rejected rows, one folder per reason.
+
+    A reason holding a large share of the rows, such as repeated copies, is
+    split over several writing tasks by the rebalance hint.
+    """
+    write_partitioned(rejected, path, list(partition_cols))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
     """Replace only the partitions present in ``df``; other partitions stay."""
     cols = list(partition_cols)

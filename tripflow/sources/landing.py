@@ -128,3 +128,60 @@ def raw_manifest(landings: DataFrame, raw: DataFrame, prefix: str = "taxi-landin
         "object_path", "file_name", "landings", "last_landed_at", "size_bytes",
         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
     )
+
+
+# Days after the end of the covered month past which a first landing counts as late.
+LATE_AFTER_DAYS = 7
+
+_DAY_MICROS = 86_400_000_000.0
+
+
+def _days_between(start: Column, end: Column) -> Column:
+    """Signed days from ``start`` to ``end``, to the microsecond."""
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(_DAY_MICROS)
+
+
+def landing_lag(landings: DataFrame, raw: DataFrame, late_after_days: float = LATE_AFTER_DAYS,
+                file_col: str = "source_file", pickup_col: str = "tpep_pickup_datetime") -> DataFrame:
+    """How long after the end of the month it covers each delivered file landed.
+
+    One row per landed file name. The covered month is the one its name gives
+    (NULL when the name gives none, as for late exports); lags are measured from
+    the first instant after that month to the first and to the latest landing,
+    and a file is late when its first landing comes more than ``late_after_days``
+    after the month ended. ``landings`` counts re-landings too. From the raw rows
+    of the file come its record count and latest pickup, and the days from that
+    pickup to the first landing, which needs no month in the name.
+
+    Landings and raw rows are both reduced to one row per file by partial
+    aggregates before the two are joined.
+    """
+    per_file = landings.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("landings"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    year, month, fallback = month_of_file(F.col("file_name"))
+    covered = F.when(~fallback, F.to_date(F.try_to_timestamp(F.concat_ws("-", year, month, F.lit("01")),
+                                                             F.lit("yyyy-MM-dd"))))
+    per_file = per_file.withColumn("covered_month", covered)
+    month_end = F.add_months(F.col("covered_month"), 1).cast("timestamp_ntz")
+    records = raw.groupBy(F.col(file_col).alias("_f")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max(pickup_col).alias("last_pickup"),
+    )
+    joined = per_file.join(records, per_file["file_name"].eqNullSafe(records["_f"]), "left")
+    first_lag = _days_between(month_end, F.col("first_landed_at"))
+    return joined.select(
+        "file_name",
+        "covered_month",
+        F.col("landings").cast("bigint").alias("landings"),
+        "first_landed_at",
+        "last_landed_at",
+        first_lag.alias("first_lag_days"),
+        _days_between(month_end, F.col("last_landed_at")).alias("last_lag_days"),
+        (first_lag > F.lit(float(late_after_days))).alias("late"),
+        F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
+        "last_pickup",
+        _days_between(F.col("last_pickup"), F.col("first_landed_at")).alias("pickup_to_landing_days"),
+    )
