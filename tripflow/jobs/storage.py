@@ -50,7 +50,11 @@ def upsert(spark: SparkSession, data_dir: str, run_date="2024-04-10") -> DataFra
     trips = read_table(spark, data_dir, "served_trips")
     january = trips.where(F.col("pickup_date").between(F.lit(parse_date("2024-01-01")), F.lit(parse_date("2024-01-31"))))
     source = _text_report_date(zone_hour_summary(january, run_date))
-    return _upsert(target, source.select(*target.columns), ZONE_HOUR_KEYS)
+    # Staged once, the small new summary serves the key check, the join and the
+    # anti-join without summarising the trips three times.
+    source_path = new_run_dir(spark, "upsert_source")
+    source.select(*target.columns).write.mode("overwrite").parquet(source_path)
+    return _upsert(target, spark.read.parquet(source_path), ZONE_HOUR_KEYS)
 
 
 def land_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +103,11 @@ def refresh_serving_summaries(spark: SparkSession, data_dir: str, run_date="2024
     current = read_table(spark, data_dir, "served_zone_hour")
     fact = enrich_trips(clean_trips(read_table(spark, data_dir, "trip_records")))
     fresh = _text_report_date(zone_hour_summary(fact, run_date))
+    # The new summary is small; staged once, it serves both its dates and its
+    # rows, so the raw records are cleaned and summarised a single time.
+    fresh_path = new_run_dir(spark, "fresh_zone_hour")
+    fresh.write.mode("overwrite").parquet(fresh_path)
+    fresh = spark.read.parquet(fresh_path)
     content = refresh_summary(current, fresh.select(*current.columns))
     cfg = serving_from_conf(spark)
     if cfg.enabled:

@@ -164,16 +164,12 @@ def zone_hour_drift(trips: DataFrame, zone_hour: DataFrame) -> DataFrame:
     a pickup date are left out.
     """
     keys = ["pickup_date", "pu_location_id", "pickup_hour"]
-    latest = zone_hour.where(F.col("pickup_date").isNotNull()).groupBy(*keys).agg(
-        F.max("report_date").alias("_latest")
-    )
-    z = zone_hour.alias("z")
-    l_ = latest.alias("l")
-    on_latest = [z[k].eqNullSafe(l_[k]) for k in keys] + [z["report_date"] == l_["_latest"]]
+    # One aggregate finds the latest stamp and its largest count together: the
+    # ordering struct compares the stamp first, then the count.
     stored = (
-        z.join(l_, on_latest)
-        .groupBy(*[F.col(f"z.{k}").alias(k) for k in keys])
-        .agg(F.max("z.trip_count").alias("stored_count"))
+        zone_hour.where(F.col("pickup_date").isNotNull() & F.col("report_date").isNotNull())
+        .groupBy(*keys)
+        .agg(F.max_by("trip_count", F.struct("report_date", "trip_count")).alias("stored_count"))
     )
     recomputed = trips.where(F.col("pickup_date").isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trip_rows")

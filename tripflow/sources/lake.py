@@ -87,24 +87,28 @@ def write_or_merge(spark: SparkSession, df: DataFrame, path: str, keys, partitio
     Keys must determine the partition (the partition columns are among the
     keys), so an updated row never leaves an old copy in another partition. Only
     partitions touched by the source are read, merged, staged and rewritten. A
-    source repeating a key raises before anything is written. Returns 'created'
+    source repeating a key raises before the table is touched. Returns 'created'
     or 'merged'.
     """
     keys, parts = list(keys), list(partition_cols)
     if not set(parts) <= set(keys):
         raise ValueError("partition columns must be part of the upsert keys")
-    assert_unique_keys(df, keys)
-    if not table_exists(spark, path):
-        write_partitioned(df, path, parts)
-        return "created"
-    touched = touched_partitions(df, parts)
-    target = spark.read.parquet(path)
-    target = target.where(_partition_filter(target, parts, touched))
-    merged = upsert(target, df.select(*target.columns), keys, check_keys=False)
     staging = f"{staging_root or path.rstrip('/') + '.staging'}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
     try:
-        overwrite_partitions(spark.read.parquet(staging), path, parts)
+        # The source is computed once: the key check, the touched partitions and
+        # the merge all read this staged copy.
+        df.write.mode("overwrite").parquet(f"{staging}/source")
+        source = spark.read.parquet(f"{staging}/source")
+        assert_unique_keys(source, keys)
+        if not table_exists(spark, path):
+            write_partitioned(source, path, parts)
+            return "created"
+        touched = touched_partitions(source, parts)
+        target = spark.read.parquet(path)
+        target = target.where(_partition_filter(target, parts, touched))
+        merged = upsert(target, source.select(*target.columns), keys, check_keys=False)
+        merged.write.mode("overwrite").parquet(f"{staging}/merged")
+        overwrite_partitions(spark.read.parquet(f"{staging}/merged"), path, parts)
     finally:
         remove_own_dir(spark, staging)
     return "merged"
