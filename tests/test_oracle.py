@@ -21,6 +21,7 @@ CASES = {
     "clean_trips": (R.clean_trips, R.CLEAN_TRIPS_SQL),
     "rejected_trips": (R.rejected, R.REJECTED_TRIPS_SQL),
     "quarantine_summary": (R.quarantine_summary, R.QUARANTINE_SUMMARY_SQL),
+    "corrected_trip_copies": (R.corrected_trip_copies, R.CORRECTED_TRIP_COPIES_SQL),
     "trip_duration": (R.trip_duration, R.TRIP_DURATION_SQL),
     "trip_speed": (R.trip_speed, R.TRIP_SPEED_SQL),
     "fare_per_mile": (R.fare_per_mile, R.FARE_PER_MILE_SQL),

@@ -210,3 +210,26 @@ def test_tables_present_fails_when_missing_or_empty(spark, scratch):
     assert report["served_trips"]["present"] and report["served_trips"]["status"] == "FAIL"
     assert report["served_zone_hour"]["status"] == "PASS"
     assert not report["served_daily"]["present"] and report["served_daily"]["row_count"] is None
+
+
+def test_corrected_copies_counts_versions_per_date(spark):
+    from fixtures import D, raw_frame, raw_row
+    from tripflow.operators.cleaning import clean_trips
+    from tripflow.quality.tables import corrected_copies
+
+    # Made-up trips: one delivered in three versions (two whole-row copies of
+    # one version), one plain trip, and one trip in two versions on the next
+    # day whose rate code is NULL in both.
+    later = {"tpep_pickup_datetime": D(2024, 1, 16, 10, 0), "tpep_dropoff_datetime": D(2024, 1, 16, 13, 0)}
+    rows = [
+        raw_row(), raw_row(), raw_row(tip_amount=6.0, total_amount=71.0), raw_row(tip_amount=7.0, total_amount=72.0),
+        raw_row(PULocationID=100),
+        raw_row(RatecodeID=None, **later), raw_row(RatecodeID=None, tip_amount=0.0, total_amount=65.0, **later),
+    ]
+    got = {r["pickup_date"]: r for r in corrected_copies(clean_trips(raw_frame(spark, rows))).collect()}
+    first, second = got[dt.date(2024, 1, 15)], got[dt.date(2024, 1, 16)]
+    assert (first["trip_rows"], first["trips"], first["corrected_trips"], first["extra_versions"]) == (4, 2, 1, 2)
+    assert (second["trip_rows"], second["trips"], second["corrected_trips"], second["extra_versions"]) == (2, 1, 1, 1)
+    assert first["status"] == "FAIL" and second["status"] == "FAIL"
+    clean = corrected_copies(clean_trips(raw_frame(spark, rows[:1] + rows[4:5]))).collect()
+    assert [(r["corrected_trips"], r["status"]) for r in clean] == [(0, "PASS")]

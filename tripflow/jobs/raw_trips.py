@@ -8,7 +8,7 @@ from tripflow.operators import cleaning as C
 from tripflow.operators.enrich import add_metrics, enrich_trips, serving_projection, stamp_processing
 from tripflow.operators.rejects import rejected_trips, rejections_by_file
 from tripflow.operators.summaries import cleaning_retention, daily_summary, load_counts, zone_hour_summary
-from tripflow.quality.tables import check_date_range, check_schema
+from tripflow.quality.tables import check_date_range, check_schema, corrected_copies
 from tripflow.schema import CANONICAL_COLUMNS
 from tripflow.session import new_run_dir
 from tripflow.sources.lake import write_quarantine
@@ -144,6 +144,11 @@ def daily_from_raw(spark: SparkSession, data_dir: str, run_date="2024-04-10") ->
     return daily_summary(_fact(spark, data_dir), run_date)
 
 
+def corrected_trip_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date, trips of the fact kept in versions that differ only in tip and total."""
+    return corrected_copies(_fact(spark, data_dir))
+
+
 def retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after cleaning and the percentage kept."""
     return cleaning_retention(_raw(spark, data_dir), _cleaned(spark, data_dir))
@@ -373,3 +378,17 @@ SELECT k.source_file, k.reason, CAST(k.rejected_rows AS BIGINT) AS rejected_rows
        CAST(t.file_rows AS BIGINT) AS file_rows, k.rejected_rows * 100.0::DOUBLE / t.file_rows AS pct_of_file
 FROM k JOIN t ON k.source_file IS NOT DISTINCT FROM t.source_file
 """
+
+_VERSION_KEY_LIST = ", ".join(c for c in CANONICAL_COLUMNS if c not in ("tip_amount", "total_amount"))
+
+CORRECTED_TRIP_COPIES_SQL = f"""
+WITH g AS (
+  SELECT CAST(pickup_datetime AS DATE) AS pickup_date, count(*) AS n
+  FROM ({ENRICH_TRIPS_SQL}) f
+  GROUP BY {_VERSION_KEY_LIST}
+)
+SELECT pickup_date, CAST(sum(n) AS BIGINT) AS trip_rows, count(*) AS trips,
+       CAST(count_if(n > 1) AS BIGINT) AS corrected_trips, CAST(sum(n - 1) AS BIGINT) AS extra_versions,
+       CASE WHEN count_if(n > 1) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM g GROUP BY pickup_date
+"""

@@ -1,4 +1,5 @@
-"""Table-level checks: schema, expected months, strict positivity, reconciliation, presence."""
+"""Table-level checks: schema, expected months, strict positivity, reconciliation, presence,
+repeated and corrected copies, and drift between summaries and trips."""
 
 from __future__ import annotations
 
@@ -8,7 +9,7 @@ from pyspark.sql import types as T
 
 from tripflow.functions.dates import month_range_of_file
 from tripflow.quality.rules import FAIL, PASS, violations
-from tripflow.schema import EXPECTED_RAW_TYPES, SERVING_TRIP_COLUMNS
+from tripflow.schema import CANONICAL_COLUMNS, EXPECTED_RAW_TYPES, SERVING_TRIP_COLUMNS
 
 
 def _status(ok) -> F.Column:
@@ -153,6 +154,32 @@ def served_duplicate_rows(trips: DataFrame, columns=None) -> DataFrame:
     )
 
 
+def corrected_copies(trips: DataFrame, varying=("tip_amount", "total_amount"), columns=CANONICAL_COLUMNS,
+                     time_col: str = "pickup_datetime") -> DataFrame:
+    """Per pickup date, trips kept in several versions that differ only in ``varying``.
+
+    A corrected re-delivery of a trip changes only its tip and total, so
+    whole-row deduplication keeps both versions and the trip is counted twice.
+    The input must hold distinct rows (as cleaned trips do); rows that agree on
+    every other column are then the versions of one trip. Per date:
+    ``trip_rows``, ``trips`` (distinct trips ignoring the varying columns),
+    ``corrected_trips`` (trips with more than one version), ``extra_versions``
+    (rows beyond one per trip) and a status that fails when any trip has several
+    versions. Versions are counted per trip with a partial aggregate, so a trip
+    delivered very many times is combined inside each task before it moves.
+    """
+    key = [c for c in columns if c in trips.columns and c not in set(varying)]
+    groups = trips.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.col("_n")
+    out = groups.groupBy(F.to_date(F.col(time_col)).alias("pickup_date")).agg(
+        F.sum(n).cast("bigint").alias("trip_rows"),
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(n > 1).alias("corrected_trips"),
+        F.sum(n - 1).cast("bigint").alias("extra_versions"),
+    )
+    return out.withColumn("status", _status(F.col("corrected_trips") == 0))
+
+
 def zone_hour_drift(trips: DataFrame, zone_hour: DataFrame) -> DataFrame:
     """Per pickup date, zone-hour groups whose stored trip count disagrees with the trips.
 
