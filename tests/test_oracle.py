@@ -36,6 +36,7 @@ CASES = {
     "run_summary": (R.summary_counts, R.RUN_SUMMARY_SQL),
     "stamp_processing": (R.processing_stamp, R.STAMP_PROCESSING_SQL),
     "check_date_range": (R.date_range, R.CHECK_DATE_RANGE_SQL),
+    "check_schema": (R.schema_report, R.CHECK_SCHEMA_SQL),
     "zone_hour_summary": (S.zone_hour_summary, S.ZONE_HOUR_SUMMARY_SQL),
     "unique_destinations": (S.unique_destinations, S.UNIQUE_DESTINATIONS_SQL),
     "airport_trip_counts": (S.airport_trip_counts, S.AIRPORT_TRIP_COUNTS_SQL),

@@ -392,3 +392,45 @@ SELECT pickup_date, CAST(sum(n) AS BIGINT) AS trip_rows, count(*) AS trips,
        CASE WHEN count_if(n > 1) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
 FROM g GROUP BY pickup_date
 """
+
+# Expected raw trip columns and their types, in source order.
+_EXPECTED_RAW = [
+    ("VendorID", "int"), ("tpep_pickup_datetime", "timestamp_ntz"), ("tpep_dropoff_datetime", "timestamp_ntz"),
+    ("passenger_count", "int"), ("trip_distance", "double"), ("RatecodeID", "double"),
+    ("store_and_fwd_flag", "string"), ("PULocationID", "int"), ("DOLocationID", "int"), ("payment_type", "int"),
+    ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"), ("tip_amount", "double"),
+    ("tolls_amount", "double"), ("improvement_surcharge", "double"), ("total_amount", "double"),
+    ("congestion_surcharge", "double"), ("Airport_fee", "double"),
+]
+
+_DUCK_CAST = {"int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR", "timestamp_ntz": "TIMESTAMP"}
+
+
+def _uncastable_sql(column: str, expected: str) -> str:
+    value = f"trunc({column})" if expected == "int" else column
+    return f"count_if({column} IS NOT NULL AND TRY_CAST({value} AS {_DUCK_CAST[expected]}) IS NULL) AS {column}"
+
+
+_EXPECTED_RAW_SQL = ", ".join(f"('{c}', '{t}')" for c, t in _EXPECTED_RAW)
+_UNCASTABLE_SQL = ",\n  ".join(_uncastable_sql(c, t) for c, t in _EXPECTED_RAW)
+
+CHECK_SCHEMA_SQL = f"""
+WITH expected(column_name, expected_type) AS (VALUES {_EXPECTED_RAW_SQL}),
+actual AS (
+  SELECT column_name,
+         CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+              WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+              WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(column_type) END AS actual_type
+  FROM (DESCRIBE trip_records)
+),
+counts AS (SELECT {_UNCASTABLE_SQL} FROM trip_records),
+u AS (UNPIVOT counts ON COLUMNS(*) INTO NAME column_name VALUE uncastable)
+SELECT coalesce(e.column_name, a.column_name) AS column_name, e.expected_type, a.actual_type,
+       CASE WHEN a.column_name IS NULL THEN 'missing' WHEN e.column_name IS NULL THEN 'extra'
+            WHEN e.expected_type = a.actual_type
+              OR (e.expected_type IN ('timestamp', 'timestamp_ntz') AND a.actual_type IN ('timestamp', 'timestamp_ntz'))
+            THEN 'ok' ELSE 'mistyped' END AS issue,
+       CAST(coalesce(u.uncastable, 0) AS BIGINT) AS uncastable
+FROM expected e FULL OUTER JOIN actual a ON lower(e.column_name) = lower(a.column_name)
+LEFT JOIN u ON e.column_name IS NOT NULL AND a.column_name IS NOT NULL AND lower(u.column_name) = lower(e.column_name)
+"""
