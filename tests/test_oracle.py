@@ -41,6 +41,7 @@ CASES = {
     "unique_destinations": (S.unique_destinations, S.UNIQUE_DESTINATIONS_SQL),
     "airport_trip_counts": (S.airport_trip_counts, S.AIRPORT_TRIP_COUNTS_SQL),
     "table_extent": (S.table_extent, S.TABLE_EXTENT_SQL),
+    "load_lag": (S.load_lag, S.LOAD_LAG_SQL),
     "filter_speed": (S.filter_speed, S.FILTER_SPEED_SQL),
     "scope_to_date": (S.scope_to_date, S.SCOPE_TO_DATE_SQL),
     "read_serving": (S.read_serving, S.READ_SERVING_SQL),

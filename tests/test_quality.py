@@ -233,3 +233,19 @@ def test_corrected_copies_counts_versions_per_date(spark):
     assert first["status"] == "FAIL" and second["status"] == "FAIL"
     clean = corrected_copies(clean_trips(raw_frame(spark, rows[:1] + rows[4:5]))).collect()
     assert [(r["corrected_trips"], r["status"]) for r in clean] == [(0, "PASS")]
+
+
+def test_load_lag_per_processing_date(spark):
+    from tripflow.operators.summaries import load_lag
+
+    d = dt.date
+    # Made-up loads: a monthly batch with one row from the month before and one
+    # without a pickup date, and a batch loaded the day after its month ended.
+    rows = [(d(2024, 2, 1), d(2024, 1, 31)), (d(2024, 2, 1), d(2024, 1, 5)), (d(2024, 2, 1), d(2023, 12, 20)),
+            (d(2024, 2, 1), None), (d(2024, 1, 1), d(2023, 12, 31))]
+    trips = spark.createDataFrame(rows, "processing_date date, pickup_date date")
+    got = {r["processing_date"]: r for r in load_lag(trips).collect()}
+    feb, jan = got[d(2024, 2, 1)], got[d(2024, 1, 1)]
+    assert (feb["trip_rows"], feb["earliest_pickup_date"], feb["latest_pickup_date"]) == (4, d(2023, 12, 20), d(2024, 1, 31))
+    assert (feb["max_days_after_month_end"], feb["late_rows"]) == (32, 1)
+    assert (jan["trip_rows"], jan["max_days_after_month_end"], jan["late_rows"]) == (1, 1, 0)

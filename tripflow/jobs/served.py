@@ -52,6 +52,11 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.load_history(_t(spark, data_dir))
 
 
+def load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load of the serving trips table, how long after their pickup month its rows came."""
+    return S.load_lag(_t(spark, data_dir))
+
+
 def filter_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _filter_speed(_t(spark, data_dir))
 
@@ -234,6 +239,13 @@ LOAD_HISTORY_SQL = """
 SELECT processing_date, count(*) AS trip_rows FROM served_trips GROUP BY processing_date
 ORDER BY processing_date DESC
 """
+LOAD_LAG_SQL = """
+SELECT processing_date, count(*) AS trip_rows, min(pickup_date) AS earliest_pickup_date,
+       max(pickup_date) AS latest_pickup_date,
+       max(date_diff('day', last_day(pickup_date), processing_date)) AS max_days_after_month_end,
+       CAST(count_if(date_diff('day', last_day(pickup_date), processing_date) > 7) AS BIGINT) AS late_rows
+FROM served_trips GROUP BY processing_date
+"""
 FILTER_SPEED_SQL = "SELECT * FROM served_trips WHERE speed_mph IS NULL OR speed_mph <= 200"
 SCOPE_TO_DATE_SQL = f"SELECT * FROM served_trips WHERE {_day_sql('2024-01-15')}"
 READ_SERVING_SQL = "SELECT * FROM served_trips WHERE pickup_date = DATE '2024-01-15'"

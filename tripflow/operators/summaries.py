@@ -114,6 +114,31 @@ def load_history(trips: DataFrame) -> DataFrame:
     )
 
 
+# Days after the end of its pickup month past which a loaded row counts as late.
+LATE_LOAD_AFTER_DAYS = 7
+
+
+def load_lag(trips: DataFrame, late_after_days: int = LATE_LOAD_AFTER_DAYS) -> DataFrame:
+    """Per processing date, how long after the end of their pickup month rows were loaded.
+
+    Trips arrive in monthly batches, so a row's lag is the number of days from
+    the last day of its pickup month to its processing date. Per load: rows,
+    the pickup-date span, the largest lag and the rows loaded more than
+    ``late_after_days`` after their month ended (re-runs and stray old pickups
+    show up there). Rows without a pickup date count only in ``trip_rows``. One
+    partial aggregate keyed by the load date, so a load holding most of the rows
+    is combined inside each task.
+    """
+    lag = F.datediff(F.col("processing_date"), F.last_day(F.col("pickup_date")))
+    return trips.groupBy("processing_date").agg(
+        F.count(F.lit(1)).alias("trip_rows"),
+        F.min("pickup_date").alias("earliest_pickup_date"),
+        F.max("pickup_date").alias("latest_pickup_date"),
+        F.max(lag).alias("max_days_after_month_end"),
+        F.count_if(lag > F.lit(late_after_days)).alias("late_rows"),
+    )
+
+
 def _row_count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
