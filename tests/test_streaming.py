@@ -37,3 +37,24 @@ def test_summary_stream_counts_repeats_once(spark, scratch):
     S.maintain_zone_hour_summary(spark, landing, lake, ckpt, "2024-04-10")
     (row,) = S.read_zone_hour(spark, lake).where(F.col("pickup_hour") == 10).collect()
     assert row["trip_count"] == 2
+
+
+def test_summary_stream_in_many_batches_equals_one_load(spark, scratch):
+    from oracle import normalize_rows
+    from tripflow.plans.load import LakeLayout, load_batch
+
+    files = [f"cab_trips_2024-01_{i}.parquet" for i in range(3)]
+    rows = [raw_row(source_file=f, tpep_pickup_datetime=D(2024, 1, 15, 10, i), tpep_dropoff_datetime=D(2024, 1, 15, 12))
+            for i, f in enumerate(files)]
+    rows.append(raw_row(source_file=files[2], tpep_pickup_datetime=D(2024, 1, 15, 10, 0),
+                        tpep_dropoff_datetime=D(2024, 1, 15, 12)))  # repeats a trip of the first file
+    raw = raw_frame(spark, rows)
+    landing, lake, ckpt, whole = (f"{scratch}/{n}" for n in ("landing", "lake", "ckpt", "whole"))
+    land_raw(raw, landing)
+    S.maintain_zone_hour_summary(spark, landing, lake, ckpt, "2024-04-10", max_files=1)
+    load_batch(spark, raw, whole, "2024-04-10")
+    streamed = S.read_zone_hour(spark, lake)
+    expected = spark.read.parquet(LakeLayout(whole).zone_hour).select(*streamed.columns)
+    assert normalize_rows(streamed.collect()) == normalize_rows(expected.collect())
+    (row,) = streamed.collect()
+    assert row["trip_count"] == 3

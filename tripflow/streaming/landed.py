@@ -28,7 +28,10 @@ from tripflow.session import path_exists
 from tripflow.sources.landing import LANDING_PREFIX
 
 # Files read per micro-batch; bounds the size of one batch on a large backlog.
-MAX_FILES_PER_TRIGGER = 4
+# Each batch of the summary stream recomputes the summaries of every pickup date
+# it touches, so batches should be large: with monthly files of tens of MB, 256
+# files make batches of several GB and keep recomputation per file small.
+MAX_FILES_PER_TRIGGER = 256
 
 
 def landing_stream_schema() -> T.StructType:
