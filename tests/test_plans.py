@@ -58,3 +58,34 @@ def test_no_python_udf(spark, name):
     job, _ = CASES[name]
     p = plan(job(spark, data_dir("sf0.001")))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p and "PythonUDF" not in p
+
+
+# Jobs that read a table twice, and why: raw row counts read only file metadata;
+# the approximate fences need one pass for the fences and one to count against
+# them; the suite's duplicate rule needs its own shuffle on five keys; the upsert
+# reads both sides twice (left outer join plus anti-join) so a hot target key can
+# be split by adaptive execution.
+SECOND_READ = {
+    "cleaning_retention": {"trip_records": 2},
+    "run_summary": {"trip_records": 2},
+    "fare_outlier_fences_approx": {"served_trips": 2},
+    "quality_report": {"served_trips": 2},
+    "quality_report_all_dates": {"served_trips": 2},
+    "upsert": {"served_trips": 2, "served_zone_hour": 2},
+}
+TABLES = ("trip_records", "landed_objects", "served_trips", "served_zone_hour", "served_daily")
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_each_table_is_read_once(spark, name):
+    job, _ = CASES[name]
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # Without adaptive execution, shared exchanges appear as reused in the plan.
+        p = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    allowed = SECOND_READ.get(name, {})
+    for table in TABLES:
+        assert p.count(f"/{table}.parquet]") <= allowed.get(table, 1), table
