@@ -66,6 +66,21 @@ def test_landing_twice_stores_same_records(spark, scratch):
     assert got == {"cab_trips_2024-01_000-00.parquet": ("2024", "01", False, 2), "test.parquet": ("2024", "01", True, 1)}
 
 
+def test_landing_keeps_folder_values_as_written(spark, scratch):
+    names = ["cab_trips_2024-1_a.parquet", "cab_trips_2024-001_b.parquet", "cab_trips_ab-cd_c.parquet", "123"]
+    raw = raw_frame(spark, [raw_row(source_file=n) for n in names])
+    L.land_raw(raw, scratch)
+    got = {r["source_file"]: (r["landing_year"], r["landing_month"], r["landing_day"], r["fallback"])
+           for r in L.landed_files(spark, scratch).collect()}
+    assert got == {
+        "cab_trips_2024-1_a.parquet": ("2024", "1", "01", False),
+        "cab_trips_2024-001_b.parquet": ("2024", "001", "01", False),
+        "cab_trips_ab-cd_c.parquet": ("ab", "cd", "01", False),
+        "123": ("2024", "01", "01", True),
+    }
+    assert {r["records"] for r in L.landed_files(spark, scratch).collect()} == {1}
+
+
 def test_manifest_requires_files(spark):
     landings = read_table(spark, data_dir("odd"), "landed_objects")
     raw = read_table(spark, data_dir("odd"), "trip_records")

@@ -11,15 +11,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.config import parse_date
 from tripflow.functions.dates import month_of_file
+from tripflow.schema import RAW_SCHEMA
 from tripflow.sources.lake import overwrite_partitions
 
 LANDING_PREFIX = "taxi-landing"
 LANDING_PARTITIONS = ["landing_year", "landing_month", "landing_day", "source_file"]
 
 
+def landed_schema() -> T.StructType:
+    """Columns of landed files: the raw columns, the fallback flag and the folder values.
+
+    Folder values are read as text exactly as written, so a month folder ``1`` or
+    ``001`` is not turned into a number and padded.
+    """
+    fields = [f for f in RAW_SCHEMA.fields if f.name != "source_file"]
+    fields += [T.StructField("fallback", T.BooleanType())]
+    fields += [T.StructField(c, T.StringType()) for c in LANDING_PARTITIONS]
+    return T.StructType(fields)
+
+
 def landing_columns(file_col: str = "source_file", prefix: str = LANDING_PREFIX) -> dict[str, Column]:
     year, month, fallback = month_of_file(F.col(file_col))
     day = F.lit("01")
@@ -48,18 +62,11 @@ def land_raw(raw: DataFrame, root: str, file_col: str = "source_file") -> None:
 
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed file: landing folders, logical path, fallback flag and records."""
-    landed = spark.read.parquet(root)
+    landed = spark.read.schema(landed_schema()).parquet(root)
     return (
         landed.groupBy(*LANDING_PARTITIONS)
         .agg(F.count(F.lit(1)).alias("records"), F.bool_or("fallback").alias("fallback"))
-        .select(
-            "source_file",
-            F.col("landing_year").cast("string").alias("landing_year"),
-            F.lpad(F.col("landing_month").cast("string"), 2, "0").alias("landing_month"),
-            F.lpad(F.col("landing_day").cast("string"), 2, "0").alias("landing_day"),
-            "fallback",
-            "records",
-        )
+        .select("source_file", "landing_year", "landing_month", "landing_day", "fallback", "records")
     )
 
 

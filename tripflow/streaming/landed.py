@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tripflow.plans.load import LakeLayout, load_batch, read_trips
 from tripflow.schema import RAW_SCHEMA, ZONE_HOUR_COLUMNS
 from tripflow.session import path_exists
-from tripflow.sources.landing import LANDING_PREFIX
+from tripflow.sources.landing import LANDING_PREFIX, landed_schema
 
 # Files read per micro-batch; bounds the size of one batch on a large backlog.
 # Each batch of the summary stream recomputes the summaries of every pickup date
@@ -34,18 +34,10 @@ from tripflow.sources.landing import LANDING_PREFIX
 MAX_FILES_PER_TRIGGER = 256
 
 
-def landing_stream_schema() -> T.StructType:
-    """Raw columns stored in landed files plus the landing folder columns."""
-    fields = [f for f in RAW_SCHEMA.fields if f.name != "source_file"]
-    fields += [T.StructField("fallback", T.BooleanType())]
-    fields += [T.StructField(c, T.StringType()) for c in ("landing_year", "landing_month", "landing_day", "source_file")]
-    return T.StructType(fields)
-
-
 def read_landed_stream(spark: SparkSession, landing_root: str, max_files: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Landed raw rows as a stream, with their logical landing path."""
     stream = (
-        spark.readStream.schema(landing_stream_schema())
+        spark.readStream.schema(landed_schema())
         .option("maxFilesPerTrigger", max_files)
         .option("ignoreMissingFiles", "true")
         .parquet(landing_root)
