@@ -249,3 +249,18 @@ def test_load_lag_per_processing_date(spark):
     assert (feb["trip_rows"], feb["earliest_pickup_date"], feb["latest_pickup_date"]) == (4, d(2023, 12, 20), d(2024, 1, 31))
     assert (feb["max_days_after_month_end"], feb["late_rows"]) == (32, 1)
     assert (jan["trip_rows"], jan["max_days_after_month_end"], jan["late_rows"]) == (1, 1, 0)
+
+
+def test_date_range_reads_month_numbers(spark):
+    from fixtures import D, raw_frame, raw_row
+
+    rows = [raw_row(source_file="cab_trips_2024-2_x.parquet", tpep_pickup_datetime=D(2024, 2, 10)),
+            raw_row(source_file="cab_trips_2024-13_y.parquet", tpep_pickup_datetime=D(2024, 2, 10)),
+            raw_row(source_file="cab_trips_2024-12_z.parquet", tpep_pickup_datetime=D(2025, 1, 1))]
+    got = {r["source_file"]: (r["range_start"], r["range_end"], r["observed"])
+           for r in check_date_range(raw_frame(spark, rows)).collect()}
+    assert got == {
+        "cab_trips_2024-2_x.parquet": (D(2024, 2, 1), D(2024, 3, 1), 0),
+        "cab_trips_2024-13_y.parquet": (D(2024, 1, 1), D(2024, 2, 1), 1),  # no such month: January 2024
+        "cab_trips_2024-12_z.parquet": (D(2024, 12, 1), D(2025, 1, 1), 1),
+    }

@@ -55,9 +55,22 @@ def month_of_file(file_name: str | Column, default_year: str = "2024", default_m
     return year, month, ~ok
 
 
+def named_month(file_name: str | Column) -> Column:
+    """First day of the month a file's name gives, or NULL when it gives none.
+
+    Year and month are read as whole numbers, so ``2024-2`` and ``2024-02`` both
+    name February; a month outside 1 to 12 or a year outside 1 to 9999 gives NULL.
+    """
+    year, month, fallback = month_of_file(file_name)
+    y, m = year.try_cast("int"), month.try_cast("int")
+    ok = ~fallback & y.between(1, 9999) & m.between(1, 12)
+    return F.when(ok, F.make_date(y, m, F.lit(1)))
+
+
 def month_range_of_file(file_name: str | Column) -> tuple[Column, Column]:
-    """First instant of the month named by the file, and of the month after it."""
-    year, month, _ = month_of_file(file_name)
-    parsed = F.try_to_timestamp(F.concat_ws("-", year, month, F.lit("01")), F.lit("yyyy-MM-dd"))
-    start = F.coalesce(F.to_date(parsed), F.lit(dt.date(2024, 1, 1)))
+    """First instant of the month named by the file, and of the month after it.
+
+    Files whose name gives no valid month are taken to cover January 2024.
+    """
+    start = F.coalesce(named_month(file_name), F.lit(dt.date(2024, 1, 1)))
     return start.cast("timestamp_ntz"), F.add_months(start, 1).cast("timestamp_ntz")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.config import parse_date
-from tripflow.functions.dates import month_of_file
+from tripflow.functions.dates import month_of_file, named_month
 from tripflow.schema import RAW_SCHEMA
 from tripflow.sources.lake import overwrite_partitions
 
@@ -168,10 +168,7 @@ def landing_lag(landings: DataFrame, raw: DataFrame, late_after_days: float = LA
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    year, month, fallback = month_of_file(F.col("file_name"))
-    covered = F.when(~fallback, F.to_date(F.try_to_timestamp(F.concat_ws("-", year, month, F.lit("01")),
-                                                             F.lit("yyyy-MM-dd"))))
-    per_file = per_file.withColumn("covered_month", covered)
+    per_file = per_file.withColumn("covered_month", named_month(F.col("file_name")))
     month_end = F.add_months(F.col("covered_month"), 1).cast("timestamp_ntz")
     records = raw.groupBy(F.col(file_col).alias("_f")).agg(
         F.count(F.lit(1)).alias("records"),
