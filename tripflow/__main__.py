@@ -3,6 +3,7 @@
     python -m tripflow load --raw RAW_PATH --lake LAKE_ROOT --run-date 2024-02-01
     python -m tripflow validate --lake LAKE_ROOT --run-date 2024-01-15
     python -m tripflow quality --lake LAKE_ROOT --run-date 2024-01-15
+    python -m tripflow quarantine --raw RAW_PATH --out QUARANTINE_PATH
 
 On a cluster, ship the package with ``--py-files`` and submit this file with
 ``spark-submit`` and the same arguments.
@@ -10,6 +11,8 @@ On a cluster, ship the package with ``--py-files`` and submit this file with
 Serving tables are loaded when ``spark.tripflow.serving.url`` (and ``.user``,
 ``.password``, ``.driver``) are set on the session, e.g. with ``--conf``.
 ``validate`` and ``quality`` exit with status 1 when any check fails.
+``quarantine`` replaces the table at ``--out`` with the rows cleaning removes
+(one folder per reason) and prints the rejected rows per delivered file and reason.
 """
 
 from __future__ import annotations
@@ -22,9 +25,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.config import QualityRules
+from tripflow.operators.rejects import rejected_trips, rejections_by_file
 from tripflow.plans.load import LakeLayout, load_batch, read_trips
 from tripflow.quality.gate import gate_report
 from tripflow.quality.suite import quality_report
+from tripflow.sources.lake import write_quarantine
 from tripflow.sources.landing import land_raw
 from tripflow.sources.raw import read_raw
 from tripflow.sources.serving_conf import serving_from_conf
@@ -56,6 +61,9 @@ def main(argv=None) -> int:
         q.add_argument("--run-date", required=True)
         q.add_argument("--end-date")
         q.add_argument("--min-rows", type=int, default=QualityRules().min_rows)
+    p = sub.add_parser("quarantine", help="store the raw rows cleaning removes, with their reasons")
+    p.add_argument("--raw", required=True)
+    p.add_argument("--out", required=True)
     p = sub.add_parser("land", help="file delivered raw files under landing folders")
     p.add_argument("--raw", required=True)
     p.add_argument("--landing", required=True)
@@ -78,6 +86,13 @@ def main(argv=None) -> int:
             report = gate_report(spark, trips, zone_hour, daily, args.run_date, end, rules)
             return _report(report.where(F.col("check") != "all"))
         return _report(quality_report(spark, trips, zone_hour, daily, args.run_date, end, rules))
+    if args.command == "quarantine":
+        raw = read_raw(spark, args.raw)
+        write_quarantine(rejected_trips(raw), args.out)
+        # One row per delivered file and reason: a small report.
+        for r in rejections_by_file(raw).orderBy("source_file", "reason").collect():
+            print(json.dumps(r.asDict()))
+        return 0
     if args.command == "land":
         land_raw(read_raw(spark, args.raw), args.landing)
         return 0
