@@ -79,6 +79,7 @@ CASES = {
     "rule_violation_rows": (S.rule_violation_rows, S.RULE_VIOLATION_ROWS_SQL),
     "served_duplicate_rows": (S.served_duplicate_rows, S.SERVED_DUPLICATE_ROWS_SQL),
     "zone_hour_drift": (S.zone_hour_drift, S.ZONE_HOUR_DRIFT_SQL),
+    "stale_summaries": (S.stale_summaries, S.STALE_SUMMARIES_SQL),
     "write_partitioned": (W.write_partitioned, W.WRITE_PARTITIONED_SQL),
     "write_processed": (W.write_processed, W.WRITE_PROCESSED_SQL),
     "upsert": (W.upsert, W.UPSERT_SQL),

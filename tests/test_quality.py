@@ -264,3 +264,26 @@ def test_date_range_reads_month_numbers(spark):
         "cab_trips_2024-13_y.parquet": (D(2024, 1, 1), D(2024, 2, 1), 1),  # no such month: January 2024
         "cab_trips_2024-12_z.parquet": (D(2024, 12, 1), D(2025, 1, 1), 1),
     }
+
+
+def test_stale_summaries_count_rows_loaded_after_the_last_run(spark):
+    from tripflow.quality.tables import stale_summaries
+
+    d = dt.date
+    # Made-up loads: 2024-01-10 was summarised on 2024-02-01, then two rows came
+    # on 2024-02-20; 2024-01-11 has no summary rows; 2024-01-12 is up to date.
+    trips = spark.createDataFrame(
+        [(d(2024, 1, 10), d(2024, 2, 1))] * 3 + [(d(2024, 1, 10), d(2024, 2, 20))] * 2
+        + [(d(2024, 1, 11), d(2024, 2, 1)), (d(2024, 1, 12), d(2024, 2, 1)), (None, d(2024, 2, 1))],
+        "pickup_date date, processing_date date")
+    zone_hour = spark.createDataFrame([(d(2024, 1, 10), "2024-02-01"), (d(2024, 1, 12), "2024-02-01")],
+                                      "pickup_date date, report_date string")
+    daily = spark.createDataFrame([(d(2024, 1, 10), d(2024, 2, 25)), (d(2024, 1, 12), d(2024, 2, 1))],
+                                  "pickup_date date, metric_date date")
+    got = {r["pickup_date"]: r for r in stale_summaries(trips, zone_hour, daily).collect()}
+    assert set(got) == {d(2024, 1, 10), d(2024, 1, 11), d(2024, 1, 12)}
+    a, b, c = got[d(2024, 1, 10)], got[d(2024, 1, 11)], got[d(2024, 1, 12)]
+    assert (a["trip_rows"], a["latest_trip_load"], a["rows_after_zone_hour"], a["rows_after_daily"]) == (5, d(2024, 2, 20), 2, 0)
+    assert (b["zone_hour_stamp"], b["rows_after_zone_hour"], b["rows_after_daily"], b["status"]) == (None, 1, 1, "FAIL")
+    assert (c["rows_after_zone_hour"], c["rows_after_daily"], c["status"]) == (0, 0, "PASS")
+    assert a["status"] == "FAIL"

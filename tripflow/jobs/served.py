@@ -14,6 +14,7 @@ from tripflow.quality import gate as G
 from tripflow.quality import suite as Q
 from tripflow.quality.tables import check_strict_positive as _strict, dq_reconcile_totals as _reconcile, dq_tables_present as _present
 from tripflow.quality.tables import served_duplicate_rows as _duplicate_rows, zone_hour_drift as _drift
+from tripflow.quality.tables import stale_summaries as _stale
 from tripflow.sources.raw import read_table
 
 TRIPS, ZONE_HOUR, DAILY = "served_trips", "served_zone_hour", "served_daily"
@@ -106,6 +107,11 @@ def zone_hour_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drift(_t(spark, data_dir), _t(spark, data_dir, ZONE_HOUR))
 
 
+def stale_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date, serving trips loaded after the latest zone-hour and daily runs of that date."""
+    return _stale(_t(spark, data_dir), _t(spark, data_dir, ZONE_HOUR), _t(spark, data_dir, DAILY))
+
+
 # Gate checks (scoped by the stored pickup date).
 
 _GATE_COLS = ["check", "run_date", "observed", "status", "threshold"]
@@ -514,3 +520,26 @@ SELECT pickup_date, count(stored_count) AS stored_groups, count(trip_rows) AS re
             THEN 'PASS' ELSE 'FAIL' END AS status
 FROM both_ GROUP BY pickup_date
 """
+
+STALE_SUMMARIES_SQL = """
+WITH l AS (
+  SELECT pickup_date, processing_date, count(*) AS n FROM served_trips WHERE pickup_date IS NOT NULL GROUP BY ALL
+), z AS (
+  SELECT pickup_date, max(CAST(try_strptime(report_date, '%Y-%m-%d') AS DATE)) AS zs
+  FROM served_zone_hour WHERE pickup_date IS NOT NULL GROUP BY ALL
+), d AS (
+  SELECT pickup_date, max(CAST(try_strptime(metric_date, '%Y-%m-%d') AS DATE)) AS ds
+  FROM served_daily WHERE pickup_date IS NOT NULL GROUP BY ALL
+), j AS (
+  SELECT l.pickup_date, l.processing_date, l.n, z.zs, d.ds
+  FROM l LEFT JOIN z ON l.pickup_date = z.pickup_date LEFT JOIN d ON l.pickup_date = d.pickup_date
+)
+SELECT pickup_date, CAST(sum(n) AS BIGINT) AS trip_rows, max(processing_date) AS latest_trip_load,
+       max(zs) AS zone_hour_stamp, max(ds) AS daily_stamp,
+       CAST(sum(CASE WHEN zs IS NULL OR processing_date > zs THEN n ELSE 0 END) AS BIGINT) AS rows_after_zone_hour,
+       CAST(sum(CASE WHEN ds IS NULL OR processing_date > ds THEN n ELSE 0 END) AS BIGINT) AS rows_after_daily,
+       CASE WHEN sum(CASE WHEN zs IS NULL OR processing_date > zs THEN n ELSE 0 END) = 0
+             AND sum(CASE WHEN ds IS NULL OR processing_date > ds THEN n ELSE 0 END) = 0
+            THEN 'PASS' ELSE 'FAIL' END AS status
+FROM j GROUP BY pickup_date
+"""

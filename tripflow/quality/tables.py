@@ -180,6 +180,56 @@ def corrected_copies(trips: DataFrame, varying=("tip_amount", "total_amount"), c
     return out.withColumn("status", _status(F.col("corrected_trips") == 0))
 
 
+def _stamp_date(df: DataFrame, column: str) -> F.Column:
+    """A run stamp as a date; serving tables keep it as YYYY-MM-DD text."""
+    c = F.col(column)
+    if dict(df.dtypes).get(column) == "string":
+        return F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
+    return c.cast("date")
+
+
+def stale_summaries(trips: DataFrame, zone_hour: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per pickup date, stored trip rows loaded after the latest summary run of that date.
+
+    A summary describes the trips stored when it ran; rows loaded later (late
+    deliveries, reruns) are not in it until it is recomputed. For each pickup
+    date with stored trips: ``trip_rows``, ``latest_trip_load`` (largest
+    processing date), the latest zone-hour and daily run stamps, the rows loaded
+    after each (all rows when the date has no summary row) and a status that
+    fails when either count is not zero. Trips are first counted per pickup and
+    processing date with a partial aggregate, so only that small table meets the
+    per-date stamps.
+    """
+    loads = (
+        trips.where(F.col("pickup_date").isNotNull())
+        .groupBy("pickup_date", "processing_date")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    zh = zone_hour.where(F.col("pickup_date").isNotNull()).groupBy("pickup_date").agg(
+        F.max(_stamp_date(zone_hour, "report_date")).alias("zone_hour_stamp")
+    )
+    dl = daily.where(F.col("pickup_date").isNotNull()).groupBy("pickup_date").agg(
+        F.max(_stamp_date(daily, "metric_date")).alias("daily_stamp")
+    )
+    joined = loads.join(zh, "pickup_date", "left").join(dl, "pickup_date", "left")
+    n, load = F.col("_n"), F.col("processing_date")
+
+    def loaded_after(stamp: str) -> F.Column:
+        late = F.col(stamp).isNull() | (load > F.col(stamp))
+        return F.sum(F.when(late, n).otherwise(F.lit(0))).cast("bigint")
+
+    out = joined.groupBy("pickup_date").agg(
+        F.sum(n).cast("bigint").alias("trip_rows"),
+        F.max(load).alias("latest_trip_load"),
+        F.max("zone_hour_stamp").alias("zone_hour_stamp"),
+        F.max("daily_stamp").alias("daily_stamp"),
+        loaded_after("zone_hour_stamp").alias("rows_after_zone_hour"),
+        loaded_after("daily_stamp").alias("rows_after_daily"),
+    )
+    ok = (F.col("rows_after_zone_hour") == 0) & (F.col("rows_after_daily") == 0)
+    return out.withColumn("status", _status(ok))
+
+
 def zone_hour_drift(trips: DataFrame, zone_hour: DataFrame) -> DataFrame:
     """Per pickup date, zone-hour groups whose stored trip count disagrees with the trips.
 
