@@ -80,6 +80,7 @@ CASES = {
     "served_duplicate_rows": (S.served_duplicate_rows, S.SERVED_DUPLICATE_ROWS_SQL),
     "zone_hour_drift": (S.zone_hour_drift, S.ZONE_HOUR_DRIFT_SQL),
     "stale_summaries": (S.stale_summaries, S.STALE_SUMMARIES_SQL),
+    "summary_agreement": (S.summary_agreement, S.SUMMARY_AGREEMENT_SQL),
     "write_partitioned": (W.write_partitioned, W.WRITE_PARTITIONED_SQL),
     "write_processed": (W.write_processed, W.WRITE_PROCESSED_SQL),
     "upsert": (W.upsert, W.UPSERT_SQL),

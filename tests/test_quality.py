@@ -287,3 +287,23 @@ def test_stale_summaries_count_rows_loaded_after_the_last_run(spark):
     assert (b["zone_hour_stamp"], b["rows_after_zone_hour"], b["rows_after_daily"], b["status"]) == (None, 1, 1, "FAIL")
     assert (c["rows_after_zone_hour"], c["rows_after_daily"], c["status"]) == (0, 0, "PASS")
     assert a["status"] == "FAIL"
+
+
+def test_summary_agreement_uses_latest_runs(spark):
+    from tripflow.quality.tables import summary_agreement
+
+    d = dt.date
+    # Made-up summaries: 2024-01-10 was summarised twice (the later run counts);
+    # its daily row of the later run is stored twice; 2024-01-11 is only daily.
+    zone_hour = spark.createDataFrame([
+        (d(2024, 1, 10), 161, 8, 5, "2024-02-01"), (d(2024, 1, 10), 161, 8, 6, "2024-02-03"),
+        (d(2024, 1, 10), 4, 9, 4, "2024-02-03"),
+    ], "pickup_date date, pu_location_id int, pickup_hour int, trip_count bigint, report_date string")
+    daily = spark.createDataFrame([
+        (d(2024, 1, 10), 9, "2024-02-01"), (d(2024, 1, 10), 5, "2024-02-03"), (d(2024, 1, 10), 5, "2024-02-03"),
+        (d(2024, 1, 11), 3, "2024-02-03"),
+    ], "pickup_date date, total_trips bigint, metric_date string")
+    got = {r["pickup_date"]: r for r in summary_agreement(zone_hour, daily).collect()}
+    a, b = got[d(2024, 1, 10)], got[d(2024, 1, 11)]
+    assert (a["zone_hour_groups"], a["zone_hour_trips"], a["daily_trips"], a["difference"], a["status"]) == (2, 10, 10, 0, "PASS")
+    assert (b["zone_hour_groups"], b["zone_hour_trips"], b["daily_trips"], b["difference"], b["status"]) == (0, 0, 3, 3, "FAIL")

@@ -14,7 +14,7 @@ from tripflow.quality import gate as G
 from tripflow.quality import suite as Q
 from tripflow.quality.tables import check_strict_positive as _strict, dq_reconcile_totals as _reconcile, dq_tables_present as _present
 from tripflow.quality.tables import served_duplicate_rows as _duplicate_rows, zone_hour_drift as _drift
-from tripflow.quality.tables import stale_summaries as _stale
+from tripflow.quality.tables import stale_summaries as _stale, summary_agreement as _agreement
 from tripflow.sources.raw import read_table
 
 TRIPS, ZONE_HOUR, DAILY = "served_trips", "served_zone_hour", "served_daily"
@@ -112,6 +112,11 @@ def stale_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stale(_t(spark, data_dir), _t(spark, data_dir, ZONE_HOUR), _t(spark, data_dir, DAILY))
 
 
+def summary_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date, the serving daily total against the sum of its latest zone-hour counts."""
+    return _agreement(_t(spark, data_dir, ZONE_HOUR), _t(spark, data_dir, DAILY))
+
+
 # Gate checks (scoped by the stored pickup date).
 
 _GATE_COLS = ["check", "run_date", "observed", "status", "threshold"]
@@ -543,3 +548,31 @@ SELECT pickup_date, CAST(sum(n) AS BIGINT) AS trip_rows, max(processing_date) AS
             THEN 'PASS' ELSE 'FAIL' END AS status
 FROM j GROUP BY pickup_date
 """
+
+SUMMARY_AGREEMENT_SQL = """
+WITH g AS (
+  SELECT pickup_date, pu_location_id, pickup_hour, max(report_date) AS m FROM served_zone_hour
+  WHERE pickup_date IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL
+), s AS (
+  SELECT z.pickup_date, z.pu_location_id, z.pickup_hour, max(z.trip_count) AS c
+  FROM served_zone_hour z JOIN g
+    ON z.pickup_date = g.pickup_date AND z.pu_location_id IS NOT DISTINCT FROM g.pu_location_id
+   AND z.pickup_hour IS NOT DISTINCT FROM g.pickup_hour AND z.report_date = g.m
+  GROUP BY ALL
+), zh AS (
+  SELECT pickup_date, count(*) AS n_groups, sum(c) AS trips FROM s GROUP BY ALL
+), dm AS (
+  SELECT pickup_date, max(metric_date) AS m FROM served_daily
+  WHERE pickup_date IS NOT NULL AND metric_date IS NOT NULL GROUP BY ALL
+), dl AS (
+  SELECT d.pickup_date, sum(d.total_trips) AS trips
+  FROM served_daily d JOIN dm ON d.pickup_date = dm.pickup_date AND d.metric_date = dm.m GROUP BY ALL
+)
+SELECT coalesce(zh.pickup_date, dl.pickup_date) AS pickup_date,
+       CAST(coalesce(zh.n_groups, 0) AS BIGINT) AS zone_hour_groups,
+       CAST(coalesce(zh.trips, 0) AS BIGINT) AS zone_hour_trips,
+       CAST(coalesce(dl.trips, 0) AS BIGINT) AS daily_trips,
+       CAST(coalesce(dl.trips, 0) - coalesce(zh.trips, 0) AS BIGINT) AS difference,
+       CASE WHEN coalesce(dl.trips, 0) = coalesce(zh.trips, 0) THEN 'PASS' ELSE 'FAIL' END AS status
+FROM zh FULL OUTER JOIN dl ON zh.pickup_date = dl.pickup_date
+"""

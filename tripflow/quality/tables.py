@@ -230,6 +230,46 @@ def stale_summaries(trips: DataFrame, zone_hour: DataFrame, daily: DataFrame) ->
     return out.withColumn("status", _status(ok))
 
 
+def summary_agreement(zone_hour: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per pickup date, the daily table's trips against the sum of the zone-hour trip counts.
+
+    Both summaries are read at their latest run: per zone-hour group the rows of
+    its greatest ``report_date`` (largest count among them), per date the daily
+    rows of its greatest ``metric_date`` (their totals added). Every date found in
+    either table gets a row; a side without rows counts 0. ``difference`` is
+    daily minus zone-hour trips and the status fails unless it is 0. Each side is
+    reduced with partial aggregates before the per-date join.
+    """
+    keys = ["pickup_date", "pu_location_id", "pickup_hour"]
+    groups = (
+        zone_hour.where(F.col("pickup_date").isNotNull() & F.col("report_date").isNotNull())
+        .groupBy(*keys)
+        .agg(F.max_by("trip_count", F.struct("report_date", "trip_count")).alias("_count"))
+    )
+    zh = groups.groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("zone_hour_groups"), F.sum("_count").alias("zone_hour_trips")
+    )
+    per_run = (
+        daily.where(F.col("pickup_date").isNotNull() & F.col("metric_date").isNotNull())
+        .groupBy("pickup_date", "metric_date")
+        .agg(F.sum("total_trips").alias("_trips"))
+    )
+    dl = per_run.groupBy(F.col("pickup_date").alias("_date")).agg(
+        F.max_by("_trips", "metric_date").alias("daily_trips")
+    )
+    both = zh.join(dl, zh["pickup_date"] == dl["_date"], "full_outer")
+    zone_trips = F.coalesce(F.col("zone_hour_trips"), F.lit(0)).cast("bigint")
+    daily_trips = F.coalesce(F.col("daily_trips"), F.lit(0)).cast("bigint")
+    return both.select(
+        F.coalesce(F.col("pickup_date"), F.col("_date")).alias("pickup_date"),
+        F.coalesce(F.col("zone_hour_groups"), F.lit(0)).cast("bigint").alias("zone_hour_groups"),
+        zone_trips.alias("zone_hour_trips"),
+        daily_trips.alias("daily_trips"),
+        (daily_trips - zone_trips).alias("difference"),
+        _status(daily_trips == zone_trips).alias("status"),
+    )
+
+
 def zone_hour_drift(trips: DataFrame, zone_hour: DataFrame) -> DataFrame:
     """Per pickup date, zone-hour groups whose stored trip count disagrees with the trips.
 
