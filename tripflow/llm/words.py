@@ -142,3 +142,30 @@ def distinct(rows: Words) -> Words:
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
     return Words(hashes[new], np.concatenate([[0], np.cumsum(np.bincount(owners[new], minlength=len(rows.bounds) - 1))]))
+
+
+def runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the ``size`` words from each word on, and whether these lie in one text."""
+    n = len(words.hashes)
+    padded = np.concatenate([words.hashes, np.zeros(size, np.uint64)])
+    out = np.full(n, size, np.uint64)
+    for j in range(size):
+        out += padded[j : j + n] * np.uint64(pow(_STEP, j + 1, 1 << 64))
+    left = np.repeat(words.bounds[1:], words.counts()) - np.arange(n)
+    return mix(out), left >= size
+
+
+def winnowed(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the smallest hash of a shorter run among the ``size`` words from it on.
+
+    Two equal runs of ``size`` words have the same value. Neighbouring runs mostly share it,
+    so that few distinct values stand for a text. The second array is that of ``runs``.
+    """
+    short = (size + 1) // 2
+    grams, _ = runs(words, short)
+    n, width = len(grams), size - short + 1
+    padded = np.concatenate([grams, np.full(width, np.iinfo(np.uint64).max, np.uint64)])
+    low = grams
+    for j in range(1, width):
+        low = np.minimum(low, padded[j : j + n])
+    return mix(low + np.uint64(size)), np.repeat(words.bounds[1:], words.counts()) - np.arange(n) >= size
