@@ -18,6 +18,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.frames import on_workers
+
 #: Encoded words that a task remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
 SLICE_CHARS = 1 << 20
@@ -199,10 +201,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     ``tokenizer_file`` is read where the job is started.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(Tokenizer(file.read()))
+        shared = on_workers(docs.sparkSession, Tokenizer, file.read())
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared.value
+        tokenizer = shared()
         sizes: list[tuple[pa.Array, int]] = []
 
         def texts() -> Iterator[list[str | None]]:

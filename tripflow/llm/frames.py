@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import shared_work_dir
@@ -20,3 +23,20 @@ def cut(df: DataFrame) -> DataFrame:
 def hinted(keys: DataFrame) -> DataFrame:
     """``keys``, with a broadcast hint if they are few. They are counted, so store them before."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
+def on_workers(spark: SparkSession, make: Callable[..., Any], *parts: Any) -> Callable[[], Any]:
+    """A function that gives ``make(*parts)`` in any task.
+
+    The parts are broadcast, so they must be of bounded size. What is made of them stays in
+    a Python worker for its later tasks.
+    """
+    shared = spark.sparkContext.broadcast({"parts": parts})
+
+    def get() -> Any:
+        held = shared.value
+        if "made" not in held:
+            held["made"] = make(*held["parts"])
+        return held["made"]
+
+    return get
