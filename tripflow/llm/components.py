@@ -11,9 +11,9 @@ from tripflow.llm.frames import cut
 def components(links: DataFrame) -> DataFrame:
     """For links ``(a, b)``, each linked node with the smallest node it can reach: ``(node, label)``.
 
-    Every pass lets nodes follow their smallest neighbour four steps and then joins up what
-    has met, so that chains shrink by a factor in each pass. Only the number of links left
-    comes to the driver. NULL nodes are left out; no links give no rows.
+    Every pass hangs each node on its smallest neighbour, leads all to the roots of the trees
+    that this makes in doubling steps, and goes on with the links between trees. Each pass at
+    least halves the trees. Only whether links are left comes to the driver. NULL nodes are left out; no links give no rows.
     """
     edges = cut(links.select("a", "b").where("a <> b").distinct())
     both = edges.union(edges.select("b", "a"))
@@ -21,10 +21,12 @@ def components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
         parent = cut(both.groupBy("a").agg(F.least("a", F.min("b")).alias("up")))
-        for _ in range(2):
+        moved = True
+        while moved:  # until all nodes know the root of their tree
             above = parent.select(F.col("a").alias("up"), F.col("up").alias("top"))
-            parent = parent.join(above, "up", "left").select("a", F.coalesce("top", "up").alias("up"))
-        parent = cut(parent)
+            parent = cut(parent.select("a", "up").join(above, "up").select("a", F.col("top").alias("up"), F.expr("top <> up").alias("moved")))
+            moved = not parent.where("moved").isEmpty()
+        parent = parent.select("a", "up")
         labels = cut(
             labels.join(parent, labels["label"] == parent["a"], "left").select("node", F.coalesce("up", "label").alias("label"))
         )
