@@ -1,15 +1,6 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
-# Folder holding sf0.001, sf0.01 and sf0.1 (and the odd-row copy).
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import D, dirty_trips, raw_frame, raw_row, sample_trips
+from datasets import data_dir
+
 from tripflow.operators.cleaning import cast_columns, clean_trips, normalize_columns
 from tripflow.operators.enrich import add_metrics, enrich_trips
 from tripflow.operators.rejects import rejected_trips
@@ -150,14 +152,14 @@ def test_rejected_many_copies_split(spark):
 
 
 def test_cleaning_is_idempotent(spark):
-    raw = spark.read.parquet(__import__("conftest").data_dir("odd") + "/trip_records.parquet")
+    raw = spark.read.parquet(data_dir("odd") + "/trip_records.parquet")
     once = clean_trips(raw)
     twice = clean_trips(once)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
 
 
 def test_results_ignore_partitioning(spark):
-    raw = spark.read.parquet(__import__("conftest").data_dir("odd") + "/trip_records.parquet")
+    raw = spark.read.parquet(data_dir("odd") + "/trip_records.parquet")
     a = zone_hour_summary(enrich_trips(clean_trips(raw)), "2024-04-10").select("pickup_date", "pu_location_id", "pickup_hour", "trip_count", "unique_destinations")
     b = zone_hour_summary(enrich_trips(clean_trips(raw.repartition(7).orderBy(F.rand(1)))), "2024-04-10").select(*a.columns)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -1,6 +1,6 @@
 """The command line runs a load, the gate and the suite over a lake."""
 
-from conftest import data_dir
+from datasets import data_dir
 from tripflow.__main__ import main
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from fixtures import D, raw_frame, raw_row
 from tripflow.config import ServingConfig
 from tripflow.operators.cleaning import clean_trips

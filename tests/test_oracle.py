@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from oracle import compare, duck
 from tripflow.jobs import raw_trips as R
 from tripflow.jobs import served as S

@@ -2,7 +2,7 @@
 
 import math
 
-from conftest import data_dir
+from datasets import data_dir
 from tripflow.operators.outliers import fare_outlier_fences_approx, flag_outliers
 from tripflow.sources.raw import read_table
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from test_oracle import CASES
 from tripflow.jobs import raw_trips as R
 from tripflow.jobs import served as S

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_dir
+from datasets import data_dir
 from tripflow.quality import gate as G
 from tripflow.quality import suite as Q
 from tripflow.quality.rules import ValidationError

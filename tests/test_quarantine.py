@@ -9,7 +9,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from datasets import data_dir
 from fixtures import D, raw_frame, raw_row
 from tripflow.jobs import raw_trips as R
 from tripflow.operators.cleaning import clean_trips

@@ -58,3 +58,18 @@ def test_summary_stream_in_many_batches_equals_one_load(spark, scratch):
     assert normalize_rows(streamed.collect()) == normalize_rows(expected.collect())
     (row,) = streamed.collect()
     assert row["trip_count"] == 3
+
+
+def test_a_landing_may_span_batches(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    rows = [raw_row(source_file="cab_trips_2024-01_a.parquet", fare_amount=float(i)) for i in range(4)]
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    try:
+        land_raw(raw_frame(spark, rows), landing)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    S.ingest_new_files(spark, landing, sink, ckpt, max_files=1)
+    assert S.read_ingested(spark, sink).count() == 4
+    land_raw(raw_frame(spark, rows), landing)  # landed again, in other files
+    S.ingest_new_files(spark, landing, sink, ckpt, max_files=1)
+    assert S.read_ingested(spark, sink).count() == 4

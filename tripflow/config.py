@@ -48,9 +48,9 @@ class ServingConfig:
     driver: str | None = None
     num_partitions: int = 20
     batch_size: int = 1000
-    trips_table: str = "nyc_taxi_trips"
-    zone_hour_table: str = "nyc_taxi_agg_zone_hour"
-    daily_table: str = "nyc_taxi_metrics_daily"
+    trips_table: str = "taxi_trips"
+    zone_hour_table: str = "taxi_zone_hour"
+    daily_table: str = "taxi_daily"
 
     @property
     def enabled(self) -> bool:

@@ -14,7 +14,7 @@ from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.enrich import enrich_trips, serving_projection
 from tripflow.operators.merge import upsert as _upsert
 from tripflow.operators.summaries import zone_hour_summary
-from tripflow.plans.load import LakeLayout, load_batch, new_serving_rows, read_trips, refresh_summary
+from tripflow.plans.load import LakeLayout, load_batch, new_serving_rows, read_trips, refresh_summary, serving_frame
 from tripflow.jobs.raw_trips import ENRICH_TRIPS_SQL, SERVING_PROJECTION_SQL, ZONE_HOUR_FROM_RAW_SQL
 from tripflow.schema import SERVING_TRIP_COLUMNS, ZONE_HOUR_KEYS
 from tripflow.session import new_run_dir
@@ -88,8 +88,10 @@ def serve_new_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected trips the serving trips table lacks (multiset); appended when serving is configured."""
     fact = enrich_trips(clean_trips(read_table(spark, data_dir, "trip_records")))
     served = read_table(spark, data_dir, "served_trips").select(*SERVING_TRIP_COLUMNS)
-    missing = new_serving_rows(serving_projection(fact), served)
     cfg = serving_from_conf(spark)
+    if cfg.enabled:  # compare with what the rows are appended to, so that a second run adds nothing
+        served = serving_frame(spark, cfg, cfg.trips_table, served).select(*SERVING_TRIP_COLUMNS)
+    missing = new_serving_rows(serving_projection(fact), served)
     if cfg.enabled:
         staged = new_run_dir(spark, "serve_new_trips")
         missing.write.mode("overwrite").parquet(staged)

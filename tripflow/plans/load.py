@@ -193,10 +193,17 @@ def _stage(spark: SparkSession, df: DataFrame, root: str) -> tuple[DataFrame, st
     return spark.read.parquet(path), path
 
 
-def _serving_frame(spark: SparkSession, serving: ServingConfig, table: str, like: DataFrame) -> DataFrame:
+# How databases say that a table is missing.
+_NO_TABLE = ("does not exist", "doesn't exist", "Invalid object name", "not found in database")
+
+
+def serving_frame(spark: SparkSession, serving: ServingConfig, table: str, like: DataFrame) -> DataFrame:
+    """A serving table, or no rows if it is not there yet. Any other failure stops the load."""
     try:
         return read_jdbc(spark, serving, table)
-    except Exception:
+    except Exception as error:
+        if not any(words in str(error) for words in _NO_TABLE):
+            raise
         return spark.createDataFrame([], like.schema)
 
 
@@ -206,27 +213,26 @@ def refresh_serving(spark: SparkSession, layout: LakeLayout, days: list[dt.date]
     Trips: append only the projected trips that the serving table lacks for those
     dates (materialised before writing, since the write changes what is read).
     Summaries: rewrite the table with the touched dates' rows replaced, keeping
-    the table definition (truncate instead of drop).
+    the table definition (truncate instead of drop). If a write fails, the staged
+    copies are left, since they may hold the only rows of a half-written table.
     """
     staged_paths = []
-    try:
-        projected = serving_projection(stored_trips_for(spark, layout, days))
-        current = _serving_frame(spark, serving, serving.trips_table, projected)
-        current = current.where(F.col("pickup_date").isin(days))
-        missing, p = _stage(spark, new_serving_rows(projected, current), layout.staging)
+    projected = serving_projection(stored_trips_for(spark, layout, days))
+    current = serving_frame(spark, serving, serving.trips_table, projected)
+    current = current.where(F.col("pickup_date").isin(days))
+    missing, p = _stage(spark, new_serving_rows(projected, current), layout.staging)
+    staged_paths.append(p)
+    write_jdbc(missing, serving, serving.trips_table, mode="append")
+
+    for table, path in ((serving.zone_hour_table, layout.zone_hour), (serving.daily_table, layout.daily)):
+        fresh = spark.read.parquet(path).where(F.col("pickup_date").isin(days))
+        fresh = _text_stamps(fresh)
+        cur = serving_frame(spark, serving, table, fresh)
+        merged, p = _stage(spark, refresh_summary(cur, fresh.select(*cur.columns)), layout.staging)
         staged_paths.append(p)
-        write_jdbc(missing, serving, serving.trips_table, mode="append")
-
-        for table, path in ((serving.zone_hour_table, layout.zone_hour), (serving.daily_table, layout.daily)):
-            fresh = spark.read.parquet(path).where(F.col("pickup_date").isin(days))
-            fresh = _text_stamps(fresh)
-            cur = _serving_frame(spark, serving, table, fresh)
-            merged, p = _stage(spark, refresh_summary(cur, fresh.select(*cur.columns)), layout.staging)
-            staged_paths.append(p)
-            write_jdbc(merged, serving, table, mode="overwrite")
-    finally:
-        for p in staged_paths:
-            remove_own_dir(spark, p)
+        write_jdbc(merged, serving, table, mode="overwrite")
+    for p in staged_paths:
+        remove_own_dir(spark, p)
 
 
 def _text_stamps(df: DataFrame) -> DataFrame:

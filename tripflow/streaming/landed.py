@@ -4,8 +4,9 @@ The landing folder (see ``tripflow.sources.landing``) is read as a file
 stream. The stream's checkpoint records which files were read, so a restart
 resumes where it stopped. Each micro-batch is handled in ``foreachBatch``:
 
-* a log of ingested landing paths, written per batch id, keeps a file that is
-  landed again (same landing path, new physical files) from being taken in twice;
+* a log of ingested landings, written per batch id, keeps a file that is landed
+  again (same landing path, new physical files) from being taken in twice, while
+  the part files of one landing may be spread over several batches;
 * outputs are written per batch id with overwrite, so a batch replayed after a
   failure replaces its own earlier output instead of adding to it.
 
@@ -43,22 +44,26 @@ def read_landed_stream(spark: SparkSession, landing_root: str, max_files: int =
         .parquet(landing_root)
     )
     path = F.concat_ws("/", F.lit(LANDING_PREFIX), "landing_year", "landing_month", "landing_day", "source_file")
+    # All part files that one landing wrote carry the same id in their names.
+    landing = F.regexp_extract(F.col("_metadata.file_name"), r"^part-\d+-([0-9a-f-]{36})", 1)
     raw_cols = [f.name for f in RAW_SCHEMA.fields]
-    return stream.select(*raw_cols, path.alias("landing_path"))
+    return stream.select(*raw_cols, path.alias("landing_path"), landing.alias("landing_id"))
 
 
-def _new_files_only(spark: SparkSession, batch: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
-    """Drop rows of landing paths ingested by an earlier batch, and log this batch's paths."""
-    paths = [r[0] for r in batch.select("landing_path").distinct().collect()]
-    seen: set[str] = set()
-    if path_exists(spark, log_dir):
+def _first_landings_only(spark: SparkSession, batch: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
+    """Keep the rows of each path's first landing, and log the landings that are new in this batch."""
+    landings = batch.groupBy("landing_path").agg(F.min("landing_id").alias("landing_id")).collect()
+    first = {row["landing_path"]: row["landing_id"] for row in landings}
+    known: dict[str, str] = {}
+    if first and path_exists(spark, log_dir):
         earlier = spark.read.parquet(log_dir).where(F.col("batch_id") < batch_id)
-        if paths:
-            seen = {r[0] for r in earlier.where(F.col("landing_path").isin(paths)).select("landing_path").collect()}
-    fresh = [p for p in paths if p not in seen]
-    log = spark.createDataFrame([(p,) for p in fresh], "landing_path string")
+        earlier = earlier.where(F.col("landing_path").isin(list(first)))
+        known = {row["landing_path"]: row["landing_id"] for row in earlier.collect()}
+    new = [(path, landing) for path, landing in first.items() if path not in known]
+    log = spark.createDataFrame(new, "landing_path string, landing_id string")
     log.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
-    return batch.where(F.col("landing_path").isin(fresh)) if fresh else batch.where(F.lit(False))
+    taken = spark.createDataFrame(list((first | known).items()), "landing_path string, landing_id string")
+    return batch.join(taken, ["landing_path", "landing_id"], "left_semi").drop("landing_id")
 
 
 def ingest_new_files(spark: SparkSession, landing_root: str, sink_dir: str, checkpoint_dir: str,
@@ -71,7 +76,7 @@ def ingest_new_files(spark: SparkSession, landing_root: str, sink_dir: str, chec
     log_dir = f"{sink_dir}/_ingested"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = _new_files_only(spark, batch, log_dir, batch_id)
+        rows = _first_landings_only(spark, batch, log_dir, batch_id)
         rows.write.mode("overwrite").parquet(f"{sink_dir}/data/batch_id={batch_id}")
 
     query = (
@@ -104,7 +109,7 @@ def maintain_zone_hour_summary(spark: SparkSession, landing_root: str, lake_root
     steps are idempotent, so a replayed batch changes nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        load_batch(spark, batch.drop("landing_path"), lake_root, run_date)
+        load_batch(spark, batch.drop("landing_path", "landing_id"), lake_root, run_date)
 
     query = (
         read_landed_stream(spark, landing_root, max_files)
