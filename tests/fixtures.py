@@ -7,62 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import types as T
-
 from tripflow.schema import RAW_SCHEMA
 
 D = dt.datetime
 
-# Three valid trips on 2024-01-15 under canonical names (16 columns; rate code,
-# store-and-forward flag and improvement surcharge are absent on purpose).
-SAMPLE_SCHEMA = T.StructType([
-    T.StructField("pickup_datetime", T.TimestampNTZType()),
-    T.StructField("dropoff_datetime", T.TimestampNTZType()),
-    T.StructField("vendor_id", T.LongType()),
-    T.StructField("passenger_count", T.LongType()),
-    T.StructField("trip_distance", T.DoubleType()),
-    T.StructField("pu_location_id", T.LongType()),
-    T.StructField("do_location_id", T.LongType()),
-    T.StructField("payment_type", T.LongType()),
-    T.StructField("fare_amount", T.DoubleType()),
-    T.StructField("tip_amount", T.DoubleType()),
-    T.StructField("total_amount", T.DoubleType()),
-    T.StructField("extra", T.DoubleType()),
-    T.StructField("mta_tax", T.DoubleType()),
-    T.StructField("tolls_amount", T.DoubleType()),
-    T.StructField("congestion_surcharge", T.DoubleType()),
-    T.StructField("airport_fee", T.DoubleType()),
-])
-
-SAMPLE_ROWS = [
-    (D(2024, 1, 15, 10, 0), D(2024, 1, 15, 10, 30), 1, 1, 5.2, 161, 4, 1, 18.5, 3.7, 25.3, 0.5, 0.5, 0.0, 2.5, 0.0),
-    (D(2024, 1, 15, 11, 0), D(2024, 1, 15, 11, 45), 2, 2, 10.1, 230, 45, 2, 32.0, 6.4, 42.0, 0.5, 0.5, 0.0, 2.5, 0.0),
-    (D(2024, 1, 15, 12, 0), D(2024, 1, 15, 12, 20), 1, 3, 3.4, 132, 87, 1, 12.0, 0.0, 15.0, 0.5, 0.5, 0.0, 2.5, 1.25),
-]
-
-
-def sample_trips(spark):
-    return spark.createDataFrame(SAMPLE_ROWS, SAMPLE_SCHEMA)
-
-
-def dirty_trips(spark):
-    """The sample plus four copies of row 1, each with one defect."""
-    r = list(SAMPLE_ROWS[0])
-
-    def with_(i, v):
-        x = list(r)
-        x[i] = v
-        return tuple(x)
-
-    extra = [
-        with_(4, -1.0),  # negative distance
-        with_(8, -5.0),  # negative fare
-        with_(1, D(2024, 1, 15, 9, 50)),  # dropoff before pickup
-        with_(3, 0),  # no passengers
-    ]
-    return spark.createDataFrame(SAMPLE_ROWS + extra, SAMPLE_SCHEMA)
-
-
 RAW_COLUMNS = [f.name for f in RAW_SCHEMA.fields]
 
 
@@ -96,3 +44,15 @@ def raw_row(**changes):
 
 def raw_frame(spark, rows):
     return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
+def thursday_trips():
+    """Three valid trips of one day, in the morning, at rush hour (to an airport) and at night."""
+    return [
+        raw_row(tpep_pickup_datetime=D(2024, 3, 7, 8, 5), tpep_dropoff_datetime=D(2024, 3, 7, 8, 29), passenger_count=4.0,
+                trip_distance=7.6, PULocationID=75, DOLocationID=236, fare_amount=28.0, tip_amount=7.0, total_amount=41.0),
+        raw_row(tpep_pickup_datetime=D(2024, 3, 7, 17, 40), tpep_dropoff_datetime=D(2024, 3, 7, 18, 16), passenger_count=1.0,
+                trip_distance=4.5, PULocationID=48, DOLocationID=1, fare_amount=36.0, tip_amount=0.0, total_amount=40.0),
+        raw_row(tpep_pickup_datetime=D(2024, 3, 7, 21, 10), tpep_dropoff_datetime=D(2024, 3, 7, 21, 22), passenger_count=2.0,
+                trip_distance=3.0, PULocationID=75, DOLocationID=75, fare_amount=15.0, tip_amount=1.5, total_amount=20.0),
+    ]

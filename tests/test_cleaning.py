@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import D, dirty_trips, raw_frame, raw_row, sample_trips
+from fixtures import D, raw_frame, raw_row, thursday_trips
 from datasets import data_dir
 
 from tripflow.operators.cleaning import cast_columns, clean_trips, normalize_columns
@@ -15,38 +15,33 @@ from tripflow.operators.rejects import rejected_trips
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
 
 
-def test_sample_metrics_golden(spark):
-    rows = {r["pickup_hour"]: r for r in add_metrics(sample_trips(spark)).collect()}
-    assert [rows[h]["trip_duration_minutes"] for h in (10, 11, 12)] == [30.0, 45.0, 20.0]
-    assert rows[10]["speed_mph"] == pytest.approx(10.4)
-    assert rows[11]["speed_mph"] == pytest.approx(13.466667, abs=1e-6)
-    assert rows[12]["speed_mph"] == pytest.approx(10.2)
-    assert rows[10]["fare_per_mile"] == pytest.approx(3.557692, abs=1e-6)
-    assert rows[11]["fare_per_minute"] == pytest.approx(0.711111, abs=1e-6)
-    assert [rows[h]["tip_pct"] for h in (10, 11, 12)] == pytest.approx([20.0, 20.0, 0.0])
-    assert [rows[h]["is_airport_trip"] for h in (10, 11, 12)] == [False, False, True]
-    assert {r["pickup_date"] for r in rows.values()} == {dt.date(2024, 1, 15)}
-
-
-def test_sample_daily_golden(spark):
-    fact = enrich_trips(sample_trips(spark))
-    (d,) = daily_summary(fact, "2024-04-10").collect()
-    assert d["total_trips"] == 3 and d["total_passengers"] == 6
-    assert d["avg_distance_miles"] == pytest.approx(6.233333, abs=1e-6)
-    assert d["avg_duration_minutes"] == pytest.approx(31.666667, abs=1e-6)
-    assert d["avg_fare"] == pytest.approx(20.833333, abs=1e-6)
-    assert d["avg_tip_pct"] == pytest.approx(13.333333, abs=1e-6)
-    assert d["total_revenue"] == pytest.approx(82.3)
-    assert d["avg_speed_mph"] == pytest.approx(11.355556, abs=1e-6)
-    assert d["airport_trips"] == 1 and d["active_pickup_zones"] == 3
-    assert d["metric_date"] == dt.date(2024, 4, 10)
-    zh = zone_hour_summary(fact, "2024-04-10").collect()
-    assert len(zh) == 3 and all(r["trip_count"] == 1 for r in zh)
-
-
-def test_dirty_rows_removed(spark):
-    out = clean_trips(dirty_trips(spark))
-    assert out.count() == 3
+def test_metrics_of_known_trips(spark):
+    rows = {r["pickup_hour"]: r for r in add_metrics(clean_trips(raw_frame(spark, thursday_trips()))).collect()}
+    got = {hour: [r[c] for c in ("trip_duration_minutes", "speed_mph", "fare_per_mile", "fare_per_minute", "tip_pct")]
+           for hour, r in rows.items()}
+    assert got == {
+        8: pytest.approx([24.0, 19.0, 3.684211, 1.166667, 25.0], abs=1e-6),
+        17: pytest.approx([36.0, 7.5, 8.0, 1.0, 0.0]),
+        21: pytest.approx([12.0, 15.0, 5.0, 1.25, 10.0]),
+    }
+    assert {hour for hour, r in rows.items() if r["is_airport_trip"]} == {17}
+    assert {r["pickup_date"] for r in rows.values()} == {dt.date(2024, 3, 7)}
+
+
+def test_summaries_of_known_trips(spark):
+    fact = enrich_trips(clean_trips(raw_frame(spark, thursday_trips())))
+    (day,) = daily_summary(fact, "2024-04-10").collect()
+    assert (day["total_trips"], day["total_passengers"], day["airport_trips"], day["active_pickup_zones"]) == (3, 7, 1, 2)
+    means = [day[c] for c in ("avg_distance_miles", "avg_duration_minutes", "avg_fare", "avg_tip_pct", "avg_speed_mph")]
+    assert means == pytest.approx([5.033333, 24.0, 26.333333, 11.666667, 13.833333], abs=1e-6)
+    assert day["total_revenue"] == pytest.approx(101.0)
+    assert day["metric_date"] == dt.date(2024, 4, 10)
+    assert [r["trip_count"] for r in zone_hour_summary(fact, "2024-04-10").collect()] == [1, 1, 1]
+
+
+def test_only_valid_rows_stay(spark):
+    defects = [raw_row(**change) for change in DROPPED]
+    assert clean_trips(raw_frame(spark, thursday_trips() + defects)).count() == 3
 
 
 def test_normalize_ignores_case_and_missing(spark):

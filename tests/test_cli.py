@@ -1,5 +1,7 @@
 """The command line runs a load, the gate and the suite over a lake."""
 
+from pyspark.sql import functions as F
+
 from datasets import data_dir
 from tripflow.__main__ import main
 
@@ -28,3 +30,22 @@ def test_quarantine_command(spark, scratch, capsys):
     assert any(d.startswith("reason=") for d in os.listdir(out))
     stored = spark.read.parquet(out).count()
     assert stored == sum(json.loads(line)["rejected_rows"] for line in lines)
+
+
+def test_gate_and_suite_over_the_serving_database(spark, scratch, capsys):
+    from tripflow.sources.jdbc import embedded_database_url, write_jdbc_overwrite
+    from tripflow.sources.serving_conf import serving_from_conf
+
+    spark.conf.set("spark.tripflow.serving.url", embedded_database_url("checked"))
+    try:
+        assert main(["load", "--raw", data_dir("sf0.001") + "/trip_records.parquet", "--lake", scratch, "--run-date", "2024-04-10"]) == 0
+        gate = ["validate", "--run-date", "2024-01-15", "--min-rows", "1"]
+        assert main([*gate, "--serving"]) == 0
+        assert main(["quality", "--serving", "--run-date", "2024-01-15"]) in (0, 1)
+        cfg = serving_from_conf(spark)
+        # Only the serving table loses its rows; the lake still passes.
+        write_jdbc_overwrite(spark.read.parquet(f"{scratch}/metrics_daily").where("false").withColumn("metric_date", F.lit("")), cfg, cfg.daily_table)
+        assert main([*gate, "--serving"]) == 1
+        assert main([*gate, "--lake", scratch]) == 0
+    finally:
+        spark.conf.unset("spark.tripflow.serving.url")

@@ -76,3 +76,28 @@ def test_late_trip_recomputes_its_day(spark, scratch):
 def test_no_serving_url_skips(spark, scratch):
     result = load_batch(spark, raw_frame(spark, [raw_row()]), scratch, "2024-04-10", ServingConfig())
     assert result.served is False and result.counts["new_trip_rows"] == 1
+
+
+def test_run_counts_are_stored(spark, scratch):
+    for _ in range(2):
+        load_batch(spark, raw_frame(spark, [raw_row(), raw_row(), raw_row(fare_amount=-1.0)]), scratch, "2024-04-10")
+    (run,) = spark.read.parquet(LakeLayout(scratch).runs).collect()
+    assert run.asDict() == {"run_date": dt.date(2024, 4, 10), "raw_rows": 3, "cleaned_rows": 1, "fact_rows": 1,
+                            "zone_hour_rows": 1, "daily_rows": 1}
+
+
+def test_failed_serving_read_stops_the_load(spark, scratch, monkeypatch):
+    import tripflow.plans.load as load
+
+    cfg = ServingConfig(url=embedded_database_url("failing_read"))
+    load_batch(spark, raw_frame(spark, [raw_row()]), scratch, "2024-04-10", cfg)
+
+    def refuse(*args, **kwargs):
+        raise RuntimeError("connection timed out")
+
+    monkeypatch.setattr(load, "read_by_hour", refuse)
+    with pytest.raises(RuntimeError, match="timed out"):
+        load_batch(spark, raw_frame(spark, [raw_row(tip_amount=9.0)]), scratch, "2024-04-11", cfg)
+    monkeypatch.undo()
+    assert read_jdbc(spark, cfg, cfg.trips_table).count() == 1
+    assert read_jdbc(spark, cfg, cfg.zone_hour_table).count() == 1

@@ -21,6 +21,8 @@ CASES = {
     "clean_trips": (R.clean_trips, R.CLEAN_TRIPS_SQL),
     "rejected_trips": (R.rejected, R.REJECTED_TRIPS_SQL),
     "quarantine_summary": (R.quarantine_summary, R.QUARANTINE_SUMMARY_SQL),
+    "quarantine_lineage": (R.quarantine_lineage, R.QUARANTINE_LINEAGE_SQL),
+    "route_travel_times": (R.route_travel_times, R.ROUTE_TRAVEL_TIMES_SQL),
     "corrected_trip_copies": (R.corrected_trip_copies, R.CORRECTED_TRIP_COPIES_SQL),
     "trip_duration": (R.trip_duration, R.TRIP_DURATION_SQL),
     "trip_speed": (R.trip_speed, R.TRIP_SPEED_SQL),
@@ -90,6 +92,7 @@ CASES = {
     "landing_lag": (W.landing_lag, W.LANDING_LAG_SQL),
     "serve_new_trips": (W.serve_new_trips, W.SERVE_NEW_TRIPS_SQL),
     "refresh_serving_summaries": (W.refresh_serving_summaries, W.REFRESH_SERVING_SUMMARIES_SQL),
+    "repair_serving_tables": (W.repair_serving_tables, W.REPAIR_SERVING_TABLES_SQL),
     "monthly_trip_load": (W.monthly_trip_load, W.MONTHLY_TRIP_LOAD_SQL),
 }
 

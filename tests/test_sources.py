@@ -11,7 +11,8 @@ from tripflow.config import ServingConfig
 from tripflow.functions.dates import month_of_file
 from tripflow.sources import jdbc as J
 from tripflow.sources import landing as L
-from tripflow.sources.raw import read_table
+from tripflow.schema import RAW_SCHEMA
+from tripflow.sources.raw import read_raw, read_table
 
 
 def test_jdbc_append_overwrite_and_date_read(spark):
@@ -87,3 +88,26 @@ def test_manifest_requires_files(spark):
     with pytest.raises(FileNotFoundError):
         L.raw_manifest(landings, raw, "nowhere/")
     assert L.raw_manifest(landings, raw).count() > 0
+
+
+def test_empty_month_and_missing_file_names(spark, scratch):
+    L.land_raw(raw_frame(spark, [raw_row(source_file="cab_trips_2024-_x.parquet")]), scratch)
+    (landed,) = L.landed_files(spark, scratch).collect()
+    assert (landed["landing_year"], landed["landing_month"], landed["fallback"]) == ("2024", "", False)
+    with pytest.raises(Exception, match="no file name"):
+        L.land_raw(raw_frame(spark, [raw_row(source_file=None)]), scratch)
+
+
+@pytest.mark.parametrize("whole", ["int", "bigint"])
+def test_delivered_files_may_differ_in_types_names_and_columns(spark, scratch, whole):
+    delivered = raw_frame(spark, [raw_row()]).drop("source_file", "congestion_surcharge")
+    delivered = delivered.withColumns({c: F.col(c).cast(whole) for c in ("VendorID", "PULocationID", "passenger_count")})
+    delivered.withColumnRenamed("Airport_fee", "airport_fee").write.parquet(f"{scratch}/jan")
+    delivered.withColumn("VendorID", F.lit(2)).write.parquet(f"{scratch}/feb")
+    rows = read_raw(spark, [f"{scratch}/jan", f"{scratch}/feb"])
+    assert [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in RAW_SCHEMA]
+    got = sorted(rows.collect(), key=lambda r: r["VendorID"])
+    assert [(r["VendorID"], r["PULocationID"], r["passenger_count"], r["congestion_surcharge"], r["Airport_fee"]) for r in got] == [
+        (1, 161, 1.0, None, 0.0), (2, 161, 1.0, None, 0.0)]
+    L.land_raw(rows, f"{scratch}/landing")
+    assert len({r["source_file"] for r in L.landed_files(spark, f"{scratch}/landing").collect()}) == 2

@@ -10,7 +10,8 @@ On a cluster, ship the package with ``--py-files`` and submit this file with
 
 Serving tables are loaded when ``spark.tripflow.serving.url`` (and ``.user``,
 ``.password``, ``.driver``) are set on the session, e.g. with ``--conf``.
-``validate`` and ``quality`` exit with status 1 when any check fails.
+``validate`` and ``quality`` exit with status 1 when any check fails. With
+``--serving`` instead of ``--lake`` they check the serving database itself.
 ``quarantine`` replaces the table at ``--out`` with the rows cleaning removes
 (one folder per reason) and prints the rejected rows per delivered file and reason.
 """
@@ -29,6 +30,7 @@ from tripflow.operators.rejects import rejected_trips, rejections_by_file
 from tripflow.plans.load import LakeLayout, load_batch, read_trips
 from tripflow.quality.gate import gate_report
 from tripflow.quality.suite import quality_report
+from tripflow.sources.jdbc import serving_tables
 from tripflow.sources.lake import write_quarantine
 from tripflow.sources.landing import land_raw
 from tripflow.sources.raw import read_raw
@@ -57,7 +59,9 @@ def main(argv=None) -> int:
     p.add_argument("--run-date")
     for name in ("validate", "quality"):
         q = sub.add_parser(name)
-        q.add_argument("--lake", required=True)
+        where = q.add_mutually_exclusive_group(required=True)
+        where.add_argument("--lake", help="check the lake tables")
+        where.add_argument("--serving", action="store_true", help="check the tables of the configured serving database")
         q.add_argument("--run-date", required=True)
         q.add_argument("--end-date")
         q.add_argument("--min-rows", type=int, default=QualityRules().min_rows)
@@ -79,7 +83,10 @@ def main(argv=None) -> int:
         print(json.dumps({"run_date": str(result.run_date), "served": result.served, **result.counts}))
         return 0
     if args.command in ("validate", "quality"):
-        trips, zone_hour, daily = _tables(spark, args.lake)
+        serving = serving_from_conf(spark)
+        if args.serving and not serving.enabled:
+            parser.error("--serving needs spark.tripflow.serving.url")
+        trips, zone_hour, daily = serving_tables(spark, serving) if args.serving else _tables(spark, args.lake)
         rules = QualityRules(min_rows=args.min_rows)
         end = args.end_date or args.run_date
         if args.command == "validate":

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import cleaning as C
 from tripflow.operators.enrich import add_metrics, enrich_trips, serving_projection, stamp_processing
-from tripflow.operators.rejects import rejected_trips, rejections_by_file
+from tripflow.operators.rejects import rejected_trips, rejected_with_file, rejections_by_file
 from tripflow.operators.summaries import cleaning_retention, daily_summary, load_counts, zone_hour_summary
+from tripflow.operators.summaries import route_travel_times as _route_travel_times
 from tripflow.quality.tables import check_date_range, check_schema, corrected_copies
 from tripflow.schema import CANONICAL_COLUMNS
 from tripflow.session import new_run_dir
@@ -80,7 +81,20 @@ def rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows are written to a fresh quarantine table, one folder per reason,
     and read back from it.
     """
-    rows = rejected_trips(_raw(spark, data_dir))
+    return _quarantined(spark, rejected_trips(_raw(spark, data_dir)))
+
+
+def quarantine_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined rows, each with the delivered file that its copy came from."""
+    return _quarantined(spark, rejected_with_file(_raw(spark, data_dir)))
+
+
+def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and slow travel times and the median fare per route and pickup hour."""
+    return _route_travel_times(_fact(spark, data_dir))
+
+
+def _quarantined(spark: SparkSession, rows: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "quarantine")
     write_quarantine(rows, path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -336,6 +350,30 @@ UNION ALL
 SELECT {CANONICAL_LIST}, 'speed' FROM ({METRICS_SQL}) m WHERE speed_mph > 200
 """
 
+QUARANTINE_LINEAGE_SQL = f"""
+WITH r AS (
+  SELECT {CANONICAL_LIST}, source_file, {REASON_SQL} AS reason
+  FROM ({CANONICAL_TRIPS_SQL}) c
+),
+p AS (
+  SELECT *, row_number() OVER (PARTITION BY {CANONICAL_LIST} ORDER BY source_file) AS rn FROM r WHERE reason IS NULL
+)
+SELECT {CANONICAL_LIST}, source_file, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT {CANONICAL_LIST}, source_file, 'duplicate' FROM p WHERE rn > 1
+UNION ALL
+SELECT {CANONICAL_LIST}, source_file, 'speed' FROM p
+WHERE rn = 1 AND epoch_us(dropoff_datetime) // 1000000 > epoch_us(pickup_datetime) // 1000000
+  AND trip_distance / ((epoch_us(dropoff_datetime) // 1000000 - epoch_us(pickup_datetime) // 1000000) / 60.0::DOUBLE / 60.0::DOUBLE) > 200
+"""
+
+ROUTE_TRAVEL_TIMES_SQL = f"""
+SELECT pu_location_id, do_location_id, pickup_hour, count(*) AS trips,
+       quantile_cont(trip_duration_minutes, 0.5) AS median_minutes,
+       quantile_cont(trip_duration_minutes, 0.9) AS p90_minutes, quantile_cont(fare_amount, 0.5) AS median_fare
+FROM ({ENRICH_TRIPS_SQL}) f GROUP BY ALL
+"""
+
 CHECK_DATE_RANGE_SQL = """
 WITH f AS (
   SELECT source_file, tpep_pickup_datetime AS t,

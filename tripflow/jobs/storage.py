@@ -13,7 +13,7 @@ from tripflow.config import parse_date
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.enrich import enrich_trips, serving_projection
 from tripflow.operators.merge import upsert as _upsert
-from tripflow.operators.summaries import zone_hour_summary
+from tripflow.operators.summaries import daily_summary, zone_hour_summary
 from tripflow.plans.load import LakeLayout, load_batch, new_serving_rows, read_trips, refresh_summary, serving_frame
 from tripflow.jobs.raw_trips import ENRICH_TRIPS_SQL, SERVING_PROJECTION_SQL, ZONE_HOUR_FROM_RAW_SQL
 from tripflow.schema import SERVING_TRIP_COLUMNS, ZONE_HOUR_KEYS
@@ -120,6 +120,31 @@ def refresh_serving_summaries(spark: SparkSession, data_dir: str, run_date="2024
     return content
 
 
+def repair_serving_tables(spark: SparkSession, data_dir: str, run_date="2024-04-10") -> DataFrame:
+    """Keep one row of each served trip and rebuild both summaries from these; return the zone-hour table.
+
+    Rows that agree in all served columns are one trip, kept with its earliest processing
+    date. The repaired tables are stored in full before those of a configured serving
+    database are replaced, so an interrupted repair can be finished from them.
+    """
+    cfg = serving_from_conf(spark)
+    served = read_table(spark, data_dir, "served_trips")
+    if cfg.enabled:
+        served = serving_frame(spark, cfg, cfg.trips_table, served)
+    loads = [F.min(c).alias(c) for c in served.columns if c not in SERVING_TRIP_COLUMNS]
+    trips = served.groupBy(*SERVING_TRIP_COLUMNS).agg(*loads or [F.count(F.lit(1)).alias("_n")]).select(*served.columns)
+
+    root = new_run_dir(spark, "repaired_serving")
+    trips.write.parquet(f"{root}/trips")
+    trips = spark.read.parquet(f"{root}/trips")
+    _text_report_date(zone_hour_summary(trips, run_date)).write.parquet(f"{root}/zone_hour")
+    daily = daily_summary(trips, run_date).withColumn("metric_date", F.date_format("metric_date", "yyyy-MM-dd"))
+    daily.write.parquet(f"{root}/daily")
+    for name, table in (("trips", cfg.trips_table), ("zone_hour", cfg.zone_hour_table), ("daily", cfg.daily_table)):
+        write_jdbc(spark.read.parquet(f"{root}/{name}"), cfg, table, mode="overwrite")
+    return spark.read.parquet(f"{root}/zone_hour")
+
+
 def monthly_trip_load(spark: SparkSession, data_dir: str, run_date="2024-04-10") -> DataFrame:
     """Load the raw trip records end to end into a fresh lake; return the stored trip fact.
 
@@ -206,15 +231,17 @@ SELECT * FROM fresh
 
 _KEY_MATCH = " AND ".join(f"s.{k} IS NOT DISTINCT FROM t.{k}" for k in ZONE_HOUR_KEYS)
 
-UPSERT_SQL = f"""
-WITH src AS (
-  SELECT pickup_date, pu_location_id, pickup_hour,
+_ZONE_HOUR_SELECT = """SELECT pickup_date, pu_location_id, pickup_hour,
     count(*) AS trip_count, CAST(sum(passenger_count) AS BIGINT) AS total_passengers,
     avg(trip_distance) AS avg_distance_miles, avg(trip_duration_minutes) AS avg_duration_minutes,
     avg(fare_amount) AS avg_fare, avg(tip_amount) AS avg_tip, avg(tip_pct) AS avg_tip_pct,
     sum(total_amount) AS total_revenue, avg(speed_mph) AS avg_speed_mph,
     CAST(count_if(coalesce(is_airport_trip, false)) AS BIGINT) AS airport_trips,
-    count(DISTINCT do_location_id) AS unique_destinations, '2024-04-10' AS report_date
+    count(DISTINCT do_location_id) AS unique_destinations, '2024-04-10' AS report_date"""
+
+UPSERT_SQL = f"""
+WITH src AS (
+  {_ZONE_HOUR_SELECT}
   FROM served_trips WHERE pickup_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
   GROUP BY pickup_date, pu_location_id, pickup_hour
 )
@@ -251,3 +278,8 @@ SELECT e.file_name, e.covered_month, CAST(e.landings AS BIGINT) AS landings, e.f
        (epoch_us(e.first_landed_at) - epoch_us(r.last_pickup)) / 86400000000.0::DOUBLE AS pickup_to_landing_days
 FROM e LEFT JOIN r ON e.file_name IS NOT DISTINCT FROM r.source_file
 """
+
+REPAIR_SERVING_TABLES_SQL = f"""
+WITH trips AS (SELECT DISTINCT {", ".join(SERVING_TRIP_COLUMNS)} FROM served_trips)
+{_ZONE_HOUR_SELECT} FROM trips GROUP BY pickup_date, pu_location_id, pickup_hour
+"""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.session import shared_work_dir
+
 # Accuracy of the approximate quantile sketch: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
+# Most groups whose fences are broadcast.
+BROADCAST_GROUPS = 100_000
 
 
 def _fences(quartiles: DataFrame, k: float) -> DataFrame:
@@ -16,43 +20,55 @@ def _fences(quartiles: DataFrame, k: float) -> DataFrame:
     )
 
 
-def fare_fences(trips: DataFrame, group: str = "pu_location_id", value: str = "fare_amount",
-                k: float = 1.5, approximate: bool = False, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Quartiles, fences ``q1 - k*IQR`` and ``q3 + k*IQR`` and outlier counts per group.
+def _present(trips: DataFrame, group: str, value: str) -> DataFrame:
+    return trips.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value)
+
+
+def _named_fences(quartiles: DataFrame, group: str, k: float) -> DataFrame:
+    """Fences from the two quartiles in ``_q``."""
+    ends = [F.get(F.col("_q"), i).cast("double").alias(name) for i, name in enumerate(("q1", "q3"))]
+    return _fences(quartiles.select(group, *ends), k)
+
+
+def _with_outliers(fences: DataFrame, values: DataFrame, group: str, value: str, weight: Column) -> DataFrame:
+    """The fences with the summed weight of the values outside them."""
+    v = F.col(value)
+    outside = (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
+    outliers = values.join(fences.select(group, "lower_fence", "upper_fence"), group).groupBy(group).agg(
+        F.coalesce(F.sum(F.when(outside, weight)), F.lit(0)).cast("bigint").alias("outliers")
+    )
+    return fences.join(outliers, group).select(group, "q1", "q3", "lower_fence", "upper_fence", "outliers")
+
+
+def flag_outliers(trips: DataFrame, group: str = "pu_location_id", value: str = "fare_amount", k: float = 1.5) -> DataFrame:
+    """Quartiles, fences ``q1 - k*IQR`` and ``q3 + k*IQR`` and the number of values outside, per group.
 
     Trips are first reduced to one row per (group, value) with its count, a
     partial aggregate keyed on both, so a hot group is spread over many tasks by
-    its values. Exact quartiles (linear interpolation at p*(n-1)) are Spark's
+    its values. Quartiles (linear interpolation at p*(n-1)) are Spark's
     ``percentile`` over those distinct values weighted by their counts; outliers
     are summed from the same counts, so the trips are scanned once and never
-    joined back. Approximate mode uses the bounded-memory Greenwald-Khanna sketch
-    of ``percentile_approx`` (rank error at most n / accuracy) on the trips.
+    joined back.
     """
-    v = F.col(value)
-    base = trips.where(F.col(group).isNotNull() & v.isNotNull()).select(group, value)
-    counts = base.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    if approximate:
-        q = base.groupBy(group).agg(F.percentile_approx(v, [0.25, 0.75], accuracy).alias("_q"))
-    else:
-        q = counts.groupBy(group).agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias("_q"))
-    quartiles = q.select(
-        group, F.get(F.col("_q"), 0).cast("double").alias("q1"), F.get(F.col("_q"), 1).cast("double").alias("q3")
-    )
-    fences = _fences(quartiles, k)
-    # One row per group on the fence side: adaptive execution broadcasts it when
-    # the measured size is small and keeps a shuffle join otherwise.
-    outside = (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
-    outliers = counts.join(fences.select(group, "lower_fence", "upper_fence"), group).groupBy(group).agg(
-        F.coalesce(F.sum(F.when(outside, F.col("_n"))), F.lit(0)).cast("bigint").alias("outliers")
+    counts = _present(trips, group, value).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    quartiles = counts.groupBy(group).agg(
+        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.75)), F.col("_n")).alias("_q")
     )
-    return fences.join(outliers, group).select(group, "q1", "q3", "lower_fence", "upper_fence", "outliers")
+    return _with_outliers(_named_fences(quartiles, group, k), counts, group, value, F.col("_n"))
 
 
-def flag_outliers(trips: DataFrame, **kwargs) -> DataFrame:
-    """Exact interquartile-range fare fences per pickup zone with outlier counts."""
-    return fare_fences(trips, approximate=False, **kwargs)
+def fare_outlier_fences_approx(trips: DataFrame, group: str = "pu_location_id", value: str = "fare_amount",
+                               k: float = 1.5, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """As ``flag_outliers``, with quartiles from a sketch of bounded size per group.
 
-
-def fare_outlier_fences_approx(trips: DataFrame, **kwargs) -> DataFrame:
-    """Approximate fences for very large tables (bounded sketch per zone)."""
-    return fare_fences(trips, approximate=True, **kwargs)
+    The rank error is at most n / accuracy. Both passes over the trips, for the sketches
+    and for the count of outliers, are combined inside each task, so no trip is shuffled
+    as long as the fences are few enough to be broadcast.
+    """
+    values = _present(trips, group, value)
+    quartiles = values.groupBy(group).agg(F.percentile_approx(value, [0.25, 0.75], accuracy).alias("_q"))
+    shared_work_dir(trips.sparkSession)
+    fences = _named_fences(quartiles, group, k).checkpoint()
+    if fences.count() <= BROADCAST_GROUPS:
+        fences = F.broadcast(fences)
+    return _with_outliers(fences, values, group, value, F.lit(1))

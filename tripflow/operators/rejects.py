@@ -64,6 +64,38 @@ def rejected_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Data
     return replicate_rows(emitted, "_copies").select(*CANONICAL_COLUMNS, "reason")
 
 
+def _counted_per_file(raw: DataFrame, rules: CleaningRules, file_col: str) -> DataFrame:
+    """Identical canonical rows of one file as one row with their number ``_n``, reason and speed.
+
+    ``_first`` marks the file whose copy cleaning keeps: the first one in name order.
+    """
+    canonical = to_canonical(raw).select(*CANONICAL_COLUMNS, F.col(file_col).alias("_file"))
+    groups = (
+        canonical.withColumn("reason", rejection_reason(rules))
+        .groupBy(*CANONICAL_COLUMNS, "reason", "_file")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    first_file = Window.partitionBy(*CANONICAL_COLUMNS, "reason").orderBy(F.col("_file").asc_nulls_first())
+    return _with_speed(groups.withColumn("_first", F.row_number().over(first_file) == 1))
+
+
+def rejected_with_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, file_col: str = "source_file") -> DataFrame:
+    """The rows of ``rejected_trips``, each with the delivered file that this copy came from.
+
+    Of copies in several files, cleaning keeps one from the first file in name order; all
+    others are duplicates of their own files. A file's rows minus its rejected rows are the
+    trips that it contributes.
+    """
+    kept = F.col("reason").isNull()
+    kept_here = kept & F.col("_first")
+    rejected_copies = F.array(
+        F.struct(F.coalesce("reason", F.lit("duplicate")).alias("_reason"), (F.col("_n") - F.when(kept_here, 1).otherwise(0)).alias("_copies")),
+        F.struct(F.lit("speed").alias("_reason"), F.when(kept_here & _too_fast(rules), 1).otherwise(0).cast("long").alias("_copies")),
+    )
+    emitted = _counted_per_file(raw, rules, file_col).select(*CANONICAL_COLUMNS, F.col("_file").alias(file_col), F.inline(rejected_copies))
+    return replicate_rows(emitted.withColumnRenamed("_reason", "reason"), "_copies")
+
+
 def rejections_by_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
                        file_col: str = "source_file") -> DataFrame:
     """Rejected raw rows per delivered file and reason, with the file's raw rows.
@@ -82,15 +114,7 @@ def rejections_by_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
     first file of each group; a second partial aggregate then sums the counts per
     file, one column per reason, and the columns are unpivoted into rows.
     """
-    canonical = to_canonical(raw).select(*CANONICAL_COLUMNS, F.col(file_col).alias("_file"))
-    groups = (
-        canonical.withColumn("reason", rejection_reason(rules))
-        .groupBy(*CANONICAL_COLUMNS, "reason", "_file")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    first_file = Window.partitionBy(*CANONICAL_COLUMNS, "reason").orderBy(F.col("_file").asc_nulls_first())
-    ranked = _with_speed(groups.withColumn("_first", F.row_number().over(first_file) == 1))
-
+    ranked = _counted_per_file(raw, rules, file_col)
     n, reason, kept = F.col("_n"), F.col("reason"), F.col("reason").isNull()
     failed = [name for name, _ in cleaning_predicates(rules)]
     per_reason = {name: F.sum(F.when(reason == F.lit(name), n).otherwise(F.lit(0))) for name in failed}

@@ -190,17 +190,16 @@ def load_counts(raw: DataFrame, run_date=None, rules=None) -> DataFrame:
     )
 
 
-def run_summary(raw: DataFrame, cleaned: DataFrame, fact: DataFrame, zone_hour: DataFrame,
-                daily: DataFrame, run_date=None) -> DataFrame:
-    """Row counts of one load run: raw, cleaned, fact, zone-hour and daily rows."""
-    counts = combine_counts(
-        _row_count(raw, "raw_rows"),
-        _row_count(cleaned, "cleaned_rows"),
-        _row_count(fact, "fact_rows"),
-        _row_count(zone_hour, "zone_hour_rows"),
-        _row_count(daily, "daily_rows"),
-    )
-    return counts.select(
-        F.lit(parse_date(run_date)).alias("run_date"),
-        "raw_rows", "cleaned_rows", "fact_rows", "zone_hour_rows", "daily_rows",
+def route_travel_times(fact: DataFrame) -> DataFrame:
+    """Typical and slow travel times and the typical fare of each route by pickup hour.
+
+    A route leads from one zone to another, or stays in one. Percentiles are exact; their
+    state grows with a route's distinct durations and fares, not with its trips.
+    """
+    duration = F.percentile("trip_duration_minutes", [0.5, 0.9])
+    return fact.groupBy("pu_location_id", "do_location_id", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.get(duration, F.lit(0)).alias("median_minutes"),
+        F.get(duration, F.lit(1)).alias("p90_minutes"),
+        F.percentile("fare_amount", 0.5).alias("median_fare"),
     )

@@ -28,7 +28,7 @@ from tripflow.operators.merge import multiset_difference, rows_not_in
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
 from tripflow.schema import CANONICAL_COLUMNS, FACT_COLUMNS, SUMMARY_PARTITIONS, TRIP_PARTITIONS
 from tripflow.session import path_exists, remove_own_dir
-from tripflow.sources.jdbc import read_jdbc, write_jdbc
+from tripflow.sources.jdbc import read_by_hour, read_jdbc, write_jdbc
 from tripflow.sources.lake import append_partitioned, overwrite_partitions
 
 
@@ -50,6 +50,10 @@ class LakeLayout:
     def daily(self) -> str:
         return f"{self.root.rstrip('/')}/metrics_daily"
 
+    @property
+    def runs(self) -> str:
+        return f"{self.root.rstrip('/')}/load_runs"
+
     @property
     def staging(self) -> str:
         return f"{self.root.rstrip('/')}/_staging"
@@ -125,7 +129,8 @@ def load_batch(spark: SparkSession, raw: DataFrame, lake_root: str, run_date=Non
     trips to the trips table (partitioned by pickup year, month and day);
     recompute the summaries of its dates (partitioned by pickup date); then, when
     a serving connection is configured, append the missing serving trips and
-    refresh the serving summaries of those dates.
+    refresh the serving summaries of those dates. The run's row counts are kept
+    in the lake by run date.
     """
     day = parse_date(run_date)
     layout = LakeLayout(lake_root)
@@ -167,9 +172,17 @@ def load_batch(spark: SparkSession, raw: DataFrame, lake_root: str, run_date=Non
         "zone_hour_rows": zh_rows,
         "daily_rows": daily_rows,
     }
+    _store_counts(spark, layout, result)
     return result
 
 
+def _store_counts(spark: SparkSession, layout: LakeLayout, result: LoadResult) -> None:
+    """Keep the run's counts in the lake; those of an earlier load of the same run date are replaced."""
+    names = ["raw_rows", "cleaned_rows", "fact_rows", "zone_hour_rows", "daily_rows"]
+    counts = spark.range(1).select(*[F.lit(result.counts[n]).cast("bigint").alias(n) for n in names], F.lit(result.run_date).alias("run_date"))
+    overwrite_partitions(counts, layout.runs, ["run_date"])
+
+
 def new_serving_rows(projected: DataFrame, served: DataFrame) -> DataFrame:
     """Projected trips the serving table does not already hold, as a multiset.
 
@@ -200,7 +213,7 @@ _NO_TABLE = ("does not exist", "doesn't exist", "Invalid object name", "not foun
 def serving_frame(spark: SparkSession, serving: ServingConfig, table: str, like: DataFrame) -> DataFrame:
     """A serving table, or no rows if it is not there yet. Any other failure stops the load."""
     try:
-        return read_jdbc(spark, serving, table)
+        return (read_by_hour if "pickup_hour" in like.columns else read_jdbc)(spark, serving, table)
     except Exception as error:
         if not any(words in str(error) for words in _NO_TABLE):
             raise

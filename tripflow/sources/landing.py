@@ -51,18 +51,24 @@ def land_raw(raw: DataFrame, root: str, file_col: str = "source_file") -> None:
 
     Uses dynamic partition overwrite, so landing a file again replaces exactly
     that file's earlier rows and leaves every other landed file alone. Rows that
-    fell back to the default date carry ``fallback = true``.
+    fell back to the default date carry ``fallback = true``. A row without a file
+    name stops the landing, since such rows would replace those of other files.
     """
-    cols = landing_columns(file_col)
-    landed = raw.withColumns({k: cols[k] for k in ("landing_year", "landing_month", "landing_day", "fallback")})
-    if file_col != "source_file":
-        landed = landed.withColumn("source_file", F.col(file_col))
+    named = F.coalesce(F.col(file_col), F.raise_error(F.lit("a raw row has no file name")).cast("string"))
+    landed = raw.withColumn("source_file", named)
+    cols = landing_columns()
+    landed = landed.withColumns({k: cols[k] for k in ("landing_year", "landing_month", "landing_day", "fallback")})
     overwrite_partitions(landed, root, LANDING_PARTITIONS)
 
 
+def folder_values() -> dict[str, Column]:
+    """The values that name the landing folders, as written: an empty value's folder reads as NULL."""
+    return {c: F.coalesce(F.col(c), F.lit("")) for c in LANDING_PARTITIONS}
+
+
 def landed_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed file: landing folders, logical path, fallback flag and records."""
-    landed = spark.read.schema(landed_schema()).parquet(root)
+    landed = spark.read.schema(landed_schema()).parquet(root).withColumns(folder_values())
     return (
         landed.groupBy(*LANDING_PARTITIONS)
         .agg(F.count(F.lit(1)).alias("records"), F.bool_or("fallback").alias("fallback"))
@@ -70,21 +76,6 @@ def landed_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def landing_plan(raw: DataFrame, file_col: str = "source_file") -> DataFrame:
-    """Where each delivered file lands and how many records it holds (no write)."""
-    cols = landing_columns(file_col)
-    per_file = raw.groupBy(F.col(file_col).alias("source_file")).agg(F.count(F.lit(1)).alias("records"))
-    return per_file.select(
-        "source_file",
-        cols["landing_year"].alias("landing_year"),
-        cols["landing_month"].alias("landing_month"),
-        cols["landing_day"].alias("landing_day"),
-        cols["landing_path"].alias("landing_path"),
-        cols["fallback"].alias("fallback"),
-        "records",
-    )
-
-
 def run_date_from_path(landings: DataFrame, fallback_date="2024-01-01", path_col: str = "object_path",
                        param_col: str = "run_date_param") -> DataFrame:
     """Run date of each landing: a valid YYYY-MM-DD parameter, else the date of the

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tripflow.plans.load import LakeLayout, load_batch, read_trips
 from tripflow.schema import RAW_SCHEMA, ZONE_HOUR_COLUMNS
 from tripflow.session import path_exists
-from tripflow.sources.landing import LANDING_PREFIX, landed_schema
+from tripflow.sources.landing import LANDING_PREFIX, folder_values, landed_schema
 
 # Files read per micro-batch; bounds the size of one batch on a large backlog.
 # Each batch of the summary stream recomputes the summaries of every pickup date
@@ -43,11 +43,12 @@ def read_landed_stream(spark: SparkSession, landing_root: str, max_files: int =
         .option("ignoreMissingFiles", "true")
         .parquet(landing_root)
     )
-    path = F.concat_ws("/", F.lit(LANDING_PREFIX), "landing_year", "landing_month", "landing_day", "source_file")
     # All part files that one landing wrote carry the same id in their names.
     landing = F.regexp_extract(F.col("_metadata.file_name"), r"^part-\d+-([0-9a-f-]{36})", 1)
+    stream = stream.withColumn("landing_id", landing).withColumns(folder_values())
+    path = F.concat_ws("/", F.lit(LANDING_PREFIX), "landing_year", "landing_month", "landing_day", "source_file")
     raw_cols = [f.name for f in RAW_SCHEMA.fields]
-    return stream.select(*raw_cols, path.alias("landing_path"), landing.alias("landing_id"))
+    return stream.select(*raw_cols, path.alias("landing_path"), "landing_id")
 
 
 def _first_landings_only(spark: SparkSession, batch: DataFrame, log_dir: str, batch_id: int) -> DataFrame:
