@@ -50,6 +50,24 @@ def test_near_duplicates(docs):
     assert {(6, 1, 6, True), (7, 1, 6, False), (8, 0, 8, True), (None, 196, 0, False)} <= got
 
 
+def test_edited_copies_are_linked_as_by_comparing_all_pairs(spark):
+    draw, base = random.Random(5), words(150, 4)
+    texts = []
+    for _ in range(80):
+        text = list(base)
+        for place in draw.sample(range(150), draw.randrange(1, 12)):
+            text[place] = f"edit{draw.randrange(10**6)}"
+        texts.append(text[: draw.randrange(110, 151)])
+    sets = [{tuple(text[i : i + 5]) for i in range(len(text) - 4)} for text in texts]
+    lowest = list(range(len(sets)))
+    for _ in sets:
+        for i, a in enumerate(sets):
+            lowest[i] = min(lowest[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b))
+    assert len(set(lowest)) > 5
+    rows = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(rows).collect()} == dict(enumerate(lowest))
+
+
 def test_contamination(spark, docs):
     inside = " ".join(words(200, 2)[50:65])
     items = spark.createDataFrame([(9, inside.upper()), (10, inside), (11, "one"), (12, None), (13, "")], "item_id long, text string")

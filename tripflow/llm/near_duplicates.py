@@ -9,6 +9,8 @@ Equal sets are first reduced to one representative. In a band's bucket each docu
 compared with one centre, which joins most of a group of copies at linear cost; after that
 only documents of a bucket that are still in different components are compared with each
 other, which finds the remaining links without listing the pairs inside a group.
+Each set has a bitmap of parities, whose differing bits bound from below how many shingles
+two sets do not share; pairs that cannot be similar by this bound never leave the bucket.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.components import components
@@ -31,6 +33,8 @@ BANDS, BAND_ROWS = 56, 6
 SIMILAR = 75
 
 _FACTORS = mix(np.arange(1, BANDS * BAND_ROWS // 2 + 1, dtype=np.uint64)) | np.uint64(1)
+#: Words of 64 bits in a set's bitmap.
+MARK_WORDS = 16
 #: Shingles are compared by their first 40 bits when candidates are confirmed.
 _KEPT_BYTES = 5
 
@@ -54,28 +58,44 @@ def _bands(sets: Words) -> np.ndarray:
     return mix(bands + np.arange(BANDS, dtype=np.uint64))
 
 
+def _marks(sets: Words) -> np.ndarray:
+    """A bitmap per set, none of which may be empty: each bit tells whether an odd number of shingles fall on it."""
+    places = mix(sets.hashes + np.uint64(2))
+    words, bits = places % np.uint64(MARK_WORDS), np.uint64(1) << (places >> np.uint64(58))
+    marks = np.empty((len(sets.bounds) - 1, MARK_WORDS), np.uint64)
+    for i in range(MARK_WORDS):
+        marks[:, i] = np.bitwise_xor.reduceat(np.where(words == i, bits, np.uint64(0)), sets.bounds[:-1])
+    return marks
+
+
+def _lists(rows: np.ndarray, full: np.ndarray) -> pa.ListArray:
+    """The rows as lists for the sets that are ``full``, and empty lists for the others."""
+    ends = np.concatenate([[0], np.cumsum(full * rows.shape[1])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel().view(np.int64)))
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, sets in _text_sets(batch.column(1)):
             counts = sets.counts()
             full = counts > 0
             key = np.zeros((2, len(counts)), np.uint64)
-            bands = np.zeros((0, BANDS), np.uint64)
+            bands, marks = np.zeros((0, BANDS), np.uint64), np.zeros((0, MARK_WORDS), np.uint64)
             if full.any():
                 some = Words(sets.hashes, np.append(sets.bounds[:-1][full], sets.bounds[-1]))
                 key[0, full] = np.add.reduceat(mix(some.hashes), some.bounds[:-1])
                 key[1, full] = np.add.reduceat(mix(some.hashes + np.uint64(1)), some.bounds[:-1])
-                bands = _bands(some)
-            ends = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
+                bands, marks = _bands(some), _marks(some)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(first, len(counts)),
                     pa.array(counts, pa.int64()),
                     pa.array(key[0].view(np.int64)),
                     pa.array(key[1].view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel().view(np.int64))),
+                    _lists(bands, full),
+                    _lists(marks, full),
                 ],
-                ["doc_id", "n_shingles", "set_key", "set_check", "bands"],
+                ["doc_id", "n_shingles", "set_key", "set_check", "bands", "marks"],
             )
 
 
@@ -114,6 +134,14 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
 
+def _may_be_similar() -> Column:
+    """Whether the sets of ``a`` and ``b`` can reach the similarity, by their sizes and bitmaps."""
+    differing = sum(F.bit_count(F.col("a_marks")[i].bitwiseXOR(F.col("b_marks")[i])) for i in range(MARK_WORDS))
+    unshared = F.greatest(differing.cast("long"), F.abs(F.col("a_size") - F.col("b_size")))
+    both = F.col("a_size") + F.col("b_size")
+    return 100 * (both - unshared) >= SIMILAR * (both + unshared)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs ``(a, b)`` that are similar."""
     with_b = pairs.join(sets.toDF("b", "b_set"), "b")
@@ -136,13 +164,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = cut(
-        texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key long, set_check long, bands array<long>")
+        texts.mapInArrow(_sketches, "doc_id long, n_shingles long, set_key long, set_check long, bands array<long>, marks array<long>")
     )
     same_set = ["set_key", "set_check", "n_shingles"]
     classes = (
         sketches.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*same_set)
-        .agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("marks").alias("marks"))
     )
     in_band = cut(classes.select("doc", F.explode("bands").alias("band")))
     shared = in_band.groupBy("band").agg(F.count("*").alias("size"), F.min("doc").alias("centre")).where("size > 1")
@@ -162,11 +190,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     sizes = placed.groupBy("band", "label").count()
     main = sizes.groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    open_buckets = cut(placed.join(main.select("band", "main"), "band"))
-    strays = open_buckets.where("label <> main").select("band", F.col("doc").alias("b"), F.col("label").alias("b_label"))
+    open_buckets = placed.join(main.select("band", "main"), "band").join(classes.select("doc", "n_shingles", "marks"), "doc")
+    open_buckets = cut(open_buckets.select("band", "main", "doc", "label", "n_shingles", "marks"))
+    strays = open_buckets.where("label <> main").drop("main").toDF("band", "b", "b_label", "b_size", "b_marks")
     across = (
-        strays.join(open_buckets.withColumnRenamed("doc", "a"), "band")
-        .where("label <> b_label and (label = main or a < b)")
+        strays.join(open_buckets.toDF("band", "main", "a", "a_label", "a_size", "a_marks"), "band")
+        .where("a_label <> b_label and (a_label = main or a < b)")
+        .where(_may_be_similar())
         .select("a", "b")
         .distinct()
     )
@@ -176,7 +206,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = classes.select(*same_set, "doc").join(labels.withColumnRenamed("node", "doc"), "doc", "left")
     found = found.select(*same_set, F.coalesce("label", "doc").alias("component"))
     # Texts without shingles match no class; their ids spread them over the partitions.
-    keyed = sketches.drop("bands").withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.xxhash64("doc_id")))
+    keyed = sketches.drop("bands", "marks").withColumn("set_key", F.when(F.col("n_shingles") > 0, F.col("set_key")).otherwise(F.xxhash64("doc_id")))
     component = F.coalesce("component", "doc_id")
     return keyed.join(found, same_set, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.col("component").isNull()).alias("kept")
