@@ -11,7 +11,9 @@ from tripflow.config import ServingConfig
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.enrich import enrich_trips
 from tripflow.operators.summaries import zone_hour_summary
+from tripflow.plans.checked_load import load_and_check
 from tripflow.plans.load import LakeLayout, load_batch, read_trips
+from tripflow.quality.rules import ValidationError
 from tripflow.schema import ZONE_HOUR_COLUMNS
 from tripflow.sources.jdbc import embedded_database_url, read_jdbc
 from tripflow.sources.raw import read_table
@@ -101,3 +103,10 @@ def test_failed_serving_read_stops_the_load(spark, scratch, monkeypatch):
     monkeypatch.undo()
     assert read_jdbc(spark, cfg, cfg.trips_table).count() == 1
     assert read_jdbc(spark, cfg, cfg.zone_hour_table).count() == 1
+
+
+def test_a_failed_gate_is_signalled(spark, scratch):
+    raw = read_table(spark, data_dir("odd"), "trip_records")
+    with pytest.raises(ValidationError):
+        load_and_check(spark, raw, scratch, "2024-04-10", raise_on_fail=True)
+    assert load_and_check(spark, raw.limit(0), f"{scratch}/empty", "2024-04-10").count() == 0

@@ -1,5 +1,7 @@
 """Every job with reference SQL gives the same multiset of rows as DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from datasets import data_dir
@@ -94,6 +96,8 @@ CASES = {
     "refresh_serving_summaries": (W.refresh_serving_summaries, W.REFRESH_SERVING_SUMMARIES_SQL),
     "repair_serving_tables": (W.repair_serving_tables, W.REPAIR_SERVING_TABLES_SQL),
     "monthly_trip_load": (W.monthly_trip_load, W.MONTHLY_TRIP_LOAD_SQL),
+    # Days of the small tables have few trips; with this minimum some pass the gate.
+    "load_and_validate": (partial(W.load_and_validate, min_rows=10), W.LOAD_AND_VALIDATE_SQL.replace("1000 AS threshold", "10 AS threshold")),
 }
 
 

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.config import parse_date
+from tripflow.config import QualityRules, parse_date
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.enrich import enrich_trips, serving_projection
 from tripflow.operators.merge import upsert as _upsert
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
+from tripflow.plans.checked_load import load_and_check
 from tripflow.plans.load import LakeLayout, load_batch, new_serving_rows, read_trips, refresh_summary, serving_frame
 from tripflow.jobs.raw_trips import ENRICH_TRIPS_SQL, SERVING_PROJECTION_SQL, ZONE_HOUR_FROM_RAW_SQL
+from tripflow.jobs.served import SUITE_CHECKS, gate_sql, suite_sql
 from tripflow.schema import SERVING_TRIP_COLUMNS, ZONE_HOUR_KEYS
 from tripflow.session import new_run_dir
 from tripflow.sources import landing as L
@@ -157,11 +159,39 @@ def monthly_trip_load(spark: SparkSession, data_dir: str, run_date="2024-04-10")
     return read_trips(spark, LakeLayout(root))
 
 
+def load_and_validate(spark: SparkSession, data_dir: str, run_date="2024-04-10", min_rows: int = 1000) -> DataFrame:
+    """Load the raw trip records into fresh tables and check every loaded date there.
+
+    Dates that pass the gate are checked by the quality suite too. A configured serving
+    database is loaded and checked in place of the lake.
+    """
+    raw = read_table(spark, data_dir, "trip_records")
+    return load_and_check(spark, raw, new_run_dir(spark, "lake"), run_date, serving_from_conf(spark), rules=QualityRules(min_rows=min_rows))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables.
 
 WRITE_PARTITIONED_SQL = "SELECT * FROM served_trips"
 
+LOAD_AND_VALIDATE_SQL = f"""
+WITH served_trips AS ({SERVING_PROJECTION_SQL}),
+served_zone_hour AS (
+  SELECT pickup_date, pu_location_id, pickup_hour, count(*) AS trip_count FROM served_trips GROUP BY ALL
+),
+served_daily AS (
+  SELECT pickup_date, '2024-04-10' AS metric_date, sum(total_amount) AS total_revenue FROM served_trips GROUP BY pickup_date
+),
+gate AS (
+  SELECT 'gate' AS suite, "check", run_date, observed, status FROM ({gate_sql("2001-01-01", "2030-12-31")}) g
+  WHERE run_date IN (SELECT pickup_date FROM served_trips)
+)
+SELECT * FROM gate
+UNION ALL
+SELECT 'quality', "check", run_date, observed, status FROM ({suite_sql("2001-01-01", "2030-12-31", SUITE_CHECKS)}) q
+WHERE run_date IN (SELECT run_date FROM gate WHERE "check" = 'all' AND status = 'PASS')
+"""
+
 RUN_DATE_FROM_PATH_SQL = """
 WITH p AS (
   SELECT landing_id, object_path, trim(run_date_param, ' ') AS prm,

@@ -110,8 +110,8 @@ def stored_trips_for(spark: SparkSession, layout: LakeLayout, days: list[dt.date
 def recompute_summaries(spark: SparkSession, layout: LakeLayout, days: list[dt.date], run_date,
                         exact_zones: bool = False) -> tuple[int, int]:
     """Rewrite the zone-hour and daily partitions of the given dates from stored trips."""
-    trips = stored_trips_for(spark, layout, days)
-    if trips is None or not days:
+    trips = stored_trips_for(spark, layout, days) if days else None
+    if trips is None:
         return 0, 0
     zh_obs, daily_obs = Observation("zone_hour"), Observation("daily")
     zh = zone_hour_summary(trips, run_date).observe(zh_obs, F.count(F.lit(1)).alias("rows"))
@@ -151,14 +151,15 @@ def load_batch(spark: SparkSession, raw: DataFrame, lake_root: str, run_date=Non
         days = sorted(r[0] for r in staged.select("pickup_date").distinct().collect() if r[0] is not None)
         result.touched_dates = days
 
-        stored = stored_trips_for(spark, layout, days)
-        new = staged if stored is None else rows_not_in(staged, stored, CANONICAL_COLUMNS)
-        new = new.observe(obs_new, F.count(F.lit(1)).alias("rows"))
-        append_partitioned(new, layout.trips, TRIP_PARTITIONS)
+        if days:  # a batch without valid trips must not leave a trips table without files
+            stored = stored_trips_for(spark, layout, days)
+            new = staged if stored is None else rows_not_in(staged, stored, CANONICAL_COLUMNS)
+            new = new.observe(obs_new, F.count(F.lit(1)).alias("rows"))
+            append_partitioned(new, layout.trips, TRIP_PARTITIONS)
 
         zh_rows, daily_rows = recompute_summaries(spark, layout, days, day)
 
-        if serving.enabled:
+        if serving.enabled and days:
             refresh_serving(spark, layout, days, serving)
             result.served = True
     finally:
@@ -168,7 +169,7 @@ def load_batch(spark: SparkSession, raw: DataFrame, lake_root: str, run_date=Non
         "raw_rows": observed_rows(obs_raw),
         "cleaned_rows": observed_rows(obs_clean),
         "fact_rows": observed_rows(obs_fact),
-        "new_trip_rows": observed_rows(obs_new),
+        "new_trip_rows": observed_rows(obs_new) if days else 0,
         "zone_hour_rows": zh_rows,
         "daily_rows": daily_rows,
     }
