@@ -97,6 +97,36 @@ def test_licenses(spark):
     assert got == {0: ["MIT"], 1: [], 2: [], 3: ["CC-BY-NC-4.0"]}
 
 
+def test_standard_license_texts_and_headers(spark):
+    filler = " ".join(words(200, 4))
+    gnu = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    mit = """Copyright (c) 2020 A. Person. Permission is hereby granted, free of charge, to any person obtaining a copy
+        of this software and associated documentation files (the "Software"), to deal in the Software without restriction,
+        including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+        copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
+        conditions: The above copyright notice and this permission notice shall be included in all copies."""
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution. {}THIS SOFTWARE IS PROVIDED BY THE AUTHORS"""
+    third = """3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission. """
+    expected = {
+        mit: "MIT",
+        bsd.format(third): "BSD-3-Clause",
+        bsd.format(""): "BSD-2-Clause",
+        gnu.format("General", 3): "GPL-3.0",
+        gnu.format("General", 2): "GPL-2.0",
+        gnu.format("Affero General", 3): "AGPL-3.0",
+        gnu.format("Lesser General", "2.1"): "LGPL-2.1",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+    }
+    table = spark.createDataFrame([(i, f"{filler[i:]} {text} {filler}") for i, text in enumerate(expected)], "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in scan_licenses(table, notices(spark)).collect()}
+    assert got == {i: [license] for i, license in enumerate(expected.values())}
+
+
 def test_tokens_equal_those_of_the_library(docs):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
