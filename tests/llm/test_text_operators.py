@@ -89,6 +89,13 @@ def test_boilerplate_is_removed_and_copies_stay(spark):
     assert got[200][1] == 0 and got[300] == (None, 0) and got[301] == ("", 0)
 
 
+def test_a_long_menu_is_removed_from_a_short_page(spark):
+    menu = "\n".join(f"a long entry of the menu, number {i}" for i in range(20))
+    table = spark.createDataFrame([*[(i, f"{menu}\nown {i}", f"s{i}") for i in range(12)], (20, f"{menu}\n ", "s1")], "doc_id long, text string, source string")
+    got = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in remove_boilerplate(table).collect()}
+    assert got == {**{i: (f"own {i}", 20) for i in range(12)}, 20: (f"{menu}\n ", 0)}
+
+
 def test_licenses(spark):
     filler = " ".join(words(500, 4))
     texts = [f"{filler} released under the MIT license. {filler}", filler, None, "Licensed under CC BY-NC 4.0."]

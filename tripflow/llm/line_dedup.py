@@ -18,8 +18,6 @@ MIN_SITES = 10
 #: counts. Sketches of 4,096 registers have a standard error of 1.6 per cent.
 UNSURE = 0.1
 SKETCH_BITS = 12
-#: A document that is boilerplate by more than this share is itself a copy, and stays whole.
-MAX_SHARE = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -32,7 +30,7 @@ def _hashed(docs: DataFrame) -> DataFrame:
         docs.select("source", "key", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
         .select("source", "key", "at", F.trim("line").alias("line"))
         .where("line <> ''")
-        .select("source", "key", "at", F.xxhash64("line").alias("line"), F.char_length("line").alias("chars"))
+        .select("source", "key", "at", F.xxhash64("line").alias("line"))
     )
 
 
@@ -48,29 +46,29 @@ def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return sure.union(exact.where(F.col("sites") >= min_sites))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, max_share: float = MAX_SHARE) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """The documents without their boilerplate lines, and the number of these, ``lines_removed``.
 
     ``docs`` has ``text`` and ``source``, the site; all columns are returned, ``text`` changed.
     Lines are compared without blanks around them; blank lines are never removed. Lines
-    without a site are not counted, but removed where they are boilerplate elsewhere. If more
-    than ``max_share`` of a document's characters are boilerplate, the document is a copy
-    that spread as a whole: it is left as it is, for document-level deduplication.
+    without a site are not counted, but removed where they are boilerplate elsewhere. A
+    document without a line of its own is a copy that spread as a whole: it is left as it is,
+    for document-level deduplication.
 
     There is one row per input row. NULL and empty texts stay as they are.
     """
     own = docs.select(F.col("source").cast("string"), F.xxhash64("text").alias("key"), F.col("text").cast("string").alias("text"))
     common = hinted(cut(boilerplate_lines(own, min_sites).select("line")))
     shared = cut(_hashed(own).drop("source").join(common, "line", "left_semi").distinct())
-    places = shared.groupBy("key").agg(F.collect_list("at").alias("_places"), F.sum("chars").alias("_chars"))
+    places = shared.groupBy("key").agg(F.collect_list("at").alias("_places"))
     if shared.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
     places = places.withColumnRenamed("key", "_key")
 
-    split = docs.withColumns({"_key": F.xxhash64("text"), "_lines": _lines(F.col("text").cast("string")), "_size": F.char_length("text")})
+    split = docs.withColumns({"_key": F.xxhash64("text"), "_lines": _lines(F.col("text").cast("string"))})
     split = split.drop("text")
-    clean = F.col("_places").isNotNull() & (F.col("_chars") <= max_share * F.col("_size"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_places")
+    clean = F.col("_places").isNotNull() & F.exists(kept, lambda i: F.trim(F.col("_lines")[i]) != "")
     text = F.array_join(F.when(clean, F.transform(kept, lambda i: F.col("_lines")[i])).otherwise(F.col("_lines")), "\n")
     columns = [text.alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns]
     return split.join(places, "_key", "left").select(*columns, F.when(clean, F.size("_places")).otherwise(0).alias("lines_removed"))
