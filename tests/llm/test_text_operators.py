@@ -169,6 +169,15 @@ def test_shared_passages(spark):
     assert (row["doc_id"], row["start"], row["n_words"], row["first_doc_id"], row["first_start"]) == (1, 60, 90, 0, 100)
 
 
+def test_a_passage_with_every_fifth_word_changed(spark):
+    passage = words(100, 20)
+    changed = [f"new{i}" if i % 5 == 4 else word for i, word in enumerate(passage)]
+    texts = [words(80, 21) + passage + words(40, 22), words(30, 23) + changed + words(70, 24)]
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    (row,) = shared_passages(table).collect()
+    assert (row["doc_id"], row["start"], row["n_words"], row["first_start"]) == (1, 30, 99, 80)
+
+
 def test_chains_are_ordered_and_broken_by_long_gaps():
     assert sorted(chains([0, 10, 20, 500], [5, 15, 1, 505])) == [[0, 1], [2], [3]]
 
