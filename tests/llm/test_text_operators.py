@@ -178,6 +178,14 @@ def test_a_passage_with_every_fifth_word_changed(spark):
     assert (row["doc_id"], row["start"], row["n_words"], row["first_start"]) == (1, 30, 99, 80)
 
 
+def test_a_passage_whose_halves_stand_in_an_earlier_document(spark):
+    passage = words(60, 30)
+    texts = {1: passage[:30] + words(40, 31), 2: words(40, 32) + passage[30:], 100: words(50, 33) + passage, 200: passage + words(50, 34)}
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    (row,) = shared_passages(table).collect()
+    assert (row["doc_id"], row["start"], row["n_words"], row["first_doc_id"], row["first_start"]) == (200, 0, 60, 100, 50)
+
+
 def test_chains_are_ordered_and_broken_by_long_gaps():
     assert sorted(chains([0, 10, 20, 500], [5, 15, 1, 505])) == [[0, 1], [2], [3]]
 
