@@ -10,7 +10,7 @@ from tripflow.llm.bpe import encode_documents
 from tripflow.llm.chat import CONTENT, format_conversations, read_learned, read_turns
 from tripflow.llm.components import components
 from tripflow.llm.decontamination import contamination
-from tripflow.llm.language import identify_languages
+from tripflow.llm.language import TRAINING_DOCS, _sample, identify_languages
 from tripflow.llm.licenses import notices, scan_licenses
 from tripflow.llm.line_dedup import remove_boilerplate
 from tripflow.llm.near_duplicates import near_duplicates
@@ -160,6 +160,12 @@ def test_language_and_quality(spark):
     assert not verdicts[502] and verdicts[500] and sum(verdicts[i] for i in range(120)) >= 117
 
 
+def test_copies_do_not_crowd_out_other_training_texts(spark):
+    rows = [("aa", "one text")] * 2000 + [("aa", f"text {i}") for i in range(400)] + [("bb", "a copy")] * 600
+    got = _sample(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(set(got["aa"])) == len(got["aa"]) == TRAINING_DOCS and got["bb"] == ["a copy"]
+
+
 def test_shared_passages(spark):
     passage = words(90, 7)
     changed = [*passage[:30], "new", *passage[31:]]

@@ -13,13 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.frames import on_workers
 from tripflow.llm.words import hash_words, mix, text_slices
 
-#: The model is fitted to at most about so many documents of each language, chosen by a hash.
+#: The model is fitted to at most so many distinct texts of each language, chosen by a hash.
 TRAINING_DOCS = 250
 #: Made-up lines of training words, and the words of each; half of them change the language.
 TRAINING_LINES, LINE_WORDS = 24_000, 32
@@ -162,15 +162,14 @@ def _labelled(words: _Words, texts: int, weights: np.ndarray, moves: np.ndarray)
 
 
 def _sample(labelled: DataFrame) -> dict[str, list[str]]:
-    """Texts of each language, chosen by a hash of the text: the same in each run."""
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    share = F.lit(0.0)
-    for lang, count in counts.items():
-        share = F.when(F.col("lang") == lang, TRAINING_DOCS / count).otherwise(share)
-    texts: dict[str, list[str]] = {lang: [] for lang in counts}
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    for row in chosen.limit(2 * TRAINING_DOCS * len(counts)).collect() if counts else []:
-        texts[row["lang"]].append(row["text"])
+    """Distinct texts of each language, those of the smallest hashes: the same in each run."""
+    keyed = labelled.withColumn("key", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    first = keyed.select("lang", "key").distinct().withColumn("place", place).where(F.col("place") <= TRAINING_DOCS)
+    chosen = keyed.join(F.broadcast(first.drop("place")), ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text"))
+    texts: dict[str, list[str]] = {}
+    for row in sorted(chosen.collect(), key=lambda row: (row["lang"], row["key"])):
+        texts.setdefault(row["lang"], []).append(row["text"])
     return texts
 
 
