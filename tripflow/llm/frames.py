@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.session import shared_work_dir
+from tripflow.session import new_run_dir, shared_work_dir
 
 #: Most rows of narrow keys that are broadcast; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -40,3 +41,19 @@ def on_workers(spark: SparkSession, make: Callable[..., Any], *parts: Any) -> Ca
         return held["made"]
 
     return get
+
+
+def shared_file(spark: SparkSession, data: bytes) -> str:
+    """The name under which ``SparkFiles.get`` finds a file of these bytes in any task.
+
+    It is written to the cluster's shared folder; each machine fetches one copy of its own.
+    """
+    name = f"{uuid.uuid4().hex}.bin"
+    path = f"{new_run_dir(spark, 'files')}/{name}"
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    for start in range(0, len(data), 1 << 23):
+        out.write(bytearray(data[start : start + (1 << 23)]))
+    out.close()
+    spark.sparkContext.addFile(path)
+    return name

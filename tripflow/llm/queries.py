@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.bpe import encode_documents
 from tripflow.llm.decontamination import contamination
+from tripflow.llm.frames import cut
 from tripflow.llm.language import identify_languages
 from tripflow.llm.licenses import notices, scan_licenses
 from tripflow.llm.line_dedup import remove_boilerplate
@@ -16,9 +17,13 @@ from tripflow.llm.near_duplicates import near_duplicates
 from tripflow.llm.neighbours import nearest_neighbours
 from tripflow.llm.passages import shared_passages
 from tripflow.llm.quality import judge
+from tripflow.llm.ranking import index_documents, search
+from tripflow.llm.url_filter import judge_urls
 
 #: The vocabulary's file in the folder that the environment variable TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
+#: Host, path, and whether pages there are blocked.
+URL_RULES = [("org", "/", False), ("example.org", "/es/", True), ("example.org", "/en/1", True), ("com", "/fr/", False), ("com", "/de/", True)]
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -90,3 +95,15 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest embeddings of each fiftieth one, among all others."""
     return nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the address of each page is allowed, and the rule that says so."""
+    return judge_urls(_table(spark, sf_dir, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, blocked boolean"))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    items = _table(spark, sf_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    found = search(cut(index_documents(_table(spark, sf_dir, "documents"))), items)
+    return found.withColumnRenamed("query_id", "item_id")
