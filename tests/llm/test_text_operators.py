@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tripflow.llm import quality
 from tripflow.llm.bpe import encode_documents
 from tripflow.llm.chat import CONTENT, format_conversations, read_learned, read_turns
 from tripflow.llm.components import components
@@ -160,6 +161,26 @@ def test_language_and_quality(spark):
     assert not verdicts[502] and verdicts[500] and sum(verdicts[i] for i in range(120)) >= 117
 
 
+def test_languages_beside_empty_texts(spark):
+    kinds = {"aa": ["bara", "tolo", "miku"], "bb": ["xyrk", "qwol", "zzik"]}
+    draw = random.Random(7)
+    texts = [(" ".join(draw.choice(kinds[lang]) for _ in range(30)), lang) for _ in range(40) for lang in kinds]
+    rows = [(None, None), ("", None), *[row for pair in texts for row in (pair, ("", None), (None, None), ("12", None))]]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string").coalesce(1)
+    for row in identify_languages(table, F.lit(True)).collect():
+        expected = rows[row["doc_id"]][1]
+        assert row["lang_pred"] == (expected or "und") and (row["score"] > 0.9) == bool(expected)
+
+
+def test_a_divided_model_gives_the_same_scores(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, " ".join(words(40, i))) for i in range(60)] + [(99, "#@! \u00e9" * 9), (100, None)], "doc_id long, text string")
+    model = quality.train(texts.where("doc_id < 50"))
+    whole = {row["doc_id"]: row["loss"] for row in quality.score(texts, model).collect()}
+    monkeypatch.setattr(quality, "SHARD_ROWS", model.count() // 4)
+    parts = {row["doc_id"]: row["loss"] for row in quality.score(texts, model).collect()}
+    assert parts == pytest.approx(whole, rel=1e-5) and len(whole) == 62
+
+
 def test_copies_do_not_crowd_out_other_training_texts(spark):
     rows = [("aa", "one text")] * 2000 + [("aa", f"text {i}") for i in range(400)] + [("bb", "a copy")] * 600
     got = _sample(spark.createDataFrame(rows, "lang string, text string"))
@@ -217,6 +238,47 @@ def test_nearest_neighbours_ties_and_odd_vectors(spark):
     assert [(r["vec_id"], r["score"]) for r in got] == [(2, 1.0), (3, 1.0)]
 
 
+def test_neighbours_equal_those_of_all_pairs(spark):
+    draw = random.Random(8)
+    vectors = {i: [draw.gauss(0, 1) for _ in range(6)] for i in range(400)}
+    vectors |= {1000 + i: vectors[i] for i in range(5)}
+    scaled = [(i, [x * (1e200, 1.0, 1e-200)[i % 3] for x in vector]) for i, vector in vectors.items()]
+    got = nearest_neighbours(spark.createDataFrame(scaled, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0)
+    rows = {(row["query_id"], row["rank"]): (row["vec_id"], row["score"]) for row in got.collect()}
+    agreeing = 0
+    for query in (i for i in vectors if i % 20 == 0):
+        def cosine(i, q=vectors[query]):
+            v = vectors[i]
+            return sum(a * b for a, b in zip(q, v, strict=True)) / (sum(a * a for a in q) * sum(b * b for b in v)) ** 0.5
+        best = sorted((-round(cosine(i), 9), i) for i in vectors if i != query)[:5]
+        for rank, (score, vec_id) in enumerate(best, 1):
+            agreeing += rows[query, rank][0] == vec_id and abs(rows[query, rank][1] + score) < 1e-8
+    assert agreeing >= 0.95 * len(rows) and len(rows) == 5 * sum(i % 20 == 0 for i in vectors)
+
+
+@pytest.mark.parametrize("changed", [0.0, 0.1, 0.2])
+def test_changed_passages_are_found(spark, changed):
+    draw = random.Random(int(changed * 10))
+    rows, planted = [], {}
+    for i in range(60):
+        passage = words(80, 1000 + i)
+        rows.append((i, " ".join(words(30, 2000 + i) + passage)))
+        edited = [f"new{draw.randrange(10**6)}" if draw.random() < changed else word for word in passage]
+        rows.append((100 + i, " ".join(edited + words(30, 3000 + i))))
+        # An aligned stretch that agrees well enough exists, found by trying all of them.
+        same = [a == b for a, b in zip(passage, edited, strict=True)]
+        planted[100 + i] = any(sum(same[a:b]) >= 0.8 * (b - a) for a in range(31) for b in range(a + 50, 81))
+    got = {(row["doc_id"], row["first_doc_id"]) for row in shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = {(i, i - 100) for i, there in planted.items() if there}
+    assert got <= {(i, i - 100) for i in planted} and len(got & expected) >= 0.9 * len(expected) > 30
+
+
+def test_texts_of_one_repeated_word(spark):
+    table = spark.createDataFrame([(1, "spam " * 900), (2, f"{' '.join(words(70, 1))} {'spam ' * 400}")], "doc_id long, text string")
+    covered = {place for row in shared_passages(table).collect() for place in range(row["start"], row["start"] + row["n_words"])}
+    assert covered == set(range(70, 470))
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from tripflow.llm.frames import on_workers
 
 #: Encoded words that a task remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
-SLICE_CHARS = 1 << 20
+REMEMBERED_WORDS = 200_000
+SLICE_BYTES = 1 << 18
 _NONE = np.iinfo(np.int64).max
 
 
@@ -179,20 +180,19 @@ class Tokenizer:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-def _slices(texts: list[str | None]) -> Iterator[list[str | None]]:
-    some, size = [], 0
-    for text in texts:
-        some.append(text)
-        size += len(text or "")
-        if size > SLICE_CHARS:
-            yield some
-            some, size = [], 0
-    if some:
-        yield some
+def _slices(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts in order, about a quarter of a megabyte at a time."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + SLICE_BYTES, "right")))
+        yield texts.slice(first, last - first).to_pylist()
+        first = last
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Every document's tokens: ``doc_id, ids, decoded``.
+def encode_documents(docs: DataFrame, tokenizer_file: str, decode: bool = True) -> DataFrame:
+    """Every document's tokens: ``doc_id, ids, decoded``; without ``decode``, only the former two.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored, and there is one row per
     input row. ``ids`` holds little-endian unsigned 32-bit integers, the form in which
@@ -203,6 +203,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as file:
         shared = on_workers(docs.sparkSession, Tokenizer, file.read())
 
+    names = ["doc_id", "ids", *(["decoded"] if decode else [])]
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared()
         sizes: list[tuple[pa.Array, int]] = []
@@ -210,21 +212,17 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         def texts() -> Iterator[list[str | None]]:
             for batch in batches:
                 first = 0
-                for some in _slices(batch.column(1).to_pylist()):
+                for some in _slices(batch.column(1)):
                     sizes.append((batch.column(0), first))
                     first += len(some)
                     yield some
 
         for encoded in tokenizer.encode(texts()):
             doc_ids, first = sizes.pop()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    doc_ids.slice(first, len(encoded)),
-                    pa.array([ids.astype("<u4").tobytes() for ids in encoded], pa.binary()),
-                    pa.array([tokenizer.decode(ids) for ids in encoded], pa.string()),
-                ],
-                ["doc_id", "ids", "decoded"],
-            )
+            columns = [doc_ids.slice(first, len(encoded)), pa.array([ids.astype("<u4").tobytes() for ids in encoded], pa.binary())]
+            if decode:
+                columns.append(pa.array([tokenizer.decode(ids) for ids in encoded], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(rows, "doc_id long, ids binary, decoded string")
+    return texts.mapInArrow(rows, "doc_id long, ids binary" + ", decoded string" * decode)

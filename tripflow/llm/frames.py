@@ -26,6 +26,14 @@ def hinted(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """The name, made longer until no column has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def on_workers(spark: SparkSession, make: Callable[..., Any], *parts: Any) -> Callable[[], Any]:
     """A function that gives ``make(*parts)`` in any task.
 

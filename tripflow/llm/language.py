@@ -57,7 +57,7 @@ class _Words:
         breaks = np.zeros(len(letters), np.int64)
         breaks[at] = data == ord("\n")
         places = inside[self.starts]
-        self.texts = np.searchsorted(at[offsets[1:] - 1] if len(data) else at, places) if len(data) else places
+        self.texts = np.searchsorted(offsets, np.searchsorted(at, places), "right") - 1  # of empty texts, the last one begins there
         self.lines = np.cumsum(breaks)[places]
 
     @staticmethod

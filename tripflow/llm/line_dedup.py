@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.frames import BROADCAST_ROWS, cut, hinted
+from tripflow.llm.frames import BROADCAST_ROWS, cut, hinted, unused
 
 #: A line on so many sites is boilerplate.
 MIN_SITES = 10
@@ -57,18 +57,18 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
 
     There is one row per input row. NULL and empty texts stay as they are.
     """
-    own = docs.select(F.col("source").cast("string"), F.xxhash64("text").alias("key"), F.col("text").cast("string").alias("text"))
+    own = docs.select(F.col("source").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("key"), F.col("text").cast("string").alias("text"))
     common = hinted(cut(boilerplate_lines(own, min_sites).select("line")))
     shared = cut(_hashed(own).drop("source").join(common, "line", "left_semi").distinct())
-    places = shared.groupBy("key").agg(F.collect_list("at").alias("_places"))
+    key, lines, at = (unused(docs, name) for name in ("key", "lines", "places"))
+    places = shared.groupBy(F.col("key").alias(key)).agg(F.collect_list("at").alias(at))
     if shared.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
-    places = places.withColumnRenamed("key", "_key")
 
-    split = docs.withColumns({"_key": F.xxhash64("text"), "_lines": _lines(F.col("text").cast("string"))})
+    split = docs.withColumns({key: F.xxhash64(F.col("text").cast("string")), lines: _lines(F.col("text").cast("string"))})
     split = split.drop("text")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_places")
-    clean = F.col("_places").isNotNull() & F.exists(kept, lambda i: F.trim(F.col("_lines")[i]) != "")
-    text = F.array_join(F.when(clean, F.transform(kept, lambda i: F.col("_lines")[i])).otherwise(F.col("_lines")), "\n")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), at)
+    clean = F.col(at).isNotNull() & F.exists(kept, lambda i: F.trim(F.col(lines)[i]) != "")
+    text = F.array_join(F.when(clean, F.transform(kept, lambda i: F.col(lines)[i])).otherwise(F.col(lines)), "\n")
     columns = [text.alias("text") if name == "text" else F.col(f"`{name}`") for name in docs.columns]
-    return split.join(places, "_key", "left").select(*columns, F.when(clean, F.size("_places")).otherwise(0).alias("lines_removed"))
+    return split.join(places, key, "left").select(*columns, F.when(clean, F.size(at)).otherwise(0).alias("lines_removed"))

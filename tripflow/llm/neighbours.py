@@ -106,7 +106,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         column = table["embedding"].combine_chunks()
-        return column.flatten().to_numpy().reshape(len(column), -1), table["vec_id"].to_numpy()
+        vectors = column.flatten().to_numpy().reshape(len(column), -1)
+        # Powers of two change no digit of a cosine, but keep the squares of extreme vectors in range.
+        return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1]), table["vec_id"].to_numpy()
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = _search(*matrix(left), *matrix(right), k) if len(left) and len(right) else []

@@ -167,7 +167,8 @@ def _shards(model: DataFrame) -> list[Callable[[], _Shard]]:
             for batch in batches:
                 size, gram = batch.column(0).to_numpy(), batch.column(1).to_numpy()
                 # A row serves as an n-gram by its context, and as a context by its own last bytes.
-                keep = (size <= 2) | (_shard_of(gram >> 8, count) == number) | (_shard_of(gram, count) == number)
+                # Full n-grams are no contexts: a second shard that had them would count them too.
+                keep = (size <= 2) | (_shard_of(gram >> 8, count) == number) | (size < ORDER) & (_shard_of(gram, count) == number)
                 yield batch.filter(pa.array(keep))
 
         return rows

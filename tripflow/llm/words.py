@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _POWER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _STEP = 0xD1342543DE82EF95
@@ -73,7 +73,7 @@ class Words:
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of texts of about a megabyte: first text, bytes, and byte offsets of the texts.
+    """Runs of texts of about a quarter of a megabyte: first text, bytes, and byte offsets of the texts.
 
     A longer text is a run of its own. NULL counts as the empty text.
     """
