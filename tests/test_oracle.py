@@ -96,6 +96,7 @@ CASES = {
     "refresh_serving_summaries": (W.refresh_serving_summaries, W.REFRESH_SERVING_SUMMARIES_SQL),
     "repair_serving_tables": (W.repair_serving_tables, W.REPAIR_SERVING_TABLES_SQL),
     "monthly_trip_load": (W.monthly_trip_load, W.MONTHLY_TRIP_LOAD_SQL),
+    "backfill_landings": (W.backfill_landings, W.BACKFILL_LANDINGS_SQL),
     # Days of the small tables have few trips; with this minimum some pass the gate.
     "load_and_validate": (partial(W.load_and_validate, min_rows=10), W.LOAD_AND_VALIDATE_SQL.replace("1000 AS threshold", "10 AS threshold")),
 }

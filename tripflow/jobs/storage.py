@@ -14,9 +14,10 @@ from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.enrich import enrich_trips, serving_projection
 from tripflow.operators.merge import upsert as _upsert
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
+from tripflow.plans.backfill import backfill
 from tripflow.plans.checked_load import load_and_check
 from tripflow.plans.load import LakeLayout, load_batch, new_serving_rows, read_trips, refresh_summary, serving_frame
-from tripflow.jobs.raw_trips import ENRICH_TRIPS_SQL, SERVING_PROJECTION_SQL, ZONE_HOUR_FROM_RAW_SQL
+from tripflow.jobs.raw_trips import CANONICAL_LIST, CANONICAL_TRIPS_SQL, CLEAN_FILTER_SQL, ENRICH_TRIPS_SQL, SERVING_PROJECTION_SQL, ZONE_HOUR_FROM_RAW_SQL
 from tripflow.jobs.served import SUITE_CHECKS, gate_sql, suite_sql
 from tripflow.schema import SERVING_TRIP_COLUMNS, ZONE_HOUR_KEYS
 from tripflow.session import new_run_dir
@@ -169,6 +170,12 @@ def load_and_validate(spark: SparkSession, data_dir: str, run_date="2024-04-10",
     return load_and_check(spark, raw, new_run_dir(spark, "lake"), run_date, serving_from_conf(spark), rules=QualityRules(min_rows=min_rows))
 
 
+def backfill_landings(spark: SparkSession, data_dir: str, run_date="2024-04-10") -> DataFrame:
+    """Load every landed file into a fresh lake; report each landing as a run of its own."""
+    landings, raw = read_table(spark, data_dir, "landed_objects"), read_table(spark, data_dir, "trip_records")
+    return backfill(spark, landings, raw, new_run_dir(spark, "lake"), run_date)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables.
 
@@ -313,3 +320,35 @@ REPAIR_SERVING_TABLES_SQL = f"""
 WITH trips AS (SELECT DISTINCT {", ".join(SERVING_TRIP_COLUMNS)} FROM served_trips)
 {_ZONE_HOUR_SELECT} FROM trips GROUP BY pickup_date, pu_location_id, pickup_hour
 """
+
+BACKFILL_LANDINGS_SQL = f"""
+WITH turns AS (
+  SELECT landing_id, file_name, row_number() OVER (ORDER BY landed_at, landing_id) AS turn FROM landed_objects
+),
+cleaned AS (
+  SELECT DISTINCT {CANONICAL_LIST}, source_file FROM ({CANONICAL_TRIPS_SQL}) c WHERE {CLEAN_FILTER_SQL}
+),
+timed AS (
+  SELECT *, date_diff('second', date_trunc('second', pickup_datetime), date_trunc('second', dropoff_datetime)) / 3600.0::DOUBLE AS hours
+  FROM cleaned
+),
+batches AS (
+  SELECT t.landing_id, t.turn, c.*, NOT coalesce(hours > 0 AND trip_distance / hours > 200, false) AS fact
+  FROM turns t JOIN timed c ON c.source_file = t.file_name
+),
+credited AS (
+  SELECT *, row_number() OVER (PARTITION BY fact, {CANONICAL_LIST} ORDER BY turn) = 1 AS is_new FROM batches
+),
+counts AS (
+  SELECT landing_id, count(*) AS cleaned_rows, count_if(fact) AS fact_rows,
+    count(DISTINCT (CAST(pickup_datetime AS DATE), pu_location_id, hour(pickup_datetime))) FILTER (fact) AS zone_hour_rows,
+    count(DISTINCT CAST(pickup_datetime AS DATE)) FILTER (fact) AS daily_rows, count_if(fact AND is_new) AS new_trips
+  FROM credited GROUP BY landing_id
+),
+raw_counts AS (SELECT source_file, count(*) AS raw_rows FROM trip_records GROUP BY source_file)
+SELECT l.landing_id, l.object_path, d.run_date, coalesce(raw_rows, 0) AS raw_rows, coalesce(cleaned_rows, 0) AS cleaned_rows,
+  coalesce(fact_rows, 0) AS fact_rows, coalesce(zone_hour_rows, 0) AS zone_hour_rows, coalesce(daily_rows, 0) AS daily_rows,
+  coalesce(new_trips, 0) AS new_trips
+FROM landed_objects l JOIN ({RUN_DATE_FROM_PATH_SQL}) d USING (landing_id)
+LEFT JOIN counts c USING (landing_id) LEFT JOIN raw_counts r ON r.source_file = l.file_name
+"""

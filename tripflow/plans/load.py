@@ -18,6 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from tripflow.operators.merge import multiset_difference, rows_not_in
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
 from tripflow.schema import CANONICAL_COLUMNS, FACT_COLUMNS, SUMMARY_PARTITIONS, TRIP_PARTITIONS
 from tripflow.session import path_exists, remove_own_dir
-from tripflow.sources.jdbc import read_by_hour, read_jdbc, write_jdbc
+from tripflow.sources.jdbc import read_by_hour, read_jdbc, replace_dates, write_jdbc
 from tripflow.sources.lake import append_partitioned, overwrite_partitions
 
 
@@ -74,11 +75,13 @@ def observed_rows(obs: Observation) -> int:
 
     Adaptive execution replaces a branch it has proven empty with an empty
     relation, and the observation node goes with it; no metrics then means no
-    rows.
+    rows, and shows as a missing row. Any other failure is raised.
     """
     try:
         return int(obs.get.get("rows", 0))
-    except Exception:
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "NullPointerException":
+            raise
         return 0
 
 
@@ -226,27 +229,19 @@ def refresh_serving(spark: SparkSession, layout: LakeLayout, days: list[dt.date]
 
     Trips: append only the projected trips that the serving table lacks for those
     dates (materialised before writing, since the write changes what is read).
-    Summaries: rewrite the table with the touched dates' rows replaced, keeping
-    the table definition (truncate instead of drop). If a write fails, the staged
-    copies are left, since they may hold the only rows of a half-written table.
+    Summaries: replace the rows of the touched dates in one transaction each, so
+    that other dates stay as they are and a failure leaves the old rows.
     """
-    staged_paths = []
     projected = serving_projection(stored_trips_for(spark, layout, days))
     current = serving_frame(spark, serving, serving.trips_table, projected)
     current = current.where(F.col("pickup_date").isin(days))
-    missing, p = _stage(spark, new_serving_rows(projected, current), layout.staging)
-    staged_paths.append(p)
+    missing, staged = _stage(spark, new_serving_rows(projected, current), layout.staging)
     write_jdbc(missing, serving, serving.trips_table, mode="append")
+    remove_own_dir(spark, staged)
 
     for table, path in ((serving.zone_hour_table, layout.zone_hour), (serving.daily_table, layout.daily)):
         fresh = spark.read.parquet(path).where(F.col("pickup_date").isin(days))
-        fresh = _text_stamps(fresh)
-        cur = serving_frame(spark, serving, table, fresh)
-        merged, p = _stage(spark, refresh_summary(cur, fresh.select(*cur.columns)), layout.staging)
-        staged_paths.append(p)
-        write_jdbc(merged, serving, table, mode="overwrite")
-    for p in staged_paths:
-        remove_own_dir(spark, p)
+        replace_dates(_text_stamps(fresh), serving, table, days)
 
 
 def _text_stamps(df: DataFrame) -> DataFrame:
