@@ -75,12 +75,12 @@ def observed_rows(obs: Observation) -> int:
 
     Adaptive execution replaces a branch it has proven empty with an empty
     relation, and the observation node goes with it; no metrics then means no
-    rows, and shows as a missing row. Any other failure is raised.
+    rows, and their missing schema fails an assertion. Any other failure is raised.
     """
     try:
         return int(obs.get.get("rows", 0))
     except Py4JJavaError as error:
-        if error.java_exception.getClass().getSimpleName() != "NullPointerException":
+        if error.java_exception.getClass().getSimpleName() != "AssertionError":
             raise
         return 0
 
