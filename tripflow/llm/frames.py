@@ -21,6 +21,14 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of steps that nothing refers to any more.
+
+    It does so when the driver collects garbage, which a job with little work there rarely does.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def hinted(keys: DataFrame) -> DataFrame:
     """``keys``, with a broadcast hint if they are few. They are counted, so store them before."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
