@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable
 from typing import Any
@@ -25,7 +26,9 @@ def release(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files of steps that nothing refers to any more.
 
     It does so when the driver collects garbage, which a job with little work there rarely does.
+    Frames refer to themselves in Python, so that they are collected there first.
     """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 
