@@ -26,6 +26,8 @@ CASES = {
     "quarantine_lineage": (R.quarantine_lineage, R.QUARANTINE_LINEAGE_SQL),
     "route_travel_times": (R.route_travel_times, R.ROUTE_TRAVEL_TIMES_SQL),
     "corrected_trip_copies": (R.corrected_trip_copies, R.CORRECTED_TRIP_COPIES_SQL),
+    "delivery_drift": (R.delivery_drift, R.DELIVERY_DRIFT_SQL),
+    "trips_under_way": (R.trips_under_way, R.TRIPS_UNDER_WAY_SQL),
     "trip_duration": (R.trip_duration, R.TRIP_DURATION_SQL),
     "trip_speed": (R.trip_speed, R.TRIP_SPEED_SQL),
     "fare_per_mile": (R.fare_per_mile, R.FARE_PER_MILE_SQL),
@@ -97,6 +99,8 @@ CASES = {
     "repair_serving_tables": (W.repair_serving_tables, W.REPAIR_SERVING_TABLES_SQL),
     "monthly_trip_load": (W.monthly_trip_load, W.MONTHLY_TRIP_LOAD_SQL),
     "backfill_landings": (W.backfill_landings, W.BACKFILL_LANDINGS_SQL),
+    "settle_corrected_trips": (W.settle_corrected_trips, W.SETTLE_CORRECTED_TRIPS_SQL),
+    "daily_figures_history": (W.daily_figures_history, W.DAILY_FIGURES_HISTORY_SQL),
     # Days of the small tables have few trips; with this minimum some pass the gate.
     "load_and_validate": (partial(W.load_and_validate, min_rows=10), W.LOAD_AND_VALIDATE_SQL.replace("1000 AS threshold", "10 AS threshold")),
 }

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import cleaning as C
 from tripflow.operators.enrich import add_metrics, enrich_trips, serving_projection, stamp_processing
+from tripflow.operators.occupancy import trips_under_way as _trips_under_way
 from tripflow.operators.rejects import rejected_trips, rejected_with_file, rejections_by_file
 from tripflow.operators.summaries import cleaning_retention, daily_summary, load_counts, zone_hour_summary
 from tripflow.operators.summaries import route_travel_times as _route_travel_times
+from tripflow.quality.drift import delivery_drift as _delivery_drift
 from tripflow.quality.tables import check_date_range, check_schema, corrected_copies
-from tripflow.schema import CANONICAL_COLUMNS
+from tripflow.schema import CANONICAL_COLUMNS, RAW_SCHEMA
 from tripflow.session import new_run_dir
 from tripflow.sources.lake import write_quarantine
 from tripflow.sources.raw import read_table
@@ -94,6 +96,16 @@ def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return _route_travel_times(_fact(spark, data_dir))
 
 
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips under way in each hour, the most at one instant, and the minutes they take."""
+    return _trips_under_way(_fact(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered file and column, how far its values lie from those of all other files."""
+    return _delivery_drift(spark, _raw(spark, data_dir))
+
+
 def _quarantined(spark: SparkSession, rows: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "quarantine")
     write_quarantine(rows, path)
@@ -446,7 +458,7 @@ _DUCK_CAST = {"int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR", "timest
 
 def _uncastable_sql(column: str, expected: str) -> str:
     value = f"trunc({column})" if expected == "int" else column
-    return f"count_if({column} IS NOT NULL AND TRY_CAST({value} AS {_DUCK_CAST[expected]}) IS NULL) AS {column}"
+    return f"count_if({column} IS NOT NULL AND TRY_CAST({column} AS {_DUCK_CAST[expected]}) IS NULL) AS {column}"
 
 
 _EXPECTED_RAW_SQL = ", ".join(f"('{c}', '{t}')" for c, t in _EXPECTED_RAW)
@@ -472,3 +484,36 @@ SELECT coalesce(e.column_name, a.column_name) AS column_name, e.expected_type, a
 FROM expected e FULL OUTER JOIN actual a ON lower(e.column_name) = lower(a.column_name)
 LEFT JOIN u ON e.column_name IS NOT NULL AND a.column_name IS NOT NULL AND lower(u.column_name) = lower(e.column_name)
 """
+
+TRIPS_UNDER_WAY_SQL = f"""
+WITH parts AS (
+  SELECT hour_start, greatest(pickup_datetime, hour_start) AS enters, least(dropoff_datetime, hour_start + INTERVAL 1 HOUR) AS leaves
+  FROM (
+    SELECT pickup_datetime, dropoff_datetime,
+      unnest(generate_series(date_trunc('hour', pickup_datetime), dropoff_datetime - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour_start
+    FROM ({ENRICH_TRIPS_SQL}) f
+  ) h
+),
+changes AS (SELECT hour_start, enters AS instant, 1 AS change FROM parts UNION ALL SELECT hour_start, leaves, -1 FROM parts),
+levels AS (SELECT hour_start, sum(change) OVER (PARTITION BY hour_start ORDER BY instant) AS level FROM changes)
+SELECT p.hour_start, p.trips, l.peak_trips, p.busy_minutes
+FROM (SELECT hour_start, count(*) AS trips, sum(epoch_us(leaves) - epoch_us(enters)) / 60000000.0::DOUBLE AS busy_minutes FROM parts GROUP BY hour_start) p
+JOIN (SELECT hour_start, CAST(max(level) AS BIGINT) AS peak_trips FROM levels GROUP BY hour_start) l USING (hour_start)
+"""
+
+_DRIFT_COLUMN_SQL = """
+SELECT f.source_file, '{column}' AS column_name, f.n AS file_rows, f.nulls / f.n AS null_share,
+  (a.nulls - f.nulls) / nullif(a.n - f.n, 0) AS rest_null_share,
+  (SELECT max(abs(own / nullif(f.n - f.nulls, 0) - (up_to - own) / nullif(a.n - a.nulls - f.n + f.nulls, 0)))
+   FROM (
+     SELECT sum(sum(1)) OVER (ORDER BY {column}) AS up_to, sum(count_if(source_file = f.source_file)) OVER (ORDER BY {column}) AS own
+     FROM trip_records WHERE {column} IS NOT NULL GROUP BY {column}
+   ) v) AS distance
+FROM (SELECT source_file, count(*) AS n, count_if({column} IS NULL) AS nulls FROM trip_records GROUP BY source_file) f,
+  (SELECT count(*) AS n, count_if({column} IS NULL) AS nulls FROM trip_records) a
+"""
+
+DELIVERY_DRIFT_SQL = " UNION ALL ".join(
+    _DRIFT_COLUMN_SQL.format(column=field.name)
+    for field in RAW_SCHEMA if field.name not in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "source_file")
+)

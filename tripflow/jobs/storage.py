@@ -16,9 +16,12 @@ from tripflow.operators.merge import upsert as _upsert
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
 from tripflow.plans.backfill import backfill
 from tripflow.plans.checked_load import load_and_check
+from tripflow.plans.corrections import settle_trips
+from tripflow.plans.history import HISTORY_COLUMNS, FiguresHistory, record_landings
 from tripflow.plans.load import LakeLayout, load_batch, new_serving_rows, read_trips, refresh_summary, serving_frame
 from tripflow.jobs.raw_trips import CANONICAL_LIST, CANONICAL_TRIPS_SQL, CLEAN_FILTER_SQL, ENRICH_TRIPS_SQL, SERVING_PROJECTION_SQL, ZONE_HOUR_FROM_RAW_SQL
 from tripflow.jobs.served import SUITE_CHECKS, gate_sql, suite_sql
+from tripflow.quality.suite import DUPLICATE_KEYS
 from tripflow.schema import SERVING_TRIP_COLUMNS, ZONE_HOUR_KEYS
 from tripflow.session import new_run_dir
 from tripflow.sources import landing as L
@@ -176,6 +179,21 @@ def backfill_landings(spark: SparkSession, data_dir: str, run_date="2024-04-10")
     return backfill(spark, landings, raw, new_run_dir(spark, "lake"), run_date)
 
 
+def settle_corrected_trips(spark: SparkSession, data_dir: str, run_date="2024-04-10") -> DataFrame:
+    """Store one current version of each trip and its replaced versions apart; return the current amounts."""
+    raw, landings = read_table(spark, data_dir, "trip_records"), read_table(spark, data_dir, "landed_objects")
+    current = settle_trips(spark, raw, landings, new_run_dir(spark, "settled"), run_date)
+    return current.select(*DUPLICATE_KEYS, "tip_amount", "total_amount", "versions")
+
+
+def daily_figures_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of each day after every landing that brought new trips of it."""
+    raw, landings = read_table(spark, data_dir, "trip_records"), read_table(spark, data_dir, "landed_objects")
+    history = FiguresHistory(new_run_dir(spark, "figures"))
+    record_landings(spark, landings, raw, history.root)
+    return history.read(spark, "versions").select(*HISTORY_COLUMNS)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables.
 
@@ -352,3 +370,33 @@ SELECT l.landing_id, l.object_path, d.run_date, coalesce(raw_rows, 0) AS raw_row
 FROM landed_objects l JOIN ({RUN_DATE_FROM_PATH_SQL}) d USING (landing_id)
 LEFT JOIN counts c USING (landing_id) LEFT JOIN raw_counts r ON r.source_file = l.file_name
 """
+
+_VALID_WITH_FILE_SQL = f"""
+SELECT * FROM ({CANONICAL_TRIPS_SQL}) c
+WHERE {CLEAN_FILTER_SQL} AND NOT coalesce(trip_distance * 3600 / nullif(date_diff('second', date_trunc('second', pickup_datetime), date_trunc('second', dropoff_datetime)), 0) > 200, false)
+"""
+
+SETTLE_CORRECTED_TRIPS_SQL = f"""
+WITH landed AS (SELECT file_name, max(landed_at) AS landed_at FROM landed_objects GROUP BY file_name),
+versions AS (
+  SELECT {CANONICAL_LIST}, max(landed_at) AS landed_at
+  FROM ({_VALID_WITH_FILE_SQL}) v LEFT JOIN landed ON source_file = file_name GROUP BY {CANONICAL_LIST}
+)
+SELECT {", ".join(DUPLICATE_KEYS)}, tip_amount, total_amount, count(*) OVER (PARTITION BY {", ".join(DUPLICATE_KEYS)}) AS versions
+FROM versions
+QUALIFY row_number() OVER (PARTITION BY {", ".join(DUPLICATE_KEYS)} ORDER BY landed_at DESC NULLS LAST, total_amount DESC, tip_amount DESC NULLS LAST) = 1
+"""
+
+DAILY_FIGURES_HISTORY_SQL = f"""
+WITH turns AS (SELECT *, row_number() OVER (ORDER BY landed_at, landing_id) AS turn FROM landed_objects),
+trips AS (
+  SELECT {CANONICAL_LIST}, CAST(pickup_datetime AS DATE) AS pickup_date, min(turn) AS turn
+  FROM ({_VALID_WITH_FILE_SQL}) v JOIN turns ON source_file = file_name GROUP BY {CANONICAL_LIST}
+),
+versions AS (SELECT pickup_date, turn, count(*) AS new_trips FROM trips GROUP BY pickup_date, turn)
+SELECT v.pickup_date, row_number() OVER (PARTITION BY v.pickup_date ORDER BY v.turn) AS version, any_value(landing_id) AS landing_id,
+  any_value(landed_at) AS landed_at, any_value(new_trips) AS new_trips, count(*) AS total_trips, sum(total_amount) AS total_revenue,
+  avg(fare_amount) AS avg_fare, count(DISTINCT pu_location_id) AS active_pickup_zones
+FROM versions v JOIN turns USING (turn) JOIN trips t ON t.pickup_date = v.pickup_date AND t.turn <= v.turn
+GROUP BY v.pickup_date, v.turn
+"""

@@ -54,6 +54,19 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols, fmt: str = "p
        .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).save(path))
 
 
+def replace_date_partitions(df: DataFrame, path: str, days, column: str = "pickup_date") -> None:
+    """Replace all rows of these dates by ``df``; the partitions of other dates stay as they are.
+
+    A date without rows in ``df`` keeps an empty partition.
+    """
+    filled = {row[0] for row in df.select(column).distinct().collect()}
+    if filled:
+        overwrite_partitions(df, path, [column])
+    for day in set(days) - filled:
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={name}")
+
+
 def append_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
     cols = list(partition_cols)
     _cluster(df, cols).write.format(fmt).mode("append").partitionBy(*cols).save(path)
