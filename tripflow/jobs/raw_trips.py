@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import cleaning as C
 from tripflow.operators.enrich import add_metrics, enrich_trips, serving_projection, stamp_processing
+from tripflow.operators.forecast import forecast_zone_demand
 from tripflow.operators.occupancy import trips_under_way as _trips_under_way
 from tripflow.operators.rejects import rejected_trips, rejected_with_file, rejections_by_file
 from tripflow.operators.summaries import cleaning_retention, daily_summary, load_counts, zone_hour_summary
@@ -106,6 +107,11 @@ def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return _delivery_drift(spark, _raw(spark, data_dir))
 
 
+def zone_demand_forecast(spark: SparkSession, data_dir: str, forecast_start="2024-03-11") -> DataFrame:
+    """Predicted and actual trips of each pickup zone and hour in the week from ``forecast_start`` on."""
+    return forecast_zone_demand(spark, _fact(spark, data_dir), forecast_start)
+
+
 def _quarantined(spark: SparkSession, rows: DataFrame) -> DataFrame:
     path = new_run_dir(spark, "quarantine")
     write_quarantine(rows, path)
