@@ -42,8 +42,10 @@ def test_only_dates_that_differ_are_written(spark, scratch):
 def test_serving_database_is_repaired(spark):
     cfg = ServingConfig(url=embedded_database_url("synced"))
     source = spark.createDataFrame([row for row in SOURCE if row[3] != TUESDAY], COLUMNS)
-    write_jdbc(source.where("pickup_hour = 1").union(source), cfg, cfg.trips_table)
-    assert _report(sync_serving_table(spark, source, cfg)) == {MONDAY: (2, 4, 0, 2, "REPAIRED"), WEDNESDAY: (1, 1, 0, 0, "PASS")}
+    undated = spark.createDataFrame([(9, 1.0, 1.0, None)], COLUMNS)
+    write_jdbc(source.where("pickup_hour = 1").union(source).union(undated), cfg, cfg.trips_table)
+    assert _report(sync_serving_table(spark, source, cfg)) == {
+        MONDAY: (2, 4, 0, 2, "REPAIRED"), WEDNESDAY: (1, 1, 0, 0, "PASS"), None: (0, 1, 0, 1, "REPAIRED")}
     assert Counter(map(tuple, read_jdbc(spark, cfg, cfg.trips_table).collect())) == Counter(map(tuple, source.collect()))
 
 

@@ -18,7 +18,7 @@ from tripflow.session import new_run_dir
 from tripflow.sources.jdbc import read_by_hour, replace_dates
 from tripflow.sources.lake import replace_date_partitions
 
-Replace = Callable[[DataFrame, list[dt.date]], object]
+Replace = Callable[[DataFrame, list[dt.date | None]], object]
 
 
 def _dated(days: list[dt.date | None]) -> Column:
