@@ -111,3 +111,27 @@ def test_delivered_files_may_differ_in_types_names_and_columns(spark, scratch, w
         (1, 161, 1.0, None, 0.0), (2, 161, 1.0, None, 0.0)]
     L.land_raw(rows, f"{scratch}/landing")
     assert len({r["source_file"] for r in L.landed_files(spark, f"{scratch}/landing").collect()}) == 2
+
+
+def test_append_once_takes_repeated_arrivals_and_runs_once(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b")], "n int, name string")
+    cfg = ServingConfig(url=J.embedded_database_url("append_once"))
+    assert J.append_once(rows, cfg, "figures", "monday")
+    assert not J.append_once(rows, cfg, "figures", "monday")
+    expected = [(1, "a"), (1, "a"), (None, "b")]
+    assert sorted((tuple(r) for r in J.read_jdbc(spark, cfg, "figures").collect()), key=str) == expected
+
+    # The rows that a repeated writing task sends again, made up for this test.
+    again = J.read_jdbc(spark, cfg, "figures_arrivals")
+    J.write_jdbc(spark.createDataFrame(again.collect(), again.schema), cfg, "figures_arrivals")
+    J.take_over(spark, cfg, "figures", rows.columns, "arrival_number", "tuesday")
+    assert sorted((tuple(r) for r in J.read_jdbc(spark, cfg, "figures").collect()), key=str) == sorted(expected * 2, key=str)
+    assert not J.append_once(rows, ServingConfig(), "figures", "wednesday")
+
+
+def test_append_once_that_fails_adds_nothing(spark):
+    cfg = ServingConfig(url=J.embedded_database_url("append_failure"))
+    J.append_once(spark.createDataFrame([(1,)], "n int"), cfg, "figures", "monday")
+    with pytest.raises(Exception, match="(?i)other"):
+        J.take_over(spark, cfg, "figures", ["n", "other"], "arrival_number", "tuesday")
+    assert J.read_jdbc(spark, cfg, "figures").count() == J.read_jdbc(spark, cfg, "figures_runs").count() == 1

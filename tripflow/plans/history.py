@@ -21,8 +21,8 @@ from tripflow.operators.cleaning import cleaning_filter, to_canonical
 from tripflow.operators.enrich import enrich_trips
 from tripflow.operators.merge import rows_not_in
 from tripflow.schema import CANONICAL_COLUMNS
-from tripflow.session import path_exists, remove_own_dir
-from tripflow.sources.lake import append_partitioned
+from tripflow.session import remove_own_dir
+from tripflow.sources.lake import append_partitioned, read_committed
 
 _TURN = ["landed_at", "landing_id"]
 _BY_BATCH = ["pickup_date", "batch"]
@@ -40,10 +40,7 @@ class FiguresHistory:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame | None:
         """The rows of all committed batches; None if no batch has written the table."""
-        if not path_exists(spark, self.path("landings")) or not path_exists(spark, self.path(table)):
-            return None
-        committed = spark.read.parquet(self.path("landings")).select("batch").distinct()
-        return spark.read.parquet(self.path(table)).join(committed, "batch", "left_semi")
+        return read_committed(spark, self.path(table), self.path("landings"))
 
 
 def day_versions(zones: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from tripflow.operators.merge import multiset_difference, rows_not_in
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
 from tripflow.schema import CANONICAL_COLUMNS, FACT_COLUMNS, SUMMARY_PARTITIONS, TRIP_PARTITIONS
 from tripflow.session import path_exists, remove_own_dir
-from tripflow.sources.jdbc import read_by_hour, read_jdbc, replace_dates, write_jdbc
+from tripflow.sources.jdbc import append_once, read_by_hour, read_jdbc, replace_dates
 from tripflow.sources.lake import append_partitioned, overwrite_partitions
 
 
@@ -204,12 +204,6 @@ def refresh_summary(current: DataFrame, fresh: DataFrame, key: str = "pickup_dat
     return kept.unionByName(fresh.select(*current.columns))
 
 
-def _stage(spark: SparkSession, df: DataFrame, root: str) -> tuple[DataFrame, str]:
-    path = f"{root}/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path), path
-
-
 # How databases say that a table is missing.
 _NO_TABLE = ("does not exist", "doesn't exist", "Invalid object name", "not found in database")
 
@@ -228,16 +222,14 @@ def refresh_serving(spark: SparkSession, layout: LakeLayout, days: list[dt.date]
     """Bring the serving tables in line with the lake for the touched dates.
 
     Trips: append only the projected trips that the serving table lacks for those
-    dates (materialised before writing, since the write changes what is read).
+    dates, each once even if a writing task is repeated.
     Summaries: replace the rows of the touched dates in one transaction each, so
     that other dates stay as they are and a failure leaves the old rows.
     """
     projected = serving_projection(stored_trips_for(spark, layout, days))
     current = serving_frame(spark, serving, serving.trips_table, projected)
     current = current.where(F.col("pickup_date").isin(days))
-    missing, staged = _stage(spark, new_serving_rows(projected, current), layout.staging)
-    write_jdbc(missing, serving, serving.trips_table, mode="append")
-    remove_own_dir(spark, staged)
+    append_once(new_serving_rows(projected, current), serving, serving.trips_table, uuid.uuid4().hex)
 
     for table, path in ((serving.zone_hour_table, layout.zone_hour), (serving.daily_table, layout.daily)):
         fresh = spark.read.parquet(path).where(F.col("pickup_date").isin(days))

@@ -76,6 +76,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def read_committed(spark: SparkSession, path: str, commits: str, by: str = "batch") -> DataFrame | None:
+    """The rows at ``path`` whose ``by`` is listed at ``commits``; None if either was never written."""
+    if not path_exists(spark, commits) or not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).join(spark.read.parquet(commits).select(by).distinct(), by, "left_semi")
+
+
 def _partition_filter(df: DataFrame, partition_cols, values: list[tuple]):
     """Filter selecting exactly the listed partition value tuples (prunes the scan)."""
     cond = None
