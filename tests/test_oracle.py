@@ -98,6 +98,7 @@ CASES = {
     "refresh_serving_summaries": (W.refresh_serving_summaries, W.REFRESH_SERVING_SUMMARIES_SQL),
     "repair_serving_tables": (W.repair_serving_tables, W.REPAIR_SERVING_TABLES_SQL),
     "monthly_trip_load": (W.monthly_trip_load, W.MONTHLY_TRIP_LOAD_SQL),
+    "late_trip_summaries": (W.late_trip_summaries, W.LATE_TRIP_SUMMARIES_SQL),
     "backfill_landings": (W.backfill_landings, W.BACKFILL_LANDINGS_SQL),
     "settle_corrected_trips": (W.settle_corrected_trips, W.SETTLE_CORRECTED_TRIPS_SQL),
     "daily_figures_history": (W.daily_figures_history, W.DAILY_FIGURES_HISTORY_SQL),

@@ -10,19 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.config import QualityRules, parse_date
-from tripflow.operators.cleaning import clean_trips
+from tripflow.operators.cleaning import clean_trips, cleaning_filter, to_canonical
 from tripflow.operators.enrich import enrich_trips, serving_projection
 from tripflow.operators.merge import upsert as _upsert
-from tripflow.operators.summaries import daily_summary, zone_hour_summary
+from tripflow.operators.outliers import fences_from_sketches
+from tripflow.operators.states import zone_hour_from_states
+from tripflow.operators.summaries import LATE_LOAD_AFTER_DAYS, daily_summary, zone_hour_summary
 from tripflow.plans.backfill import backfill
 from tripflow.plans.checked_load import load_and_check
 from tripflow.plans.corrections import settle_trips
 from tripflow.plans.history import HISTORY_COLUMNS, FiguresHistory, record_landings
 from tripflow.plans.load import LakeLayout, load_batch, new_serving_rows, read_trips, refresh_summary, serving_frame
+from tripflow.plans.running_summaries import RunningSummaries, add_trips
 from tripflow.jobs.raw_trips import CANONICAL_LIST, CANONICAL_TRIPS_SQL, CLEAN_FILTER_SQL, ENRICH_TRIPS_SQL, SERVING_PROJECTION_SQL, ZONE_HOUR_FROM_RAW_SQL
 from tripflow.jobs.served import SUITE_CHECKS, gate_sql, suite_sql
 from tripflow.quality.suite import DUPLICATE_KEYS
-from tripflow.schema import SERVING_TRIP_COLUMNS, ZONE_HOUR_KEYS
+from tripflow.schema import CANONICAL_COLUMNS, SERVING_TRIP_COLUMNS, ZONE_HOUR_KEYS
 from tripflow.session import new_run_dir
 from tripflow.sources import landing as L
 from tripflow.sources.jdbc import write_jdbc
@@ -194,6 +197,32 @@ def daily_figures_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read(spark, "versions").select(*HISTORY_COLUMNS)
 
 
+def _summaries_with_late_trips(spark: SparkSession, data_dir: str) -> RunningSummaries:
+    """Running summaries of the trips that landed in time, updated by those that landed late."""
+    raw, landings = read_table(spark, data_dir, "trip_records"), read_table(spark, data_dir, "landed_objects")
+    store = RunningSummaries(new_run_dir(spark, "running"))
+    landed = landings.groupBy(F.col("file_name").alias("source_file")).agg(F.min("landed_at").alias("landed_at"))
+    valid = to_canonical(raw).where(cleaning_filter()).join(landed, "source_file", "left")
+    trips = enrich_trips(valid.groupBy(*CANONICAL_COLUMNS).agg(F.min("landed_at").alias("landed_at")))
+    days = F.datediff("landed_at", F.last_day("pickup_date"))
+    trips.withColumn("late", F.coalesce(days > LATE_LOAD_AFTER_DAYS, F.lit(False))).write.partitionBy("late").parquet(store.path("trips"))
+    trips = spark.read.schema(trips.schema.add("late", "boolean")).parquet(store.path("trips"))
+    add_trips(trips.where("not late"), store.root, "in time")
+    add_trips(trips.where("late"), store.root, "late")
+    return store
+
+
+def late_trip_summaries(spark: SparkSession, data_dir: str, run_date="2024-04-10") -> DataFrame:
+    """The zone-hour summary of trips that landed in time, updated by late ones without a recount."""
+    return zone_hour_from_states(_summaries_with_late_trips(spark, data_dir).read(spark, "states"), run_date)
+
+
+def monthly_fare_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual range of fares per month and pickup zone, from the stored sketches of each date."""
+    fares = _summaries_with_late_trips(spark, data_dir).read(spark, "fares")
+    return fences_from_sketches(fares.withColumn("month", F.trunc("pickup_date", "month")), ["month", "pu_location_id"])
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables.
 
@@ -265,6 +294,7 @@ FROM g
 
 WRITE_PROCESSED_SQL = ENRICH_TRIPS_SQL
 MONTHLY_TRIP_LOAD_SQL = ENRICH_TRIPS_SQL
+LATE_TRIP_SUMMARIES_SQL = ZONE_HOUR_FROM_RAW_SQL
 
 SERVE_NEW_TRIPS_SQL = f"""
 {SERVING_PROJECTION_SQL}

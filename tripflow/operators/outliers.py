@@ -9,6 +9,8 @@ from tripflow.session import shared_work_dir
 
 # Accuracy of the approximate quantile sketch: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
+# Size of stored sketches: the rank error is about n / 10,000, and none up to this many values.
+SKETCH_SIZE = 65_535
 # Most groups whose fences are broadcast.
 BROADCAST_GROUPS = 100_000
 
@@ -72,3 +74,20 @@ def fare_outlier_fences_approx(trips: DataFrame, group: str = "pu_location_id",
     if fences.count() <= BROADCAST_GROUPS:
         fences = F.broadcast(fences)
     return _with_outliers(fences, values, group, value, F.lit(1))
+
+
+def value_sketches(trips: DataFrame, keys: list[str], value: str = "fare_amount", size: int = SKETCH_SIZE) -> DataFrame:
+    """A mergeable sketch of the values of each group, of bounded size, in ``sketch``.
+
+    Groups without any value have none.
+    """
+    return trips.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.kll_sketch_agg_double(F.col(value).cast("double"), size).alias("sketch"))
+
+
+def fences_from_sketches(sketches: DataFrame, keys: list[str], k: float = 1.5, size: int = SKETCH_SIZE) -> DataFrame:
+    """Number of values, quartiles and fences of each group, from sketches of its parts; no value is read again."""
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    quartiles = merged.select(
+        *keys, F.kll_sketch_get_n_double("sketch").alias("n"),
+        *[F.kll_sketch_get_quantile_double("sketch", F.lit(p)).alias(name) for name, p in (("q1", 0.25), ("q3", 0.75))])
+    return _fences(quartiles, k)
