@@ -6,9 +6,10 @@ shingle gives two signature values. Signature values are banded: documents that
 whole band are candidates, and candidates are confirmed on their full sets.
 
 Equal sets are first reduced to one representative. In a band's bucket each document is
-compared with one centre, which joins most of a group of copies at linear cost; after that
-only documents of a bucket that are still in different components are compared with each
-other, which finds the remaining links without listing the pairs inside a group.
+compared with one centre, and then with a member of the bucket's largest component, which
+joins most of a group of copies at linear cost. After that only documents of a bucket that are
+still in different components are compared with each other, which finds the remaining links
+without listing the pairs inside a group.
 Each set has a bitmap of parities, whose differing bits bound from below how many shingles
 two sets do not share; pairs that cannot be similar by this bound never leave the bucket.
 """
@@ -149,6 +150,43 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return with_both.mapInArrow(_similar, "a long, b long")
 
 
+def _placed(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The component of each document in each bucket: ``band, doc, label``."""
+    found = buckets.join(labels.withColumnRenamed("node", "doc"), "doc", "left")
+    return cut(found.select("band", "doc", F.coalesce("label", "doc").alias("label")))
+
+
+def _open_buckets(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """The buckets with several components; ``main`` is the largest one."""
+    sizes = placed.groupBy("band", "label").count()
+    main = sizes.groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
+    found = placed.join(main.select("band", "main"), "band").join(classes.select("doc", "n_shingles", "marks"), "doc")
+    return cut(found.select("band", "main", "doc", "label", "n_shingles", "marks"))
+
+
+def _strays(open_buckets: DataFrame) -> DataFrame:
+    return open_buckets.where("label <> main").drop("main").toDF("band", "b", "b_label", "b_size", "b_marks")
+
+
+def _pairs_with_member(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each document outside a bucket's main component with one member of that, chosen by bucket.
+
+    A document shares many buckets with a large group of similar texts, so it meets many of its
+    members, at a cost that grows with the buckets and not with the pairs in them.
+    """
+    found = _open_buckets(placed, classes)
+    member = found.where("label = main").groupBy("band").agg(F.min_by(F.struct("doc", "n_shingles", "marks"), F.xxhash64("band", "doc")).alias("m"))
+    members = member.select("band", "m.*").toDF("band", "a", "a_size", "a_marks")
+    return _strays(found).join(members, "band").where(_may_be_similar()).select("a", "b")
+
+
+def _pairs_across(placed: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of a bucket that are in different components."""
+    found = _open_buckets(placed, classes)
+    others = found.toDF("band", "main", "a", "a_label", "a_size", "a_marks")
+    return _strays(found).join(others, "band").where("a_label <> b_label and (a_label = main or a < b)").where(_may_be_similar()).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents: ``doc_id, n_shingles, component_id, kept``.
 
@@ -184,23 +222,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = cut(_confirmed(nearest.select(F.col("centre").alias("a"), F.col("doc").alias("b")), sets))
     labels = components(links)
 
+    # Compare what is left outside a bucket's main component with one member of it, another in each bucket.
+    placed = _placed(buckets, labels)
+    links = cut(links.union(_confirmed(_pairs_with_member(placed, classes).distinct(), sets)))
+    labels = components(links)
+
     # Compare what shares a bucket, but no component yet.
-    placed = cut(
-        buckets.join(labels.withColumnRenamed("node", "doc"), "doc", "left").select("band", "doc", F.coalesce("label", "doc").alias("label"))
-    )
-    sizes = placed.groupBy("band", "label").count()
-    main = sizes.groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    open_buckets = placed.join(main.select("band", "main"), "band").join(classes.select("doc", "n_shingles", "marks"), "doc")
-    open_buckets = cut(open_buckets.select("band", "main", "doc", "label", "n_shingles", "marks"))
-    strays = open_buckets.where("label <> main").drop("main").toDF("band", "b", "b_label", "b_size", "b_marks")
-    across = (
-        strays.join(open_buckets.toDF("band", "main", "a", "a_label", "a_size", "a_marks"), "band")
-        .where("a_label <> b_label and (a_label = main or a < b)")
-        .where(_may_be_similar())
-        .select("a", "b")
-        .distinct()
-    )
-    more = _confirmed(across, sets)
+    more = _confirmed(_pairs_across(_placed(buckets, labels), classes).distinct(), sets)
     labels = components(links.union(more))
 
     found = classes.select(*same_set, "doc").join(labels.withColumnRenamed("node", "doc"), "doc", "left")
