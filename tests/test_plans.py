@@ -89,3 +89,9 @@ def test_each_table_is_read_once(spark, name):
     allowed = SECOND_READ.get(name, {})
     for table in TABLES:
         assert p.count(f"/{table}.parquet]") <= allowed.get(table, 1), table
+
+
+def test_zone_hour_summary_moves_one_row_per_group(spark):
+    p = plan(S.zone_hour_summary(spark, data_dir("sf0.001")))
+    assert p.count("- Exchange (") == 1
+    assert "Expand" not in p

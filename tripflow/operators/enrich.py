@@ -48,6 +48,12 @@ def enrich_trips(cleaned: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     return out.select(*[c for c in FACT_COLUMNS if c in out.columns], *extra)
 
 
+def with_fact_columns(trips: DataFrame) -> DataFrame:
+    """All fact columns of trips of the fact that were stored or moved without the derived ones."""
+    extra = [c for c in trips.columns if c not in FACT_COLUMNS]
+    return add_metrics(trips).select(*FACT_COLUMNS, *extra)
+
+
 def serving_projection(fact: DataFrame) -> DataFrame:
     """The 18 columns the serving trips table holds; repeats are kept."""
     return fact.select(*SERVING_TRIP_COLUMNS)

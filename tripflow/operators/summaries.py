@@ -27,8 +27,12 @@ def airport_trip_count(flag: str = "is_airport_trip") -> Column:
 
 
 def unique_destination_count(col: str = "do_location_id") -> Column:
-    """Exact number of distinct non-NULL dropoff zones."""
-    return F.count_distinct(F.col(col))
+    """Exact number of distinct non-NULL dropoff zones.
+
+    The zones of a group are gathered as a set: a distinct count beside other measures would move
+    one row with all measures for each group and zone, which are nearly as many as the trips.
+    """
+    return F.size(F.collect_set(col)).cast("bigint")
 
 
 def active_zone_count(col: str = "pu_location_id", rsd: float = ACTIVE_ZONES_RSD, exact: bool = False) -> Column:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from tripflow.config import CleaningRules, ServingConfig, parse_date
 from tripflow.operators.cleaning import clean_trips
-from tripflow.operators.enrich import enrich_trips, serving_projection
+from tripflow.functions.trip_metrics import calendar_parts
+from tripflow.operators.enrich import enrich_trips, serving_projection, with_fact_columns
 from tripflow.operators.merge import multiset_difference, rows_not_in
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
 from tripflow.schema import CANONICAL_COLUMNS, FACT_COLUMNS, SUMMARY_PARTITIONS, TRIP_PARTITIONS
@@ -148,17 +149,19 @@ def load_batch(spark: SparkSession, raw: DataFrame, lake_root: str, run_date=Non
     try:
         # Staging cuts the lineage back to the raw files: later steps read a
         # written table instead of recomputing the cleaning after a lost executor.
-        fact.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging).select(*FACT_COLUMNS)
+        # Derived columns are left out until the trips are stored.
+        fact.select(*CANONICAL_COLUMNS).write.mode("overwrite").parquet(staging)
+        staged = spark.read.parquet(staging).select(*CANONICAL_COLUMNS)
         # The touched dates: one small list, read from a single staged column.
-        days = sorted(r[0] for r in staged.select("pickup_date").distinct().collect() if r[0] is not None)
+        days = sorted(r[0] for r in staged.select(calendar_parts()["pickup_date"]).distinct().collect() if r[0] is not None)
         result.touched_dates = days
 
         if days:  # a batch without valid trips must not leave a trips table without files
             stored = stored_trips_for(spark, layout, days)
             new = staged if stored is None else rows_not_in(staged, stored, CANONICAL_COLUMNS)
             new = new.observe(obs_new, F.count(F.lit(1)).alias("rows"))
-            append_partitioned(new, layout.trips, TRIP_PARTITIONS)
+            dated = new.withColumns({c: calendar_parts()[c] for c in TRIP_PARTITIONS})
+            append_partitioned(dated, layout.trips, TRIP_PARTITIONS, derive=with_fact_columns)
 
         zh_rows, daily_rows = recompute_summaries(spark, layout, days, day)
 

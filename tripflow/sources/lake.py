@@ -10,6 +10,7 @@ it if the job failed half way.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,24 +19,28 @@ from tripflow.operators.merge import assert_unique_keys, upsert
 from tripflow.session import path_exists, remove_own_dir
 
 
-def _cluster(df: DataFrame, cols) -> DataFrame:
+def _cluster(df: DataFrame, cols, derive: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Cluster rows by partition values for writing.
 
     The rebalance hint lets adaptive execution split a partition value that holds
     a large share of the rows over several tasks and merge small ones, so one hot
-    date neither lands in a single task nor leaves thousands of tiny files.
+    date neither lands in a single task nor leaves thousands of tiny files. Columns
+    that ``derive`` adds are computed where the rows are written and need not move.
     """
-    return df.hint("rebalance", *cols) if cols else df
+    clustered = df.hint("rebalance", *cols) if cols else df
+    return derive(clustered) if derive else clustered
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet",
+                      derive: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Create or replace the table at ``path``: all data and schema are replaced.
 
     Rows are clustered by the partition columns before writing, so each task
     writes few files per partition instead of one per partition per task.
+    ``derive`` may add columns to the clustered rows.
     """
     cols = list(partition_cols)
-    (_cluster(df, cols).write.format(fmt).mode("overwrite").partitionBy(*cols).save(path))
+    (_cluster(df, cols, derive).write.format(fmt).mode("overwrite").partitionBy(*cols).save(path))
 
 
 def write_quarantine(rejected: DataFrame, path: str, partition_cols=("reason",)) -> None:
@@ -67,9 +72,11 @@ def replace_date_partitions(df: DataFrame, path: str, days, column: str = "picku
         df.drop(column).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={name}")
 
 
-def append_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet") -> None:
+def append_partitioned(df: DataFrame, path: str, partition_cols, fmt: str = "parquet",
+                       derive: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Add rows to the table at ``path``; ``derive`` may add columns to the clustered rows."""
     cols = list(partition_cols)
-    _cluster(df, cols).write.format(fmt).mode("append").partitionBy(*cols).save(path)
+    _cluster(df, cols, derive).write.format(fmt).mode("append").partitionBy(*cols).save(path)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
