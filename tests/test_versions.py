@@ -6,6 +6,7 @@ from fixtures import D, raw_frame, raw_row
 from tripflow.operators.occupancy import trips_under_way
 from tripflow.plans.corrections import settle_trips
 from tripflow.plans.history import FiguresHistory, record_landings
+from tripflow.schema import CANONICAL_COLUMNS, FACT_COLUMNS
 
 
 def _landings(spark, *rows):
@@ -65,3 +66,9 @@ def test_trips_in_each_hour(spark):
     rows = [(r[0], r[1], r[2], round(r[3] * 60_000_000)) for r in trips_under_way(trips).orderBy("hour_start").collect()]
     assert rows == [(D(1969, 12, 31, 23), 1, 1, 1_000_000), (D(1970, 1, 1), 1, 1, 1), (D(2024, 1, 1, 22), 1, 1, 1_800_000_000), (D(2024, 1, 1, 23), 3, 2, 4_200_500_000)]
     assert trips_under_way(trips.limit(0)).collect() == []
+
+
+def test_versions_are_stored_without_derived_columns(spark, scratch):
+    current = settle_trips(spark, raw_frame(spark, [raw_row(source_file="a")]), _landings(spark, (1, "a", 1)), scratch, "2024-04-10")
+    assert set(spark.read.parquet(f"{scratch}/versions").columns) == {*CANONICAL_COLUMNS, "pickup_date", "landed_at"}
+    assert set(current.columns) == {*FACT_COLUMNS, "versions"}

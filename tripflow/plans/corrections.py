@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tripflow.config import CleaningRules
 from tripflow.operators.cleaning import cleaning_filter, to_canonical
-from tripflow.operators.enrich import enrich_trips
+from tripflow.operators.enrich import enrich_trips, with_fact_columns
 from tripflow.operators.merge import rows_not_in
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
 from tripflow.quality.suite import DUPLICATE_KEYS
-from tripflow.schema import CANONICAL_COLUMNS, FACT_COLUMNS
+from tripflow.schema import CANONICAL_COLUMNS
 from tripflow.sources.lake import write_partitioned
 
 
@@ -34,14 +34,16 @@ def settle_trips(spark: SparkSession, raw: DataFrame, landings: DataFrame, root:
     Tables below ``root``: ``trips`` and ``replaced`` by pickup date, ``zone_hour`` and ``daily``.
     A trip with very many versions is reduced in each task before it moves.
     """
-    trip_versions(raw, landings, rules).write.parquet(f"{root}/versions")
+    # Derived columns follow from the others and are added where trips are stored.
+    trip_versions(raw, landings, rules).select(*CANONICAL_COLUMNS, "pickup_date", "landed_at").write.parquet(f"{root}/versions")
     versions = spark.read.parquet(f"{root}/versions")
     order = ["landed_at", "total_amount", "tip_amount"]
-    latest = F.max(F.struct(*order, *[column for column in FACT_COLUMNS if column not in order]))
+    latest = F.max(F.struct(*order, *[column for column in [*CANONICAL_COLUMNS, "pickup_date"] if column not in order]))
     current = versions.groupBy(*DUPLICATE_KEYS).agg(latest.alias("latest"), F.count("*").alias("versions"))
-    write_partitioned(current.select(*[F.col(f"latest.{column}") for column in FACT_COLUMNS], "versions"), f"{root}/trips", ["pickup_date"])
+    current = current.select(*[F.col(f"latest.{column}") for column in [*CANONICAL_COLUMNS, "pickup_date"]], "versions")
+    write_partitioned(current, f"{root}/trips", ["pickup_date"], derive=with_fact_columns)
     current = spark.read.parquet(f"{root}/trips")
-    write_partitioned(rows_not_in(versions, current, CANONICAL_COLUMNS), f"{root}/replaced", ["pickup_date"])
+    write_partitioned(rows_not_in(versions, current, CANONICAL_COLUMNS), f"{root}/replaced", ["pickup_date"], derive=with_fact_columns)
     zone_hour_summary(current, run_date).write.parquet(f"{root}/zone_hour")
     daily_summary(current, run_date).write.parquet(f"{root}/daily")
     return current
