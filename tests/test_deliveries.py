@@ -7,6 +7,7 @@ import pytest
 from fixtures import D, raw_frame, raw_row
 from tripflow.config import ServingConfig
 from tripflow.plans.deliveries import DeliveryStore, load_deliveries
+from tripflow.schema import CANONICAL_COLUMNS
 from tripflow.sources.jdbc import embedded_database_url, read_jdbc, replace_dates, write_jdbc
 
 
@@ -60,3 +61,9 @@ def test_only_the_given_dates_are_replaced(spark):
     assert [tuple(row) for row in read_jdbc(spark, cfg, "other").collect()] == [(tuesday, 4)]
     assert {tuple(row) for row in read_jdbc(spark, cfg, "figures").collect()} == expected
     assert replace_dates(spark.range(1), ServingConfig(), "figures", []) is False
+
+
+def test_held_rows_have_no_derived_columns(spark, scratch):
+    load_deliveries(spark, raw_frame(spark, [_trip("a", 10.0)]), scratch, "2024-04-10")
+    assert set(spark.read.parquet(f"{scratch}/held").columns) == {*CANONICAL_COLUMNS, "source_file", "pickup_date", "load"}
+    assert DeliveryStore(scratch).read(spark, "trips").first()["trip_duration_minutes"] == 180.0

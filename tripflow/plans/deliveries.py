@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tripflow.config import CleaningRules, parse_date
 from tripflow.operators.cleaning import cleaning_filter, to_canonical
-from tripflow.operators.enrich import enrich_trips
+from tripflow.operators.enrich import enrich_trips, with_fact_columns
 from tripflow.operators.summaries import daily_summary, zone_hour_summary
 from tripflow.schema import CANONICAL_COLUMNS, DAILY_COLUMNS, FACT_COLUMNS, ZONE_HOUR_COLUMNS
 from tripflow.session import path_exists
@@ -72,11 +72,12 @@ def load_deliveries(spark: SparkSession, raw: DataFrame, root: str, run_date=Non
     raw = raw.withColumn("source_file", named)
 
     valid = to_canonical(raw).where(cleaning_filter(rules)).select(*CANONICAL_COLUMNS, "source_file")
-    held = enrich_trips(valid.dropDuplicates([*CANONICAL_COLUMNS, "source_file"]), rules)
+    # Derived columns are left to the trips table.
+    held = enrich_trips(valid.dropDuplicates([*CANONICAL_COLUMNS, "source_file"]), rules).select(*CANONICAL_COLUMNS, "pickup_date", "source_file")
     append_partitioned(held.withColumn("load", F.lit(load)), store.path("held"), _BY_LOAD)
     files = raw.select(F.col("source_file").alias("file")).distinct()
     if path_exists(spark, store.path("held")) and not spark.read.parquet(store.path("held")).isEmpty():
-        held = spark.read.parquet(store.path("held")).select(*FACT_COLUMNS, "source_file", "load")
+        held = spark.read.parquet(store.path("held")).select(*CANONICAL_COLUMNS, "pickup_date", "source_file", "load")
         brought = held.where(F.col("load") == load).groupBy(F.col("source_file").alias("file")).agg(F.collect_set("pickup_date").alias("days"))
         files = files.join(brought, "file", "left")
     else:
@@ -91,8 +92,8 @@ def load_deliveries(spark: SparkSession, raw: DataFrame, root: str, run_date=Non
     if days:
         now = before.join(files, "file", "left_anti").union(files.select("file", "days", "load"))
         trips = held.where(F.col("pickup_date").isin(days)).join(now.select(F.col("file").alias("source_file"), "load"), ["source_file", "load"], "left_semi")
-        trips = trips.select(*FACT_COLUMNS).dropDuplicates(CANONICAL_COLUMNS)
-        append_partitioned(trips.withColumn("load", F.lit(load)), store.path("trips"), _BY_LOAD)
+        trips = trips.select(*CANONICAL_COLUMNS, "pickup_date").distinct()
+        append_partitioned(trips.withColumn("load", F.lit(load)), store.path("trips"), _BY_LOAD, derive=with_fact_columns)
         trips = spark.read.parquet(store.path("trips")).where((F.col("load") == load) & F.col("pickup_date").isin(days)).select(*FACT_COLUMNS)
         if check:
             check(trips)
