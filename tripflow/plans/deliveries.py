@@ -72,8 +72,8 @@ def load_deliveries(spark: SparkSession, raw: DataFrame, root: str, run_date=Non
     raw = raw.withColumn("source_file", named)
 
     valid = to_canonical(raw).where(cleaning_filter(rules)).select(*CANONICAL_COLUMNS, "source_file")
-    # Derived columns are left to the trips table.
-    held = enrich_trips(valid.dropDuplicates([*CANONICAL_COLUMNS, "source_file"]), rules).select(*CANONICAL_COLUMNS, "pickup_date", "source_file")
+    # Derived columns and repeats are left to the trips table, so that each row moves once here.
+    held = enrich_trips(valid, rules).select(*CANONICAL_COLUMNS, "pickup_date", "source_file")
     append_partitioned(held.withColumn("load", F.lit(load)), store.path("held"), _BY_LOAD)
     files = raw.select(F.col("source_file").alias("file")).distinct()
     if path_exists(spark, store.path("held")) and not spark.read.parquet(store.path("held")).isEmpty():
