@@ -43,6 +43,12 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+def test_components_keep_the_estimated_size_small(spark):
+    """Else the number that Spark keeps as the size of each step's result doubles its digits in the next."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    assert components(links)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**500
+
+
 def test_near_duplicates(docs):
     rows = near_duplicates(docs).collect()
     got = {(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in rows}
