@@ -9,6 +9,7 @@ from tripflow.jobs import raw_trips as R
 from tripflow.jobs import served as S
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.enrich import enrich_trips
+from tripflow.operators.rejects import rejected_with_file
 from tripflow.plans.load import LakeLayout, load_batch, stored_trips_for
 
 
@@ -95,3 +96,9 @@ def test_zone_hour_summary_moves_one_row_per_group(spark):
     p = plan(S.zone_hour_summary(spark, data_dir("sf0.001")))
     assert p.count("- Exchange (") == 1
     assert "Expand" not in p
+
+
+def test_rejected_rows_are_moved_once_and_not_held_before(spark):
+    p = plan(rejected_with_file(R.read_raw(spark, data_dir("sf0.001"))))
+    assert p.count("- Exchange (") == 1
+    assert "Aggregate" not in p

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tripflow.config import CleaningRules
 from tripflow.operators.cleaning import cleaning_predicates, rejection_reason, to_canonical
 from tripflow.operators.enrich import add_metrics, speed_ok
-from tripflow.operators.merge import replicate_rows
 from tripflow.schema import CANONICAL_COLUMNS
 
 DEFAULT_RULES = CleaningRules()
@@ -25,43 +24,53 @@ def _with_speed(df: DataFrame) -> DataFrame:
                                 "pickup_date", "pickup_year", "pickup_month", "pickup_day")
 
 
+def _numbered(canonical: DataFrame, rules: CleaningRules, file: Column) -> DataFrame:
+    """Canonical rows with their row rule's reason, speed and ``_first``, true for one of identical rows.
+
+    It is the one whose ``file`` comes first. Few rows have copies, so counting them where they
+    are read would only hold all rows of a large file in memory. They are sorted after one shuffle
+    instead, in tasks whose size adaptive execution bounds, and copies pass through as a stream.
+    """
+    # The pickup time leads, since it tells most rows apart.
+    copies = Window.partitionBy("pickup_datetime", *[c for c in CANONICAL_COLUMNS if c != "pickup_datetime"])
+    numbered = canonical.withColumn("_first", F.row_number().over(copies.orderBy(file)) == 1)
+    return _with_speed(numbered.withColumn("reason", rejection_reason(rules)))
+
+
+def _rejection(rules: CleaningRules) -> Column:
+    """Why a numbered row is rejected; NULL if it is kept."""
+    too_fast = F.when(_too_fast(rules), F.lit("speed"))
+    return F.coalesce("reason", F.when(~F.col("_first"), F.lit("duplicate")), too_fast)
+
+
 def rejected_trips(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every raw row removed by cleaning or the speed rule, with its reason.
 
     A row failing a row rule gets the first failing rule's name. Of the rows
     passing all rules, each group of identical canonical rows keeps one copy and
     the other copies are rejected as 'duplicate'; kept copies faster than the
-    limit are rejected as 'speed'.
-
-    The plan reads the raw rows once and shuffles them once: identical rows are
-    counted per canonical row and reason with a partial aggregate, so a group of
-    copies holding a large share of the rows is combined inside each task before
-    it moves. Each counted group then names the copies it rejects, and
-    ``replicate_rows`` regenerates them, spreading a very large group over many
-    tasks. The branches inside ``replicate_rows`` filter on the counts, never on
-    the grouping keys, so both reuse the one aggregate.
+    limit are rejected as 'speed'. The raw rows are read once and shuffled once.
     """
-    canonical = to_canonical(raw).select(*CANONICAL_COLUMNS)
-    groups = canonical.withColumn("reason", rejection_reason(rules)).groupBy(*CANONICAL_COLUMNS, "reason").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    kept = F.col("reason").isNull()
-    rejected_copies = F.array(
-        F.struct(
-            F.coalesce(F.col("reason"), F.lit("duplicate")).alias("_reason"),
-            F.when(kept, F.col("_n") - 1).otherwise(F.col("_n")).alias("_copies"),
-        ),
-        F.struct(
-            F.lit("speed").alias("_reason"),
-            F.when(kept & _too_fast(rules), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("_copies"),
-        ),
-    )
-    emitted = (
-        _with_speed(groups)
-        .select(*CANONICAL_COLUMNS, F.inline(rejected_copies))
-        .withColumnRenamed("_reason", "reason")
-    )
-    return replicate_rows(emitted, "_copies").select(*CANONICAL_COLUMNS, "reason")
+    numbered = _numbered(to_canonical(raw).select(*CANONICAL_COLUMNS), rules, F.lit(None))
+    return numbered.select(*CANONICAL_COLUMNS, _rejection(rules).alias("reason")).where("reason is not null")
+
+
+def _numbered_by_file(raw: DataFrame, rules: CleaningRules, file_col: str) -> DataFrame:
+    """Numbered rows with their ``_file``. Cleaning keeps the copy from the first file in name order."""
+    canonical = to_canonical(raw).select(*CANONICAL_COLUMNS, F.col(file_col).alias("_file"))
+    return _numbered(canonical, rules, F.col("_file").asc_nulls_first())
+
+
+def rejected_with_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, file_col: str = "source_file") -> DataFrame:
+    """The rows of ``rejected_trips``, each with the delivered file that this copy came from.
+
+    Of copies in several files, cleaning keeps one from the first file in name order; all
+    others are duplicates of their own files. A file's rows minus its rejected rows are the
+    trips that it contributes.
+    """
+    numbered = _numbered_by_file(raw, rules, file_col)
+    rejected = numbered.select(*CANONICAL_COLUMNS, F.col("_file").alias(file_col), _rejection(rules).alias("reason"))
+    return rejected.where("reason is not null")
 
 
 def _counted_per_file(raw: DataFrame, rules: CleaningRules, file_col: str) -> DataFrame:
@@ -79,23 +88,6 @@ def _counted_per_file(raw: DataFrame, rules: CleaningRules, file_col: str) -> Da
     return _with_speed(groups.withColumn("_first", F.row_number().over(first_file) == 1))
 
 
-def rejected_with_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, file_col: str = "source_file") -> DataFrame:
-    """The rows of ``rejected_trips``, each with the delivered file that this copy came from.
-
-    Of copies in several files, cleaning keeps one from the first file in name order; all
-    others are duplicates of their own files. A file's rows minus its rejected rows are the
-    trips that it contributes.
-    """
-    kept = F.col("reason").isNull()
-    kept_here = kept & F.col("_first")
-    rejected_copies = F.array(
-        F.struct(F.coalesce("reason", F.lit("duplicate")).alias("_reason"), (F.col("_n") - F.when(kept_here, 1).otherwise(0)).alias("_copies")),
-        F.struct(F.lit("speed").alias("_reason"), F.when(kept_here & _too_fast(rules), 1).otherwise(0).cast("long").alias("_copies")),
-    )
-    emitted = _counted_per_file(raw, rules, file_col).select(*CANONICAL_COLUMNS, F.col("_file").alias(file_col), F.inline(rejected_copies))
-    return replicate_rows(emitted.withColumnRenamed("_reason", "reason"), "_copies")
-
-
 def rejections_by_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
                        file_col: str = "source_file") -> DataFrame:
     """Rejected raw rows per delivered file and reason, with the file's raw rows.
