@@ -102,3 +102,8 @@ def test_rejected_rows_are_moved_once_and_not_held_before(spark):
     p = plan(rejected_with_file(R.read_raw(spark, data_dir("sf0.001"))))
     assert p.count("- Exchange (") == 1
     assert "Aggregate" not in p
+
+
+def test_rejections_are_counted_after_one_move_of_the_rows(spark):
+    p = plan(R.quarantine_summary(spark, data_dir("sf0.001")))
+    assert p.count("- Exchange (") == 2  # the rows, then the sums of each file

@@ -73,21 +73,6 @@ def rejected_with_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, fil
     return rejected.where("reason is not null")
 
 
-def _counted_per_file(raw: DataFrame, rules: CleaningRules, file_col: str) -> DataFrame:
-    """Identical canonical rows of one file as one row with their number ``_n``, reason and speed.
-
-    ``_first`` marks the file whose copy cleaning keeps: the first one in name order.
-    """
-    canonical = to_canonical(raw).select(*CANONICAL_COLUMNS, F.col(file_col).alias("_file"))
-    groups = (
-        canonical.withColumn("reason", rejection_reason(rules))
-        .groupBy(*CANONICAL_COLUMNS, "reason", "_file")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    first_file = Window.partitionBy(*CANONICAL_COLUMNS, "reason").orderBy(F.col("_file").asc_nulls_first())
-    return _with_speed(groups.withColumn("_first", F.row_number().over(first_file) == 1))
-
-
 def rejections_by_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
                        file_col: str = "source_file") -> DataFrame:
     """Rejected raw rows per delivered file and reason, with the file's raw rows.
@@ -99,23 +84,15 @@ def rejections_by_file(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES,
     file. Summed over files, the counts per reason equal those of
     ``rejected_trips``. Only reasons with at least one rejected row are listed.
 
-    The raw rows are read once. They are counted per canonical row, reason and
-    file with a partial aggregate, so a file or a group of copies holding a large
-    share of the rows is combined inside each task before it moves. A window over
-    those counts, where a group of copies is at most one row per file, marks the
-    first file of each group; a second partial aggregate then sums the counts per
-    file, one column per reason, and the columns are unpivoted into rows.
+    The raw rows are read once. A partial aggregate sums them per file, one column
+    per reason, and the columns are unpivoted into rows.
     """
-    ranked = _counted_per_file(raw, rules, file_col)
-    n, reason, kept = F.col("_n"), F.col("reason"), F.col("reason").isNull()
-    failed = [name for name, _ in cleaning_predicates(rules)]
-    per_reason = {name: F.sum(F.when(reason == F.lit(name), n).otherwise(F.lit(0))) for name in failed}
-    per_reason["duplicate"] = F.sum(F.when(kept, n - F.when(F.col("_first"), 1).otherwise(0)).otherwise(F.lit(0)))
-    per_reason["speed"] = F.count_if(kept & F.col("_first") & _too_fast(rules))
-    per_file = ranked.groupBy("_file").agg(
-        F.sum(n).alias("file_rows"), *[c.cast("bigint").alias(name) for name, c in per_reason.items()]
+    numbered = _numbered_by_file(raw, rules, file_col).withColumn("reason", _rejection(rules))
+    reasons = [*[name for name, _ in cleaning_predicates(rules)], "duplicate", "speed"]
+    per_file = numbered.groupBy("_file").agg(
+        F.count("*").alias("file_rows"), *[F.count_if(F.col("reason") == name).alias(name) for name in reasons]
     )
-    long = per_file.unpivot(["_file", "file_rows"], list(per_reason), "reason", "rejected_rows")
+    long = per_file.unpivot(["_file", "file_rows"], reasons, "reason", "rejected_rows")
     return long.where(F.col("rejected_rows") > 0).select(
         F.col("_file").alias(file_col),
         "reason",
