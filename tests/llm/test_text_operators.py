@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tripflow.llm.bpe import encode_documents
 from tripflow.llm.chat import CONTENT, format_conversations, read_learned, read_turns
 from tripflow.llm.components import components
 from tripflow.llm.decontamination import contamination
+from tripflow.llm.frames import cut, release
 from tripflow.llm.language import TRAINING_DOCS, _sample, identify_languages
 from tripflow.llm.licenses import notices, scan_licenses
 from tripflow.llm.line_dedup import remove_boilerplate
@@ -43,6 +45,17 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
 
 
+def test_release_frees_shuffle_files_at_once(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    release(spark)
+    time.sleep(2)
+    before = disk.getAllFiles().size()
+    stored = cut(spark.range(100_000).repartition(7, "id").groupBy((F.col("id") % 1000).alias("k")).count())
+    release(spark)
+    time.sleep(2)
+    assert disk.getAllFiles().size() <= before and stored.count() == 1000
+
+
 def test_components_keep_the_estimated_size_small(spark):
     """Else the number that Spark keeps as the size of each step's result doubles its digits in the next."""
     links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
