@@ -232,6 +232,21 @@ def test_a_passage_whose_halves_stand_in_an_earlier_document(spark):
     assert (row["doc_id"], row["start"], row["n_words"], row["first_doc_id"], row["first_start"]) == (200, 0, 60, 100, 50)
 
 
+@pytest.mark.parametrize("apart", [True, False])
+def test_a_changed_passage_whose_phrases_all_stand_in_earlier_places(spark, apart):
+    """The first places of its phrases are scattered over another document, or over the start of the same one."""
+    passage = words(80, 40)
+    changed = [f"new{i}" if i % 12 == 11 else word for i, word in enumerate(passage)]
+    scattered = [word for i in range(75, -1, -5) for word in passage[i : i + 9] + words(5, 400 + i)]
+    whole = words(30, 41) + passage + words(30, 42)
+    texts = {1: scattered, 2: whole} if apart else {2: scattered + whole}
+    texts[3] = words(50, 43) + changed
+    table = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    (row,) = shared_passages(table).collect()
+    first_start = 30 if apart else len(scattered) + 30
+    assert (row["doc_id"], row["start"], row["n_words"], row["first_doc_id"], row["first_start"]) == (3, 50, 80, 2, first_start)
+
+
 def test_chains_are_ordered_and_broken_by_long_gaps():
     assert sorted(chains([0, 10, 20, 500], [5, 15, 1, 505])) == [[0, 1], [2], [3]]
 
